@@ -78,7 +78,11 @@ class _PartitionedStore:
             if merged is None:
                 write_marker(self.spark, done, "empty")
                 return
-            merged.write.mode("overwrite").partitionBy(self.partition).parquet(staging)
+            # Rebalance on the partition column: adaptive execution then sizes the
+            # files per partition (splitting big ones, merging small ones).
+            merged.hint("rebalance", self.partition).write.mode("overwrite").partitionBy(
+                self.partition
+            ).parquet(staging)
             write_marker(self.spark, pending, staging)
         staged = self.spark.read.parquet(staging)
         (

@@ -9,22 +9,27 @@ from pyspark.sql import functions as F
 
 from wattscope.operators import store
 from wattscope.session import new_run_dir
-from wattscope.sources.delivery import parse_lines
+from wattscope.sources.delivery import QUARANTINE_COLUMNS, TYPED_COLUMNS, parse_all
 from wattscope.sources.tables import read_readings, read_table
 
 CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def ingest_lines(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Parse delivered lines, write typed readings and quarantined lines under ``out_dir``.
+    """Parse delivered lines once; write typed readings and quarantined lines under ``out_dir``.
 
-    Both writes overwrite, so a rerun after a stop gives the same two tables:
-    no line is lost or written twice.
+    One write of the parsed lines, partitioned by status, gives both tables
+    (``status=readings`` and ``status=quarantine``) in a single pass. The write
+    overwrites, so a rerun after a stop gives the same tables: no line is lost
+    or written twice.
     """
-    typed, quarantine = parse_lines(lines)
-    typed.write.mode("overwrite").parquet(f"{out_dir}/readings")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return lines.sparkSession.read.parquet(f"{out_dir}/readings")
+    spark = lines.sparkSession
+    parse_all(lines).write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/parsed")
+    return spark.read.parquet(f"{out_dir}/parsed/status=readings").select(*TYPED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/parsed/status=quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def ingest_reading_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

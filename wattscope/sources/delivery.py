@@ -24,7 +24,7 @@ _TS = (
 )
 _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
-TYPED_SCHEMA = "file_name string, line_no long, meter_id long, ts timestamp, power_kw double"
+TYPED_COLUMNS = ("file_name", "line_no", "meter_id", "ts", "power_kw")
 QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
 
 
@@ -80,13 +80,21 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed readings, quarantined lines) from (file_name, line_no, line) rows."""
+    parsed = parse_all(lines)
+    typed = parsed.where(F.col("status") == "readings").select(*TYPED_COLUMNS)
+    quarantine = parsed.where(F.col("status") == "quarantine").select(*QUARANTINE_COLUMNS)
+    return typed, quarantine
+
+
+def parse_all(lines: DataFrame) -> DataFrame:
+    """Every non-empty line with status 'readings' (typed columns set) or 'quarantine' (reason set)."""
     text = _strip_cr(F.col("line"))
     body = lines.withColumn("_text", text)
     joined = body.join(_headers(lines), "file_name", "left")
     fields = F.split(F.col("_text"), ";", -1)
 
     def field(name: str) -> Column:
-        return F.element_at(fields, F.col(f"_pos_{name}"))
+        return F.try_element_at(fields, F.col(f"_pos_{name}"))
 
     raw_id, raw_ts, raw_val = field("id"), field("horodate"), field("valeur")
     meter_id = F.when(raw_id.rlike(r"^\d{1,19}$"), raw_id.try_cast("long"))
@@ -100,24 +108,22 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(ts.isNull(), F.lit("bad time"))
         .when(~missing & power.isNull(), F.lit("bad value"))
     )
-    parsed = (
+    return (
         joined.where((F.col("line_no") > 1) | F.col("_pos_id").isNull())
         .where(F.col("_text") != "")
         .select(
             "file_name",
-            "line_no",
+            F.col("line_no").cast("long").alias("line_no"),
             "line",
             reason.alias("reason"),
             meter_id.alias("meter_id"),
             ts.alias("ts"),
             F.when(~missing, power).alias("power_kw"),
         )
+        .withColumn(
+            "status", F.when(F.col("reason").isNull(), F.lit("readings")).otherwise(F.lit("quarantine"))
+        )
     )
-    typed = parsed.where(F.col("reason").isNull()).select(
-        "file_name", F.col("line_no").cast("long").alias("line_no"), "meter_id", "ts", "power_kw"
-    )
-    quarantine = parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    return typed, quarantine
 
 
 def files_to_lines(files: DataFrame) -> DataFrame:
