@@ -131,7 +131,16 @@ def build_features(daily: DataFrame, materialize: bool = True) -> DataFrame:
     folder first, so the one-row season presence check reads that small table
     instead of rolling the readings up a second time.
     """
-    per_meter = (
+    per_meter = per_meter_aggregates(daily)
+    if materialize:
+        shared_dir(daily.sparkSession)
+        per_meter = per_meter.checkpoint(eager=True)
+    return finish_features(per_meter)
+
+
+def per_meter_aggregates(daily: DataFrame) -> DataFrame:
+    """Every per-meter statistic the features need, before the seasonal ratios."""
+    return (
         mark_streaks(daily)
         .groupBy("meter_id")
         .agg(
@@ -141,9 +150,10 @@ def build_features(daily: DataFrame, materialize: bool = True) -> DataFrame:
             *_season_aggregates(),
         )
     )
-    if materialize:
-        shared_dir(daily.sparkSession)
-        per_meter = per_meter.checkpoint(eager=True)
+
+
+def finish_features(per_meter: DataFrame) -> DataFrame:
+    """The feature table from per-meter aggregates of all meters (ratios need them all)."""
     return _with_ratios(per_meter).select(*FEATURE_TABLE_COLUMNS)
 
 

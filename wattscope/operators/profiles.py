@@ -74,15 +74,36 @@ def _slot_partials(readings: DataFrame, keys, step_minutes: int) -> DataFrame:
     )
 
 
-def _curve(partials: DataFrame, assignments: DataFrame, keys, step_minutes: int) -> DataFrame:
+def cluster_slot_sums(
+    readings: DataFrame, assignments: DataFrame, keys, step_minutes: int = STEP_MINUTES
+) -> DataFrame:
+    """Exact power sums, value counts and row counts per cluster and slot key (mergeable)."""
+    return _sum_by_cluster(_slot_partials(readings, keys, step_minutes).join(assignments, "meter_id", "inner"), keys)
+
+
+def _sum_by_cluster(rows: DataFrame, keys) -> DataFrame:
+    return rows.groupBy("cluster", *keys).agg(
+        F.sum("sum_kw").alias("sum_kw"),
+        F.sum("n_values").alias("n_values"),
+        F.sum("n_readings").alias("n_readings"),
+    )
+
+
+def finish_curve(sums: DataFrame, keys, step_minutes: int = STEP_MINUTES) -> DataFrame:
+    """Merge cluster slot sums (of any number of batches) into mean power and a clock label."""
     return (
-        partials.join(assignments, "meter_id", "inner")
-        .groupBy("cluster", *keys)
-        .agg(
-            F.sum("sum_kw").alias("sum_kw"),
-            F.sum("n_values").alias("n_values"),
-            F.sum("n_readings").alias("n_readings"),
+        _sum_by_cluster(sums, keys)
+        .withColumn(
+            "mean_kw",
+            F.try_divide(F.col("sum_kw").cast("double"), F.col("n_values").cast("double")),
         )
+        .withColumn("clock", clock_label("hh_index", step_minutes))
+    )
+
+
+def _curve(partials: DataFrame, assignments: DataFrame, keys, step_minutes: int) -> DataFrame:
+    return (
+        _sum_by_cluster(partials.join(assignments, "meter_id", "inner"), keys)
         .withColumn(
             "mean_kw",
             F.try_divide(F.col("sum_kw").cast("double"), F.col("n_values").cast("double")),

@@ -30,6 +30,7 @@ from wattscope.operators.daily import (
     flag_days,
     merge_partials,
 )
+from wattscope.operators.features import finish_features, per_meter_aggregates
 from wattscope.session import path_exists, write_marker
 from wattscope.sources.tables import clean_readings
 
@@ -167,6 +168,42 @@ class DailyStore(_PartitionedStore):
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.table).select(*DAILY_COLUMNS)
 
+    def read_meters(self, meters: DataFrame) -> DataFrame:
+        """Daily rows of the given meters, reading only their buckets."""
+        buckets = [r.bucket for r in meters.select(self._bucket().alias("bucket")).distinct().collect()]
+        rows = self.spark.read.parquet(self.table).where(F.col("bucket").isin(buckets))
+        return rows.join(meters, "meter_id", "left_semi").select(*DAILY_COLUMNS)
+
+
+class FeatureStore(_PartitionedStore):
+    """Per-meter aggregates (before seasonal ratios), replaced for the meters a batch touched."""
+
+    partition = "bucket"
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        super().__init__(spark, root)
+        self.buckets = buckets
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64("meter_id"), F.lit(self.buckets)).cast("int")
+
+    def refresh(self, daily_rows: DataFrame, meters: DataFrame, name: str) -> None:
+        def build():
+            fresh = per_meter_aggregates(daily_rows).withColumn("bucket", self._bucket())
+            touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
+            if not touched:
+                return None
+            current = self._current(touched)
+            if current is None:
+                return fresh
+            kept = current.join(meters, "meter_id", "left_anti")
+            return fresh.unionByName(kept.select(*fresh.columns))
+
+        self._commit(name, build)
+
+    def read(self) -> DataFrame:
+        return finish_features(self.spark.read.parquet(self.table).drop("bucket"))
+
 
 def latest_per_key(changes: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
     """Rows of the latest ``order`` per key (for change tables written batch by batch)."""

@@ -9,13 +9,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+
+def _schema(*fields) -> StructType:
+    return StructType([StructField(name, kind, True) for name, kind in fields])
+
 
-DAILY_SCHEMA = StructType.fromDDL(
-    "meter_id long, date date, daily_kwh double, daily_mean_kw double, daily_max_kw double, "
-    "n_steps long, th_pdl double, is_active_day boolean, month int, season string"
+DAILY_SCHEMA = _schema(
+    ("meter_id", LongType()),
+    ("date", DateType()),
+    ("daily_kwh", DoubleType()),
+    ("daily_mean_kw", DoubleType()),
+    ("daily_max_kw", DoubleType()),
+    ("n_steps", LongType()),
+    ("th_pdl", DoubleType()),
+    ("is_active_day", BooleanType()),
+    ("month", IntegerType()),
+    ("season", StringType()),
 )
-LABEL_SCHEMA = StructType.fromDDL("id long, label int, cluster int")
+LABEL_SCHEMA = _schema(("id", LongType()), ("label", IntegerType()), ("cluster", IntegerType()))
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
