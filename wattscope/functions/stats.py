@@ -19,6 +19,16 @@ def exact(c: str | Column) -> Column:
     return c.cast(EXACT)
 
 
+def exact_avg(c: str | Column) -> Column:
+    """Mean of values with at most 6 decimals: an exact decimal sum over the count.
+
+    The sum does not depend on row order, so the mean is the same for any
+    partitioning or batch split (a plain double average is not).
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.try_divide(F.sum(exact(c)).cast("double"), F.count(c).cast("double"))
+
+
 def step_hours(step_minutes: int = STEP_MINUTES) -> Column:
     """Hours per step as an exact decimal literal (0.5 for 30-minute steps)."""
     return F.lit(Decimal(step_minutes) / Decimal(60)).cast("decimal(12,10)")

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from wattscope.config import FEATURES, RATIO_EPS
 from wattscope.functions.calendar import is_weekend
+from wattscope.functions.stats import exact_avg
 from wattscope.operators.streaks import mark_streaks, run_gap_aggregates
 from wattscope.session import shared_dir
 
 FEATURE_TABLE_COLUMNS = ("meter_id", "n_days", "n_active_days", *FEATURES)
 
-
-
 def _e() -> Column:
     return F.col("daily_kwh")
 
@@ -35,9 +34,9 @@ def _activity_aggregates() -> list[Column]:
         F.count(F.lit(1)).alias("n_days"),
         F.count_if(a).alias("n_active_days"),
         F.avg(a.cast("double")).alias("active_day_rate"),
-        F.avg(e).alias("mean_daily_kwh"),
+        exact_avg(e).alias("mean_daily_kwh"),
         F.percentile(e, F.lit(0.95)).alias("p95_daily_kwh"),
-        F.try_divide(F.stddev_samp(e), F.avg(e)).alias("cv_daily_kwh"),
+        F.try_divide(F.stddev_samp(e), exact_avg(e)).alias("cv_daily_kwh"),
     ]
 
 
@@ -47,8 +46,8 @@ def _week_aggregates() -> list[Column]:
     return [
         F.avg(F.when(~wkend, a.cast("double"))).alias("active_rate_weekday"),
         F.avg(F.when(wkend, a.cast("double"))).alias("active_rate_weekend"),
-        F.avg(F.when(~wkend, e)).alias("mean_kwh_weekday"),
-        F.avg(F.when(wkend, e)).alias("mean_kwh_weekend"),
+        exact_avg(F.when(~wkend, e)).alias("mean_kwh_weekday"),
+        exact_avg(F.when(wkend, e)).alias("mean_kwh_weekend"),
     ]
 
 
@@ -56,10 +55,10 @@ def _season_aggregates() -> list[Column]:
     e = _e()
     s = F.col("season")
     return [
-        F.avg(F.when(s == "winter", e)).alias("winter_kwh"),
-        F.avg(F.when(s == "summer", e)).alias("summer_kwh"),
-        F.avg(F.when(s == "mid", e)).alias("mid_kwh"),
-        F.avg(e).alias("mean_daily_kwh_global"),
+        exact_avg(F.when(s == "winter", e)).alias("winter_kwh"),
+        exact_avg(F.when(s == "summer", e)).alias("summer_kwh"),
+        exact_avg(F.when(s == "mid", e)).alias("mid_kwh"),
+        exact_avg(e).alias("mean_daily_kwh_global"),
     ]
 
 
@@ -113,7 +112,9 @@ def _with_ratios(per_meter: DataFrame) -> DataFrame:
 
 def seasonal_ratios(daily: DataFrame) -> DataFrame:
     """r_global, r_mid, r_summer, r_winter, winter_minus_summer and seasonality_amp per meter."""
-    return _with_ratios(seasonal_means(daily)).select(
+    shared_dir(daily.sparkSession)
+    means = seasonal_means(daily).checkpoint(eager=True)
+    return _with_ratios(means).select(
         "meter_id",
         "r_global",
         "r_mid",

@@ -19,7 +19,7 @@ from wattscope.functions.calendar import (
     slot_index,
     utc_date,
 )
-from wattscope.functions.stats import exact
+from wattscope.functions.stats import exact, exact_avg
 from wattscope.operators.features import assert_unique
 from wattscope.operators.joins import broadcast_if_small, lookup_join
 
@@ -57,7 +57,7 @@ def cluster_daily_curve(daily: DataFrame, assignments: DataFrame) -> DataFrame:
         daily.select("meter_id", "date", "daily_kwh")
         .join(assignments, "meter_id", "inner")
         .groupBy("cluster", "date")
-        .agg(F.avg("daily_kwh").alias("mean_daily_kwh"), F.count(F.lit(1)).alias("n_meters"))
+        .agg(exact_avg("daily_kwh").alias("mean_daily_kwh"), F.count(F.lit(1)).alias("n_meters"))
     )
 
 
