@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattscope.operators.joins import lookup_join
+
 HEADER_FIELDS = ("id", "horodate", "valeur")
 
 # Values that mean "no reading" in the valeur column.
@@ -90,7 +92,9 @@ def parse_all(lines: DataFrame) -> DataFrame:
     """Every non-empty line with status 'readings' (typed columns set) or 'quarantine' (reason set)."""
     text = _strip_cr(F.col("line"))
     body = lines.withColumn("_text", text)
-    joined = body.join(_headers(lines), "file_name", "left")
+    # One header row per file; a file holding a large share of all lines is
+    # served from a broadcast of its header instead of landing in one task.
+    joined = lookup_join(body, _headers(lines), "file_name", "left")
     fields = F.split(F.col("_text"), ";", -1)
 
     def field(name: str) -> Column:
