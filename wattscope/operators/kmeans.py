@@ -5,14 +5,15 @@ and MLlib's k-means|| seeding depends on the partitioning, so a fixed seed does
 not fix the result. Here every restart (and, for a sweep, every k) advances in
 the same pass over the points:
 
-* the current centres of all runs are one array literal in the plan (model-sized:
-  runs x k x features numbers), so assignment is a projection with no join;
-* each task sums its points per (run, cluster) and only those partial sums are
-  exchanged, so one iteration moves runs x k rows per task;
-* seeding is k-means++ with an exponential race over hashed uniforms: the pick in
-  each round is the point with the smallest -ln(u) / D^2, where u is a hash of
-  (seed, run, round, meter_id), so the result depends on the seed and the points
-  only, never on their order or partitioning.
+* the current centres of all runs are model-sized (runs x k x features numbers)
+  and travel with the task closure;
+* each task computes its points' squared distances to all centres with NumPy
+  (``mapInPandas``), assigns each point per run and emits only per (run, cluster)
+  counts and sums, so one iteration exchanges runs x k rows per task;
+* seeding is k-means++ with an exponential race: in each round the pick is the
+  point with the smallest -ln(u) / D^2, where u is a hash of (seed, run, round,
+  meter_id), so the result depends on the seed and the points only, never on
+  their order or partitioning.
 
 Runs iterate until no centre moves (an exact fixed point, so every meter is
 assigned to the nearest mean of its cluster) or ``max_iter``.
@@ -20,45 +21,71 @@ assigned to the nearest mean of its cluster) or ``max_iter``.
 
 from __future__ import annotations
 
-import json
+import sys
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattscope.config import FEATURES, KMEANS_MAX_ITER, SEED
 from wattscope.session import shared_dir
 
+# Task functions ship by value, so executors need NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Points per distance block inside a task (block memory: rows x centres x features doubles).
+_CHUNK = 256
+_MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
+
 
 def points_frame(scaled: DataFrame, cols=FEATURES) -> DataFrame:
     """(meter_id, x) with the feature vector as an array column."""
     return scaled.select("meter_id", F.array(*[F.col(c).cast("double") for c in cols]).alias("x"))
 
 
-def _uniform(seed: Column, run: Column, round_no: int) -> Column:
-    """A uniform number in (0, 1) from a hash of (seed, run, round, meter_id)."""
-    h = F.xxhash64(seed, run, F.lit(round_no), F.col("meter_id"))
-    return (F.pmod(h, F.lit(1 << 52)).cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
+def _splitmix(z: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        z = (z + np.uint64(0x9E3779B97F4A7C15)) & _MASK
+        z = ((z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)) & _MASK
+        z = ((z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)) & _MASK
+        return z ^ (z >> np.uint64(31))
 
 
-def centre_literal(centers: list, depth: int) -> Column:
-    """Nested lists of doubles as one literal (a JSON string parsed once and constant-folded)."""
-    kind = "double"
-    for _ in range(depth):
-        kind = f"array<{kind}>"
-    return F.from_json(F.lit(json.dumps(centers)), kind)
+def uniform(seed: int, run: int, round_no: int, ids: np.ndarray) -> np.ndarray:
+    """A uniform number in (0, 1) per meter id: a hash of (seed, run, round, meter_id)."""
+    h = _splitmix(np.full(len(ids), seed, dtype=np.int64).astype(np.uint64))
+    for v in (run, round_no):
+        h = _splitmix(h ^ np.uint64(v & 0xFFFFFFFFFFFFFFFF))
+    h = _splitmix(h ^ ids.astype(np.int64).astype(np.uint64))
+    return ((h >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
 
 
-def _distances(centers: list[list[list[float]]]) -> Column:
-    """Squared distances of x to each centre of each run: array<array<double>>."""
-    lit = centre_literal(centers, 3)
-    return F.transform(lit, lambda cr: F.transform(cr, lambda c: _sq(c)))
+def _matrix(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    ids = pdf["meter_id"].to_numpy(dtype=np.int64)
+    if len(pdf) == 0:
+        return np.zeros((0, 0)), ids
+    return np.stack(pdf["x"].to_numpy()).astype(np.float64), ids
 
 
-def _sq(c: Column) -> Column:
-    return F.aggregate(
-        F.zip_with(F.col("x"), c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v
-    )
+def sq_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distances, points x centres, from exact differences (no expansion)."""
+    out = np.empty((len(x), len(centres)))
+    for s in range(0, len(x), _CHUNK):
+        diff = x[s : s + _CHUNK, None, :] - centres[None, :, :]
+        out[s : s + _CHUNK] = np.einsum("ijk,ijk->ij", diff, diff)
+    return out
+
+
+def _stacked(center_sets: list[list[list[float]]]) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    offsets, lo = [], 0
+    for cs in center_sets:
+        offsets.append((lo, lo + len(cs)))
+        lo += len(cs)
+    flat = [c for cs in center_sets for c in cs]
+    return np.asarray(flat, dtype=np.float64), offsets
 
 
 @dataclass
@@ -83,30 +110,33 @@ def _picks(points: DataFrame, runs: list[Run], active: list[int], round_no: int)
     centre; every point weighs the same in round 0), so a point is picked with
     probability proportional to D^2. Points already chosen (D^2 = 0) never win.
     """
-    seeds = F.from_json(F.lit(json.dumps([runs[i].seed for i in active])), "array<bigint>")
-    ids = F.from_json(F.lit(json.dumps(active)), "array<int>")
-    if round_no == 0:
-        weights = F.transform(ids, lambda i: F.lit(1.0))
-    else:
-        dist = _distances([runs[i].centers for i in active])
-        weights = F.transform(dist, lambda ds: F.array_min(ds))
-    zipped = F.arrays_zip(seeds.alias("seed"), ids.alias("run"), weights.alias("w"))
-    raced = points.select("meter_id", "x", F.explode(zipped).alias("r")).select(
-        F.col("r.run").alias("run"),
-        F.when(
-            F.col("r.w") > 0,
-            -F.log(_uniform(F.col("r.seed"), F.col("r.run"), round_no)) / F.col("r.w"),
-        ).alias("key"),
-        "meter_id",
-        "x",
-    )
-    rows = (
-        raced.where(F.col("key").isNotNull())
+    seeds = [runs[i].seed for i in active]
+    chosen, offsets = _stacked([runs[i].centers for i in active]) if round_no else (None, None)
+
+    def race(batches):
+        for pdf in batches:
+            x, ids = _matrix(pdf)
+            if len(ids) == 0:
+                continue
+            d2 = sq_distances(x, chosen) if round_no else None
+            rows = []
+            for j, run in enumerate(active):
+                w = np.ones(len(ids)) if d2 is None else d2[:, offsets[j][0] : offsets[j][1]].min(axis=1)
+                with np.errstate(divide="ignore"):
+                    key = np.where(w > 0, -np.log(uniform(seeds[j], run, round_no, ids)) / w, np.inf)
+                order = np.lexsort((ids, key))
+                best = order[0]
+                if np.isfinite(key[best]):
+                    rows.append((run, float(key[best]), int(ids[best]), x[best].tolist()))
+            yield pd.DataFrame(rows, columns=["run", "key", "meter_id", "x"])
+
+    picked = (
+        points.mapInPandas(race, "run int, key double, meter_id long, x array<double>")
         .groupBy("run")
         .agg(F.min(F.struct("key", "meter_id", "x")).alias("p"))
         .collect()
     )
-    return {int(r["run"]): list(r["p"]["x"]) for r in rows}
+    return {int(r["run"]): list(r["p"]["x"]) for r in picked}
 
 
 def _seed_runs(points: DataFrame, runs: list[Run]) -> None:
@@ -121,36 +151,49 @@ def _seed_runs(points: DataFrame, runs: list[Run]) -> None:
             runs[i].centers.append(x)
 
 
+def _partial_sums(points: DataFrame, center_sets: list[list[list[float]]], dims: int) -> list:
+    """Per (run, cluster): point count, summed squared distance and coordinate sums."""
+    centres, offsets = _stacked(center_sets)
+
+    def assign_and_sum(batches):
+        for pdf in batches:
+            x, ids = _matrix(pdf)
+            if len(ids) == 0:
+                continue
+            d2 = sq_distances(x, centres)
+            rows = []
+            for j, (lo, hi) in enumerate(offsets):
+                block = d2[:, lo:hi]
+                a = block.argmin(axis=1)
+                m = block[np.arange(len(a)), a]
+                k = hi - lo
+                n = np.bincount(a, minlength=k)
+                ss = np.bincount(a, weights=m, minlength=k)
+                sums = np.zeros((k, dims))
+                np.add.at(sums, a, x)
+                for c in np.nonzero(n)[0]:
+                    rows.append((j, int(c), int(n[c]), float(ss[c]), sums[c].tolist()))
+            yield pd.DataFrame(rows, columns=["run", "c", "n", "ss", "s"])
+
+    return (
+        points.mapInPandas(assign_and_sum, "run int, c int, n long, ss double, s array<double>")
+        .groupBy("run", "c")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("ss").alias("ss"),
+            *[F.sum(F.col("s")[t]).alias(f"s{t}") for t in range(dims)],
+        )
+        .collect()
+    )
+
+
 def _lloyd(points: DataFrame, runs: list[Run], dims: int, max_iter: int) -> None:
     for _ in range(max_iter):
         active = [i for i, r in enumerate(runs) if not r.converged]
         if not active:
             return
-        dist = _distances([runs[i].centers for i in active])
-        d = points.select("x", dist.alias("_d"))
-        best = d.select(
-            "x",
-            F.posexplode(
-                F.transform(
-                    F.col("_d"),
-                    lambda ds: F.struct(
-                        (F.array_position(ds, F.array_min(ds)) - 1).cast("int").alias("c"),
-                        F.array_min(ds).alias("m"),
-                    ),
-                )
-            ).alias("run", "a"),
-        )
-        sums = (
-            best.groupBy("run", F.col("a.c").alias("c"))
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum("a.m").alias("ss"),
-                *[F.sum(F.col("x")[t]).alias(f"s{t}") for t in range(dims)],
-            )
-            .collect()
-        )
         per_run: dict[int, dict[int, tuple]] = {}
-        for row in sums:
+        for row in _partial_sums(points, [runs[i].centers for i in active], dims):
             per_run.setdefault(row["run"], {})[row["c"]] = row
         for j, i in enumerate(active):
             r = runs[i]
@@ -219,26 +262,46 @@ def kmeans(points: DataFrame, k: int, restarts: int, seed: int = SEED, max_iter:
     return best_runs(runs)[k]
 
 
-def assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
-    """(meter_id, cluster, distance) to the nearest centre; ties go to the smaller cluster."""
-    d = F.transform(centre_literal(centers, 2), lambda c: _sq(c))
-    return points.select("meter_id", d.alias("_d")).select(
-        "meter_id",
-        (F.array_position("_d", F.array_min("_d")) - 1).cast("int").alias("cluster"),
-        F.sqrt(F.array_min("_d")).alias("distance"),
-    )
-
-
 def assign_many(points: DataFrame, center_sets: list[list[list[float]]]) -> DataFrame:
     """(meter_id, x, labels): the nearest-centre cluster under each set of centres, in one pass."""
-    nearest = F.transform(
-        centre_literal(center_sets, 3),
-        lambda cr: F.array_position(
-            F.transform(cr, lambda c: _sq(c)), F.array_min(F.transform(cr, lambda c: _sq(c)))
-        )
-        - 1,
+    centres, offsets = _stacked(center_sets)
+
+    def label(batches):
+        for pdf in batches:
+            x, _ = _matrix(pdf)
+            if len(pdf) == 0:
+                continue
+            d2 = sq_distances(x, centres)
+            labels = np.stack([d2[:, lo:hi].argmin(axis=1) for lo, hi in offsets], axis=1)
+            yield pd.DataFrame(
+                {"meter_id": pdf["meter_id"], "x": pdf["x"], "labels": list(labels.astype(np.int32))}
+            )
+
+    return points.select("meter_id", "x").mapInPandas(
+        label, "meter_id long, x array<double>, labels array<int>"
     )
-    return points.select("meter_id", "x", F.transform(nearest, lambda v: v.cast("int")).alias("labels"))
+
+
+def assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
+    """(meter_id, cluster, distance) to the nearest centre; ties go to the smaller cluster."""
+    centres = np.asarray(centers, dtype=np.float64)
+
+    def nearest(batches):
+        for pdf in batches:
+            x, _ = _matrix(pdf)
+            if len(pdf) == 0:
+                continue
+            d2 = sq_distances(x, centres)
+            a = d2.argmin(axis=1)
+            yield pd.DataFrame(
+                {
+                    "meter_id": pdf["meter_id"],
+                    "cluster": a.astype(np.int32),
+                    "distance": np.sqrt(d2[np.arange(len(a)), a]),
+                }
+            )
+
+    return points.select("meter_id", "x").mapInPandas(nearest, "meter_id long, cluster int, distance double")
 
 
 def centroid_table(points: DataFrame, run: Run) -> DataFrame:
