@@ -23,7 +23,14 @@ from wattscope.operators import daily as D
 from wattscope.operators import profiles as PF
 from wattscope.operators.store import DailyStore, FeatureStore
 from wattscope.sources.tables import READINGS_SCHEMA, clean_readings
-from wattscope.streaming.runner import for_each_batch, latest, read_batches, run_available, write_batch
+from wattscope.streaming.runner import (
+    for_each_batch,
+    latest,
+    prefer_disk_state,
+    read_batches,
+    run_available,
+    write_batch,
+)
 
 
 def reading_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -37,6 +44,7 @@ def reading_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
 
 def stream_daily_energy(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Daily energy per meter and UTC day, kept current as readings (late ones too) arrive."""
+    prefer_disk_state(spark)
     readings = clean_readings(reading_stream(spark, source_dir, files_per_batch))
     partials = (
         readings.withColumn("date", utc_date("ts"))
@@ -62,6 +70,7 @@ def stream_daily_energy(spark: SparkSession, source_dir: str, out_dir: str, file
 
 def stream_dataset_profile(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Running row count and exact distinct meters: a global count and a de-duplicated id stream."""
+    prefer_disk_state(spark)
     stream = reading_stream(spark, source_dir, files_per_batch)
     rows_path = f"{out_dir}/rows"
 

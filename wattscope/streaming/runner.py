@@ -14,6 +14,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on executor disk unless the session chose a provider.
+
+    The default provider holds all state in executor memory; per meter-day state
+    grows with the number of meters and days. The choice is fixed per query at its
+    first start and recorded in its checkpoint.
+    """
+    if spark.conf.get(_STATE_PROVIDER, None) is None:
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+
+
 def run_available(writer, checkpoint: str, timeout_s: float | None = None):
     """Start a stream writer, process everything available now, and wait for it to stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
