@@ -26,13 +26,20 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01) -> list:
 
 
 def lookup_join(
-    big: DataFrame, lookup: DataFrame, key: str, how: str = "left", hot_share: float = 0.01
+    big: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    hot_share: float = 0.01,
+    check_unique: bool = True,
 ) -> DataFrame:
     """Join ``big`` with a lookup that has one row per key, splitting out hot keys.
 
-    Fails when the lookup repeats a key, since that would multiply rows.
+    Fails when the lookup repeats a key, since that would multiply rows; pass
+    ``check_unique=False`` only when the key is unique by construction.
     """
-    assert_unique(lookup, [key], "lookup")
+    if check_unique:
+        assert_unique(lookup, [key], "lookup")
     hot = hot_keys(big, key, hot_share)
     if not hot:
         return big.join(lookup, key, how)

@@ -79,9 +79,12 @@ class _PartitionedStore:
             if merged is None:
                 write_marker(self.spark, done, "empty")
                 return
-            # Rebalance on the partition column: adaptive execution then sizes the
-            # files per partition (splitting big ones, merging small ones).
-            merged.hint("rebalance", self.partition).write.mode("overwrite").partitionBy(
+            # Rebalance on the partition column into at least the cluster's
+            # parallelism: every output partition is written by one task (one
+            # file), tasks write in parallel, and adaptive execution still
+            # splits a partition that is too big.
+            width = max(self.spark.sparkContext.defaultParallelism, 1)
+            merged.hint("rebalance", width, self.partition).write.mode("overwrite").partitionBy(
                 self.partition
             ).parquet(staging)
             write_marker(self.spark, pending, staging)

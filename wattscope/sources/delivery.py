@@ -92,9 +92,10 @@ def parse_all(lines: DataFrame) -> DataFrame:
     """Every non-empty line with status 'readings' (typed columns set) or 'quarantine' (reason set)."""
     text = _strip_cr(F.col("line"))
     body = lines.withColumn("_text", text)
-    # One header row per file; a file holding a large share of all lines is
-    # served from a broadcast of its header instead of landing in one task.
-    joined = lookup_join(body, _headers(lines), "file_name", "left")
+    # One header row per file (line 1 of a file is one row); a file holding a
+    # large share of all lines is served from a broadcast of its header instead
+    # of landing in one task.
+    joined = lookup_join(body, _headers(lines), "file_name", "left", check_unique=False)
     fields = F.split(F.col("_text"), ";", -1)
 
     def field(name: str) -> Column:
