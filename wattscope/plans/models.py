@@ -162,11 +162,24 @@ def _fitted(spark: SparkSession, tables_dir: str, seed: int = SEED):
     return table, model
 
 
-def classify_residences(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+def classify_residences(
+    spark: SparkSession, tables_dir: str, seed: int = SEED, out_dir: str | None = None
+) -> DataFrame:
+    """Fit on the training meters, score every labelled meter, and write the run's reports.
+
+    Written under ``out_dir``: the scores, precision / recall / F1 of label 1 on
+    the test meters at 0.5, and the same at 0.30 to 0.70. Returns the stored scores.
+    """
+    out = out_dir or new_run_dir(spark, "classifier")
     table, model = _fitted(spark, tables_dir, seed)
-    return C.score(table, model, keep=("meter_id", "label", "split")).select(
+    C.score(table, model, keep=("meter_id", "label", "split")).select(
         "meter_id", "label", "split", "score", "prediction"
-    )
+    ).write.mode("overwrite").parquet(f"{out}/scores")
+    scored = spark.read.parquet(f"{out}/scores")
+    test = scored.where(F.col("split") == "test").select("label", "score")
+    M.model_evaluation(test).write.mode("overwrite").parquet(f"{out}/evaluation")
+    M.threshold_sweep(test, THRESHOLDS).write.mode("overwrite").parquet(f"{out}/threshold_sweep")
+    return scored
 
 
 def classifier_coefficients(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
