@@ -148,3 +148,39 @@ def cluster_coverage(daily: DataFrame, readings: DataFrame, assignments: DataFra
         )
 
     return level("day", daily).unionByName(level("reading", readings))
+
+
+def meter_coverage(daily: DataFrame, steps_per_day: int = 48) -> DataFrame:
+    """Per meter: observed span, days with readings against calendar days, partial and zero days.
+
+    Meters report only on some days of their active period; this measures how much
+    of it is observed before features are trusted.
+    """
+    span = F.datediff(F.max("date"), F.min("date")) + F.lit(1)
+    return daily.groupBy("meter_id").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("n_days"),
+        span.cast("long").alias("span_days"),
+        (F.count(F.lit(1)) / span).alias("coverage"),
+        F.count_if(F.col("n_steps") < steps_per_day).alias("n_partial_days"),
+        F.count_if(F.col("daily_kwh") == 0).alias("n_zero_days"),
+    )
+
+
+def arrival_delay_profile(readings: DataFrame) -> DataFrame:
+    """Rows and meter-days by whole days between the end of a reading's UTC day and its arrival.
+
+    The spread of delays tells how far back a refresh of the daily table must
+    reach. Meter-days are counted once per delay they were received at.
+    """
+    day_end = (utc_day_number("ts").cast("long") + F.lit(1)) * F.lit(_US_PER_DAY)
+    delay = F.floor((F.unix_micros("received_at") - day_end) / F.lit(_US_PER_DAY)).cast("int")
+    per_day = (
+        readings.select("meter_id", utc_day_number("ts").alias("day"), delay.alias("delay_days"))
+        .groupBy("delay_days", "meter_id", "day")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_day.groupBy("delay_days").agg(
+        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_meter_days")
+    )

@@ -147,3 +147,11 @@ def approx_daily_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AP.approx_feature_medians(meter_features(spark, tables_dir))
+
+
+def meter_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.meter_coverage(daily_table(spark, tables_dir))
+
+
+def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.arrival_delay_profile(read_clean_readings(spark, tables_dir))
