@@ -16,16 +16,28 @@ d AS (
     FROM r
     GROUP BY meter_id, date
 ),
-th AS (
+th0 AS (
     SELECT meter_id,
            CAST(COUNT(*) FILTER (WHERE daily_kwh > 0) AS BIGINT) AS n_positive_days,
-           quantile_cont(daily_kwh, 0.2) FILTER (WHERE daily_kwh > 0) AS th_pdl
+           list_sort(list(daily_kwh) FILTER (WHERE daily_kwh > 0)) AS s
     FROM d
     GROUP BY meter_id
 ),
+th1 AS (
+    SELECT *, CAST(n_positive_days - 1 AS DOUBLE) * 0.2::DOUBLE AS pos FROM th0
+),
+th AS (
+    SELECT meter_id, n_positive_days,
+           CASE WHEN n_positive_days = 0 THEN NULL
+                WHEN floor(pos) = ceil(pos) OR s[CAST(floor(pos) AS BIGINT) + 1] = s[CAST(ceil(pos) AS BIGINT) + 1]
+                THEN s[CAST(floor(pos) AS BIGINT) + 1]
+                ELSE (ceil(pos) - pos) * s[CAST(floor(pos) AS BIGINT) + 1]
+                     + (pos - floor(pos)) * s[CAST(ceil(pos) AS BIGINT) + 1] END AS th_pdl
+    FROM th1
+),
 daily AS (
     SELECT d.*, th.th_pdl,
-           COALESCE(d.daily_kwh >= th.th_pdl - 1e-9, FALSE) AS is_active_day,
+           COALESCE(d.daily_kwh >= th.th_pdl, FALSE) AS is_active_day,
            CAST(month(d.date) AS INTEGER) AS month,
            CASE WHEN month(d.date) IN (12, 1, 2) THEN 'winter'
                 WHEN month(d.date) IN (6, 7, 8) THEN 'summer'

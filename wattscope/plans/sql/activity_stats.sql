@@ -16,16 +16,28 @@ d AS (
     FROM r
     GROUP BY meter_id, date
 ),
-th AS (
+th0 AS (
     SELECT meter_id,
            CAST(COUNT(*) FILTER (WHERE daily_kwh > 0) AS BIGINT) AS n_positive_days,
-           quantile_cont(daily_kwh, 0.2) FILTER (WHERE daily_kwh > 0) AS th_pdl
+           list_sort(list(daily_kwh) FILTER (WHERE daily_kwh > 0)) AS s
     FROM d
     GROUP BY meter_id
 ),
+th1 AS (
+    SELECT *, CAST(n_positive_days - 1 AS DOUBLE) * 0.2::DOUBLE AS pos FROM th0
+),
+th AS (
+    SELECT meter_id, n_positive_days,
+           CASE WHEN n_positive_days = 0 THEN NULL
+                WHEN floor(pos) = ceil(pos) OR s[CAST(floor(pos) AS BIGINT) + 1] = s[CAST(ceil(pos) AS BIGINT) + 1]
+                THEN s[CAST(floor(pos) AS BIGINT) + 1]
+                ELSE (ceil(pos) - pos) * s[CAST(floor(pos) AS BIGINT) + 1]
+                     + (pos - floor(pos)) * s[CAST(ceil(pos) AS BIGINT) + 1] END AS th_pdl
+    FROM th1
+),
 daily AS (
     SELECT d.*, th.th_pdl,
-           COALESCE(d.daily_kwh >= th.th_pdl - 1e-9, FALSE) AS is_active_day,
+           COALESCE(d.daily_kwh >= th.th_pdl, FALSE) AS is_active_day,
            CAST(month(d.date) AS INTEGER) AS month,
            CASE WHEN month(d.date) IN (12, 1, 2) THEN 'winter'
                 WHEN month(d.date) IN (6, 7, 8) THEN 'summer'
@@ -33,14 +45,14 @@ daily AS (
            CAST(isodow(d.date) >= 6 AS BOOLEAN) AS is_weekend
     FROM d JOIN th USING (meter_id)
 ),
-act AS (
+act0 AS (
     SELECT meter_id,
            CAST(COUNT(*) AS BIGINT) AS n_days,
            CAST(COUNT(*) FILTER (WHERE is_active_day) AS BIGINT) AS n_active_days,
            AVG(CASE WHEN is_active_day THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS active_day_rate,
            CAST(SUM(CAST(daily_kwh AS DECIMAL(18, 6))) AS DOUBLE) / COUNT(daily_kwh) AS mean_daily_kwh,
-           quantile_cont(daily_kwh, 0.95) AS p95_daily_kwh,
-           CASE WHEN CAST(SUM(CAST(daily_kwh AS DECIMAL(18, 6))) AS DOUBLE) / COUNT(daily_kwh) = 0 THEN NULL ELSE stddev_samp(daily_kwh) / (CAST(SUM(CAST(daily_kwh AS DECIMAL(18, 6))) AS DOUBLE) / COUNT(daily_kwh)) END AS cv_daily_kwh,
+           list_sort(list(daily_kwh)) AS s_all,
+           stddev_samp(daily_kwh) AS sd_daily_kwh,
            AVG(CASE WHEN NOT is_weekend THEN CASE WHEN is_active_day THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END END) AS active_rate_weekday,
            AVG(CASE WHEN is_weekend THEN CASE WHEN is_active_day THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END END) AS active_rate_weekend,
            CAST(SUM(CAST(CASE WHEN NOT is_weekend THEN daily_kwh END AS DECIMAL(18, 6))) AS DOUBLE) / COUNT(CASE WHEN NOT is_weekend THEN daily_kwh END) AS mean_kwh_weekday,
@@ -52,6 +64,18 @@ act AS (
     FROM daily
     GROUP BY meter_id
 ),
+act1 AS (
+    SELECT *, CAST(n_days - 1 AS DOUBLE) * 0.95::DOUBLE AS pos FROM act0
+),
+act AS (
+    SELECT * EXCLUDE (s_all, pos, sd_daily_kwh),
+           CASE WHEN floor(pos) = ceil(pos) OR s_all[CAST(floor(pos) AS BIGINT) + 1] = s_all[CAST(ceil(pos) AS BIGINT) + 1]
+                THEN s_all[CAST(floor(pos) AS BIGINT) + 1]
+                ELSE (ceil(pos) - pos) * s_all[CAST(floor(pos) AS BIGINT) + 1]
+                     + (pos - floor(pos)) * s_all[CAST(ceil(pos) AS BIGINT) + 1] END AS p95_daily_kwh,
+           CASE WHEN mean_daily_kwh = 0 THEN NULL ELSE sd_daily_kwh / mean_daily_kwh END AS cv_daily_kwh
+    FROM act1
+),
 pres AS (
     SELECT bool_or(winter_kwh IS NOT NULL) AS has_winter,
            bool_or(summer_kwh IS NOT NULL) AS has_summer,
