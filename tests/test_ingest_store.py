@@ -140,3 +140,23 @@ def test_pending_batch_is_finished_on_restart(spark, sf_small):
     write_marker(spark, f"{root}-copy/_pending/all", "x")
     s2.merge(readings.limit(0), "all")
     assert s2.read().exceptAll(s.read()).count() == 0 and s2.read().count() == s.read().count()
+
+
+def test_stores_with_many_buckets_equal_rebuild(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_PARTITION", 5)
+    readings = read_readings(spark, sf_small)
+    cutoff = dt.datetime(2024, 7, 1, tzinfo=UTC)
+    early = readings.where(F.col("received_at") < F.lit(cutoff))
+    late = store.arrival_batches(readings.where(F.col("received_at") >= F.lit(cutoff)), 2)
+    rs = store.ReadingStore(spark, tempfile.mkdtemp(prefix="many-r-"))
+    ds = store.DailyStore(spark, tempfile.mkdtemp(prefix="many-d-"))
+    rs.merge(early, "initial")
+    ds.apply(early, "initial")
+    for i, b in enumerate(late):
+        rs.merge(b, f"b{i}")
+        ds.apply(b, f"b{i}")
+    assert rs.buckets() > 1 and ds.buckets() > 8
+    want_r = store.reduce_latest(clean_readings(readings)).select(*store.READING_COLUMNS)
+    assert rs.read().exceptAll(want_r).count() == 0 and want_r.exceptAll(rs.read()).count() == 0
+    want_d = D.build_daily(clean_readings(readings))
+    assert ds.read().exceptAll(want_d).count() == 0 and want_d.exceptAll(ds.read()).count() == 0

@@ -1,9 +1,11 @@
 """Stored tables that absorb late and re-sent readings batch by batch.
 
-Both stores are Parquet tables partitioned so that a batch only rewrites the
-partitions it touches: the readings store by UTC day of the reading (late rows
-touch a bounded window of days), the daily store by a hash bucket of the meter
-(a new day can move every flag of its meter, so whole meters are recomputed).
+The stores are Parquet tables partitioned so that a batch only rewrites the
+partitions it touches: the readings store by UTC day of the reading and meter
+bucket (late rows touch a bounded window of days, and only their meters'
+buckets), the daily and feature stores by meter bucket (a new day can move every
+flag of its meter, so whole meters are recomputed). Bucket counts are sized from
+the data, about five million rows per partition.
 
 Each batch commits in three logged steps under the store folder:
 
@@ -19,7 +21,7 @@ merge rules are idempotent, so applying the same batch twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattscope.functions.calendar import utc_date
@@ -31,7 +33,7 @@ from wattscope.operators.daily import (
     merge_partials,
 )
 from wattscope.operators.features import finish_features, per_meter_aggregates
-from wattscope.session import path_exists, write_marker
+from wattscope.session import path_exists, read_marker, write_marker
 from wattscope.sources.tables import clean_readings
 
 READING_COLUMNS = ("meter_id", "ts", "power_kw", "received_at")
@@ -50,23 +52,61 @@ def arrival_batches(readings: DataFrame, n: int) -> list[DataFrame]:
     return [readings.where((us >= F.lit(a)) & (us < F.lit(min(a + step, hi)))) for a in range(lo, hi, step)]
 
 
+# Target rows per stored partition (about 100 MB of Parquet for these rows).
+ROWS_PER_PARTITION = 5_000_000
+
+
 class _PartitionedStore:
-    partition: str = ""
+    """A Parquet table rewritten partition by partition through a staged, logged commit.
+
+    ``partitions`` name the partition columns. Tables partitioned by a meter
+    bucket size the bucket count from the first batch (rows / ROWS_PER_PARTITION,
+    within [min_buckets, max_buckets]) and keep it in ``_layout``, so every later
+    batch and every restart uses the same layout.
+    """
+
+    partitions: tuple[str, ...] = ()
+    min_buckets = 1
+    max_buckets = 4096
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.table = f"{self.root}/table"
+        self._buckets = buckets
 
     def _exists(self) -> bool:
         # The table folder appears with the first committed batch; a dynamic
         # partition overwrite leaves no _SUCCESS file at its root.
         return path_exists(self.spark, self.table)
 
-    def _current(self, parts: list) -> DataFrame | None:
-        if not self._exists() or not parts:
+    def buckets(self, rows: DataFrame | None = None, per_bucket_rows: int | None = None) -> int:
+        """The bucket count: given, stored in ``_layout``, or sized from ``rows``."""
+        if self._buckets is None:
+            stored = read_marker(self.spark, f"{self.root}/_layout")
+            if stored:
+                self._buckets = int(stored)
+            else:
+                if per_bucket_rows is not None:
+                    target = per_bucket_rows
+                else:
+                    target = rows.count() if rows is not None else 0
+                want = -(-target // ROWS_PER_PARTITION) if target else 1
+                self._buckets = int(min(self.max_buckets, max(self.min_buckets, want)))
+                write_marker(self.spark, f"{self.root}/_layout", str(self._buckets))
+        return self._buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("meter_id"), F.lit(self.buckets())).cast("int")
+
+    def _current(self, **parts: list) -> DataFrame | None:
+        """Stored rows of the given partition values (pruned to those folders)."""
+        if not self._exists() or not all(parts.values()):
             return None
-        return self.spark.read.parquet(self.table).where(F.col(self.partition).isin(parts))
+        rows = self.spark.read.parquet(self.table)
+        for col, values in parts.items():
+            rows = rows.where(F.col(col).isin(values))
+        return rows
 
     def _commit(self, name: str, build) -> None:
         done = f"{self.root}/_done/{name}"
@@ -79,29 +119,34 @@ class _PartitionedStore:
             if merged is None:
                 write_marker(self.spark, done, "empty")
                 return
-            # Rebalance on the partition column into at least the cluster's
+            # Rebalance on the partition columns into at least the cluster's
             # parallelism: every output partition is written by one task (one
             # file), tasks write in parallel, and adaptive execution still
             # splits a partition that is too big.
             width = max(self.spark.sparkContext.defaultParallelism, 1)
-            merged.hint("rebalance", width, self.partition).write.mode("overwrite").partitionBy(
-                self.partition
+            merged.hint("rebalance", width, *self.partitions).write.mode("overwrite").partitionBy(
+                *self.partitions
             ).parquet(staging)
             write_marker(self.spark, pending, staging)
         staged = self.spark.read.parquet(staging)
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition)
+            .partitionBy(*self.partitions)
             .parquet(self.table)
         )
         write_marker(self.spark, done, staging)
 
 
 class ReadingStore(_PartitionedStore):
-    """One row per (meter_id, ts): the latest received_at wins, then the largest non-NULL value."""
+    """One row per (meter_id, ts): the latest received_at wins, then the largest non-NULL value.
 
-    partition = "day"
+    Partitioned by UTC day of the reading and meter bucket: late rows of a few
+    meters on a few days rewrite only those (day, bucket) folders. Buckets are
+    sized from the first batch's rows per day.
+    """
+
+    partitions = ("day", "bucket")
 
     def merge(self, batch: DataFrame, name: str) -> None:
         def build():
@@ -109,8 +154,12 @@ class ReadingStore(_PartitionedStore):
             days = [r.day for r in rows.select("day").distinct().collect()]
             if not days:
                 return None
-            current = self._current(days)
-            both = rows if current is None else rows.unionByName(current.select(*READING_COLUMNS, "day"))
+            if self._buckets is None:
+                self.buckets(rows, per_bucket_rows=-(-rows.count() // len(days)))
+            rows = rows.withColumn("bucket", self._bucket())
+            touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
+            current = self._current(day=days, bucket=touched)
+            both = rows if current is None else rows.unionByName(current.select(*READING_COLUMNS, "day", "bucket"))
             return reduce_latest(both)
 
         self._commit(name, build)
@@ -133,24 +182,25 @@ def reduce_latest(rows: DataFrame) -> DataFrame:
 
 
 class DailyStore(_PartitionedStore):
-    """The daily table with its mergeable sums, recomputed per touched meter."""
-
-    partition = "bucket"
+    """The daily table with its mergeable sums, recomputed per touched meter.
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        super().__init__(spark, root)
-        self.buckets = buckets
+    Partitioned by meter bucket (sized from the first batch's daily rows), so a
+    batch rewrites only the buckets of the meters it touched.
+    """
 
-    def _bucket(self):
-        return F.pmod(F.xxhash64("meter_id"), F.lit(self.buckets)).cast("int")
+    partitions = ("bucket",)
+    min_buckets = 8
 
     def apply(self, batch: DataFrame, name: str) -> None:
         def build():
-            new = daily_partials(clean_readings(batch)).withColumn("bucket", self._bucket())
+            new = daily_partials(clean_readings(batch))
+            if self._buckets is None:
+                self.buckets(new)
+            new = new.withColumn("bucket", self._bucket())
             touched = [r.bucket for r in new.select("bucket").distinct().collect()]
             if not touched:
                 return None
-            current = self._current(touched)
+            current = self._current(bucket=touched)
             meters = new.select("meter_id").distinct()
             cols = ["meter_id", "date", "sum_kw", "n_values", "daily_max_kw", "n_steps"]
             if current is None:
@@ -181,22 +231,19 @@ class DailyStore(_PartitionedStore):
 class FeatureStore(_PartitionedStore):
     """Per-meter aggregates (before seasonal ratios), replaced for the meters a batch touched."""
 
-    partition = "bucket"
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        super().__init__(spark, root)
-        self.buckets = buckets
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64("meter_id"), F.lit(self.buckets)).cast("int")
+    partitions = ("bucket",)
+    min_buckets = 8
 
     def refresh(self, daily_rows: DataFrame, meters: DataFrame, name: str) -> None:
         def build():
-            fresh = per_meter_aggregates(daily_rows).withColumn("bucket", self._bucket())
+            fresh = per_meter_aggregates(daily_rows)
+            if self._buckets is None:
+                self.buckets(fresh)
+            fresh = fresh.withColumn("bucket", self._bucket())
             touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
             if not touched:
                 return None
-            current = self._current(touched)
+            current = self._current(bucket=touched)
             if current is None:
                 return fresh
             kept = current.join(meters, "meter_id", "left_anti")
