@@ -151,16 +151,20 @@ class ReadingStore(_PartitionedStore):
     def merge(self, batch: DataFrame, name: str) -> None:
         def build():
             rows = clean_readings(batch.select(*READING_COLUMNS)).withColumn("day", utc_date("ts"))
-            days = [r.day for r in rows.select("day").distinct().collect()]
-            if not days:
-                return None
-            if self._buckets is None:
-                self.buckets(rows, per_bucket_rows=-(-rows.count() // len(days)))
+            if not self._exists():
+                per_day = rows.groupBy("day").count().collect()
+                if not per_day:
+                    return None
+                if self._buckets is None:
+                    total = sum(int(r["count"]) for r in per_day)
+                    self.buckets(per_bucket_rows=-(-total // len(per_day)))
+                return reduce_latest(rows.withColumn("bucket", self._bucket()))
             rows = rows.withColumn("bucket", self._bucket())
-            touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
-            current = self._current(day=days, bucket=touched)
-            both = rows if current is None else rows.unionByName(current.select(*READING_COLUMNS, "day", "bucket"))
-            return reduce_latest(both)
+            touched = rows.agg(F.collect_set("day").alias("d"), F.collect_set("bucket").alias("b")).first()
+            if not touched["d"]:
+                return None
+            current = self._current(day=list(touched["d"]), bucket=list(touched["b"]))
+            return reduce_latest(rows.unionByName(current.select(*READING_COLUMNS, "day", "bucket")))
 
         self._commit(name, build)
 
@@ -194,13 +198,17 @@ class DailyStore(_PartitionedStore):
     def apply(self, batch: DataFrame, name: str) -> None:
         def build():
             new = daily_partials(clean_readings(batch))
-            if self._buckets is None:
-                self.buckets(new)
-            new = new.withColumn("bucket", self._bucket())
-            touched = [r.bucket for r in new.select("bucket").distinct().collect()]
-            if not touched:
-                return None
-            current = self._current(bucket=touched)
+            if self._exists():
+                new = new.withColumn("bucket", self._bucket())
+                touched = new.agg(F.collect_set("bucket").alias("b")).first()["b"]
+                if not touched:
+                    return None
+                current = self._current(bucket=list(touched))
+            else:
+                if self._buckets is None:
+                    self.buckets(new)
+                new = new.withColumn("bucket", self._bucket())
+                current = None
             meters = new.select("meter_id").distinct()
             cols = ["meter_id", "date", "sum_kw", "n_values", "daily_max_kw", "n_steps"]
             if current is None:
