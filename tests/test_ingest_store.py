@@ -160,3 +160,64 @@ def test_stores_with_many_buckets_equal_rebuild(spark, sf_small, monkeypatch):
     assert rs.read().exceptAll(want_r).count() == 0 and want_r.exceptAll(rs.read()).count() == 0
     want_d = D.build_daily(clean_readings(readings))
     assert ds.read().exceptAll(want_d).count() == 0 and want_d.exceptAll(ds.read()).count() == 0
+
+
+def _python_parse(rows):
+    """An independent, line-by-line reading of the delivery format, for comparison."""
+    import re
+
+    by_file = {}
+    for f, n, line in rows:
+        by_file.setdefault(f, {})[n] = line
+    typed, bad = {}, set()
+    number = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)$")
+    iso = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:?\d{2})?$")
+    for f, lines in by_file.items():
+        head = lines.get(1)
+        names = None
+        if head is not None:
+            cols = [c.strip().lower() for c in head.rstrip("\r").lstrip("\ufeff").split(";")]
+            if sorted(cols) == ["horodate", "id", "valeur"]:
+                names = cols
+        for n, line in lines.items():
+            text = line[:-1] if line.endswith("\r") else line
+            if names is not None and n == 1:
+                continue
+            if text == "":
+                continue
+            parts = text.split(";")
+            if names is None or len(parts) != 3:
+                bad.add((f, n))
+                continue
+            rec = dict(zip(names, parts))
+            ok_id = re.fullmatch(r"\d{1,19}", rec["id"]) and int(rec["id"]) < 2**63
+            t = rec["horodate"]
+            when = None
+            if iso.match(t):
+                t2 = t.replace(" ", "T", 1).replace("Z", "+00:00")
+                t2 = re.sub(r"([+-]\d{2})(\d{2})$", r"\1:\2", t2)
+                try:
+                    when = dt.datetime.fromisoformat(t2)
+                except ValueError:
+                    when = None
+                if when is not None and when.tzinfo is None:
+                    when = when.replace(tzinfo=UTC)
+            v = rec["valeur"]
+            missing = v in ("", "NaN", "nan", "NA", "N/A", "n/a", "null", "NULL")
+            if not ok_id or when is None or (not missing and not number.match(v)):
+                bad.add((f, n))
+                continue
+            typed[(f, n)] = (int(rec["id"]), when.astimezone(UTC).replace(tzinfo=None), None if missing else float(v))
+    return typed, bad
+
+
+def test_parser_agrees_with_plain_python_on_every_delivered_line(spark, sf_mid):
+    from wattscope.sources.tables import read_table
+
+    lines = read_table(spark, sf_mid, "reading_lines")
+    want_typed, want_bad = _python_parse([tuple(r) for r in lines.collect()])
+    typed, quarantine = parse_lines(lines)
+    got_typed = {(r.file_name, r.line_no): (r.meter_id, r.ts, r.power_kw) for r in typed.collect()}
+    got_bad = {(r.file_name, r.line_no) for r in quarantine.collect()}
+    assert got_typed == want_typed
+    assert got_bad == want_bad

@@ -3,9 +3,10 @@
 Columns are bound by header name (any order and case, surrounding spaces and a
 byte-order mark ignored), never by position. Every line either becomes a typed
 UTC reading or goes to quarantine with a reason; empty lines are skipped. All of
-it is column expressions (regular expressions, ``try_make_timestamp`` with the
-line's own UTC offset as zone), so parsing runs inside whole-stage code
-generation. The only exchange is the per-file header lookup, keyed by file name.
+it is column expressions (regular expressions, and one ``try_to_timestamp`` of a
+normalised ISO form that carries the line's own UTC offset), in staged
+projections so that whole-stage code generation keeps each method small. The only
+exchange is the per-file header lookup, keyed by file name.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ _TS = (
     r"(Z|[+-]\d{2}:?\d{2})?$"
 )
 _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+_ISO_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSS]]XXX"
 
 TYPED_COLUMNS = ("file_name", "line_no", "meter_id", "ts", "power_kw")
 QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
@@ -35,28 +37,16 @@ def _strip_cr(c: Column) -> Column:
 
 
 def _utc_instant(text: Column) -> Column:
-    """ISO-8601 date-time (T or space; offset, Z or none = UTC) to a timestamp, NULL if invalid."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _TS, i)
-
-    offset = part(7)
-    zone = (
-        F.when((offset == "") | (offset == "Z"), F.lit("UTC"))
-        .otherwise(F.concat(F.substring(offset, 1, 3), F.lit(":"), F.substring(F.regexp_replace(offset, ":", ""), 4, 2)))
-    )
-    seconds = F.when(part(6) == "", F.lit("0")).otherwise(part(6)).cast("decimal(8,6)")
-    return F.when(
-        text.rlike(_TS),
-        F.try_make_timestamp(
-            part(1).cast("int"),
-            part(2).cast("int"),
-            part(3).cast("int"),
-            part(4).cast("int"),
-            part(5).cast("int"),
-            seconds,
-            zone,
-        ),
-    )
+    """ISO-8601 date-time (T or space; offset, Z or none = UTC) to a timestamp, NULL if invalid.
+
+    The text is brought to one form, ``yyyy-MM-ddTHH:mm[:ss[.f]]+HH:MM``, and parsed
+    once; the explicit offset makes the instant independent of the session zone.
+    """
+    iso = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
+    iso = F.regexp_replace(iso, r"Z$", "+00:00")
+    iso = F.regexp_replace(iso, r"([+-]\d{2})(\d{2})$", "$1:$2")
+    iso = F.when(iso.rlike(r"[+-]\d{2}:\d{2}$"), iso).otherwise(F.concat(iso, F.lit("+00:00")))
+    return F.when(text.rlike(_TS), F.try_to_timestamp(iso, F.lit(_ISO_FORMAT)))
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -90,44 +80,53 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parse_all(lines: DataFrame) -> DataFrame:
     """Every non-empty line with status 'readings' (typed columns set) or 'quarantine' (reason set)."""
-    text = _strip_cr(F.col("line"))
-    body = lines.withColumn("_text", text)
+    body = lines.withColumn("_text", _strip_cr(F.col("line")))
     # One header row per file (line 1 of a file is one row); a file holding a
     # large share of all lines is served from a broadcast of its header instead
     # of landing in one task.
     joined = lookup_join(body, _headers(lines), "file_name", "left", check_unique=False)
+    # Staged projections keep each generated method small: fields, then typed
+    # values, then the verdict.
     fields = F.split(F.col("_text"), ";", -1)
-
-    def field(name: str) -> Column:
-        return F.try_element_at(fields, F.col(f"_pos_{name}"))
-
-    raw_id, raw_ts, raw_val = field("id"), field("horodate"), field("valeur")
-    meter_id = F.when(raw_id.rlike(r"^\d{1,19}$"), raw_id.try_cast("long"))
-    ts = _utc_instant(raw_ts)
-    missing = raw_val.isin(*MISSING_VALUES)
-    power = F.when(raw_val.rlike(_NUMBER), raw_val.try_cast("double"))
+    raw = joined.where((F.col("line_no") > 1) | F.col("_pos_id").isNull()).where(
+        F.col("_text") != ""
+    ).select(
+        "file_name",
+        F.col("line_no").cast("long").alias("line_no"),
+        "line",
+        F.col("_pos_id").isNotNull().alias("_header_ok"),
+        (F.size(fields) == 3).alias("_three"),
+        *[F.try_element_at(fields, F.col(f"_pos_{f}")).alias(f"_{f}") for f in HEADER_FIELDS],
+    )
+    raw_id, raw_ts, raw_val = F.col("_id"), F.col("_horodate"), F.col("_valeur")
+    typed = raw.select(
+        "file_name",
+        "line_no",
+        "line",
+        "_header_ok",
+        "_three",
+        F.when(raw_id.rlike(r"^\d{1,19}$"), raw_id.try_cast("long")).alias("meter_id"),
+        _utc_instant(raw_ts).alias("ts"),
+        raw_val.isin(*MISSING_VALUES).alias("_missing"),
+        F.when(raw_val.rlike(_NUMBER), raw_val.try_cast("double")).alias("_power"),
+    )
     reason = (
-        F.when(F.col("_pos_id").isNull(), F.lit("bad header"))
-        .when(F.size(fields) != 3, F.lit("field count"))
-        .when(meter_id.isNull(), F.lit("bad id"))
-        .when(ts.isNull(), F.lit("bad time"))
-        .when(~missing & power.isNull(), F.lit("bad value"))
+        F.when(~F.col("_header_ok"), F.lit("bad header"))
+        .when(~F.col("_three"), F.lit("field count"))
+        .when(F.col("meter_id").isNull(), F.lit("bad id"))
+        .when(F.col("ts").isNull(), F.lit("bad time"))
+        .when(~F.col("_missing") & F.col("_power").isNull(), F.lit("bad value"))
     )
-    return (
-        joined.where((F.col("line_no") > 1) | F.col("_pos_id").isNull())
-        .where(F.col("_text") != "")
-        .select(
-            "file_name",
-            F.col("line_no").cast("long").alias("line_no"),
-            "line",
-            reason.alias("reason"),
-            meter_id.alias("meter_id"),
-            ts.alias("ts"),
-            F.when(~missing, power).alias("power_kw"),
-        )
-        .withColumn(
-            "status", F.when(F.col("reason").isNull(), F.lit("readings")).otherwise(F.lit("quarantine"))
-        )
+    return typed.select(
+        "file_name",
+        "line_no",
+        "line",
+        reason.alias("reason"),
+        "meter_id",
+        "ts",
+        F.when(~F.col("_missing"), F.col("_power")).alias("power_kw"),
+    ).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("readings")).otherwise(F.lit("quarantine"))
     )
 
 
