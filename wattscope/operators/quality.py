@@ -58,16 +58,28 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
 
     ``last_power_kw`` is the largest non-NULL value among the rows with the latest
     ``received_at``: the max of (received_at, power_kw) structs, where NULL sorts low.
+
+    Rows are exchanged once, by (meter_id, ts); both aggregation levels below
+    reuse that partitioning. The first level groups by value too (NULL is one
+    group), so the second counts distinct values as groups.
     """
-    p = F.col("power_kw")
+    by_value = (
+        readings.repartition("meter_id", "ts")
+        .groupBy("meter_id", "ts", "power_kw")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("received_at").alias("first_r"),
+            F.max("received_at").alias("last_r"),
+        )
+    )
     return (
-        readings.groupBy("meter_id", "ts")
+        by_value.groupBy("meter_id", "ts")
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            (F.count_distinct(p) + F.max(p.isNull().cast("int"))).cast("long").alias("n_values"),
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
-            F.max(F.struct(F.col("received_at"), p)).alias("_last"),
+            F.sum("n").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_values"),
+            F.min("first_r").alias("first_received"),
+            F.max("last_r").alias("last_received"),
+            F.max(F.struct(F.col("last_r"), F.col("power_kw"))).alias("_last"),
         )
         .where(F.col("n_rows") > 1)
         .select(
