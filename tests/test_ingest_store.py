@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattscope.operators import daily as D
 from wattscope.operators import store
 from wattscope.sources.delivery import parse_lines, read_delivery_files
+from wattscope.session import write_marker
 from wattscope.sources.tables import clean_readings, read_readings
 
 UTC = dt.timezone.utc
@@ -128,20 +129,41 @@ def test_refresh_equals_full_rebuild(spark, sf_small):
 
 def test_pending_batch_is_finished_on_restart(spark, sf_small):
     readings = read_readings(spark, sf_small)
+    cutoff = dt.datetime(2024, 7, 1, tzinfo=UTC)
+    early = readings.where(F.col("received_at") < F.lit(cutoff))
+    late = readings.where(F.col("received_at") >= F.lit(cutoff))
     root = tempfile.mkdtemp(prefix="store-restart-")
-    s = store.ReadingStore(spark, root)
-    s.merge(readings, "all")
-    # A stop between staging and overwrite leaves only the pending marker.
-    s2 = store.ReadingStore(spark, root + "-copy")
-    staged = spark.read.parquet(f"{root}/_staging/all")
-    staged.write.mode("overwrite").partitionBy("day").parquet(f"{root}-copy/_staging/all")
-    from wattscope.session import write_marker
-
-    write_marker(spark, f"{root}-copy/_pending/all", "x")
-    s2.merge(readings.limit(0), "all")
+    s = store.DailyStore(spark, root, buckets=4)
+    s.apply(early, "initial")
+    s.apply(late, "late")
+    # A stop between staging and overwrite leaves the staged copy and the pending marker only.
+    copy = root + "-copy"
+    s2 = store.DailyStore(spark, copy, buckets=4)
+    s2.apply(early, "initial")
+    staged = spark.read.parquet(f"{root}/_staging/late")
+    staged.write.mode("overwrite").partitionBy("bucket").parquet(f"{copy}/_staging/late")
+    write_marker(spark, f"{copy}/_pending/late", "staged")
+    s2.apply(late.limit(0), "late")
+    s2.apply(late, "late")
     assert s2.read().exceptAll(s.read()).count() == 0 and s2.read().count() == s.read().count()
 
 
+def test_stop_inside_first_batch_rebuilds_it(spark, sf_small):
+    readings = read_readings(spark, sf_small)
+    root = tempfile.mkdtemp(prefix="store-first-")
+    # A stop while the first batch was being written: its name is recorded, part
+    # of its rows are in the table, and its done marker is missing.
+    write_marker(spark, f"{root}/_first", "initial")
+    D.build_daily(clean_readings(readings)).limit(10).withColumn("bucket", F.lit(0)).withColumn(
+        "sum_kw", F.lit(None).cast("decimal(28,6)")
+    ).withColumn("n_values", F.lit(0).cast("long")).write.partitionBy("bucket").parquet(f"{root}/table")
+    s = store.DailyStore(spark, root, buckets=4)
+    s.apply(readings, "initial")
+    s.apply(readings, "initial")
+    want = D.build_daily(clean_readings(readings))
+    assert s.read().exceptAll(want).count() == 0 and want.exceptAll(s.read()).count() == 0
+
+
 def test_stores_with_many_buckets_equal_rebuild(spark, sf_small, monkeypatch):
     monkeypatch.setattr(store, "ROWS_PER_PARTITION", 5)
     readings = read_readings(spark, sf_small)

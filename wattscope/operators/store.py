@@ -16,7 +16,9 @@ Each batch commits in three logged steps under the store folder:
 
 A restart skips batches marked done and redoes step 3 from the staged copy for
 a pending one, so a stop at any point neither loses nor repeats a batch. The
-merge rules are idempotent, so applying the same batch twice changes nothing.
+first batch, with nothing stored yet, is written straight to the table; its name
+goes to ``_first`` beforehand and the table counts as present only once that
+batch is marked done, so a stop inside it rebuilds it from scratch.
 """
 
 from __future__ import annotations
@@ -76,9 +78,9 @@ class _PartitionedStore:
         self._buckets = buckets
 
     def _exists(self) -> bool:
-        # The table folder appears with the first committed batch; a dynamic
-        # partition overwrite leaves no _SUCCESS file at its root.
-        return path_exists(self.spark, self.table)
+        """True once the first batch is committed (its name is in ``_first``, its marker in ``_done``)."""
+        first = read_marker(self.spark, f"{self.root}/_first")
+        return bool(first) and path_exists(self.spark, f"{self.root}/_done/{first}")
 
     def buckets(self, rows: DataFrame | None = None, per_bucket_rows: int | None = None) -> int:
         """The bucket count: given, stored in ``_layout``, or sized from ``rows``."""
@@ -115,6 +117,7 @@ class _PartitionedStore:
         staging = f"{self.root}/_staging/{name}"
         pending = f"{self.root}/_pending/{name}"
         if not path_exists(self.spark, pending):
+            first = not self._exists()
             merged = build()
             if merged is None:
                 write_marker(self.spark, done, "empty")
@@ -124,9 +127,16 @@ class _PartitionedStore:
             # file), tasks write in parallel, and adaptive execution still
             # splits a partition that is too big.
             width = max(self.spark.sparkContext.defaultParallelism, 1)
-            merged.hint("rebalance", width, *self.partitions).write.mode("overwrite").partitionBy(
-                *self.partitions
-            ).parquet(staging)
+            balanced = merged.hint("rebalance", width, *self.partitions)
+            if first:
+                # Nothing is stored yet, so the first batch goes straight to the
+                # table. Until its done marker exists the table counts as absent,
+                # and a restart rebuilds this batch from scratch.
+                write_marker(self.spark, f"{self.root}/_first", name)
+                balanced.write.mode("overwrite").partitionBy(*self.partitions).parquet(self.table)
+                write_marker(self.spark, done, self.table)
+                return
+            balanced.write.mode("overwrite").partitionBy(*self.partitions).parquet(staging)
             write_marker(self.spark, pending, staging)
         staged = self.spark.read.parquet(staging)
         (
