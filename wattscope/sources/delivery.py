@@ -86,7 +86,7 @@ def parse_all(lines: DataFrame) -> DataFrame:
     # of landing in one task.
     joined = lookup_join(body, _headers(lines), "file_name", "left", check_unique=False)
     # Staged projections keep each generated method small: fields, then typed
-    # values, then the verdict.
+    # values, then the reason.
     fields = F.split(F.col("_text"), ";", -1)
     raw = joined.where((F.col("line_no") > 1) | F.col("_pos_id").isNull()).where(
         F.col("_text") != ""
