@@ -243,3 +243,16 @@ def test_parser_agrees_with_plain_python_on_every_delivered_line(spark, sf_mid):
     got_bad = {(r.file_name, r.line_no) for r in quarantine.collect()}
     assert got_typed == want_typed
     assert got_bad == want_bad
+
+
+def test_batch_ingest_writes_both_tables(spark):
+    from wattscope.plans.ingest import ingest_lines, read_quarantine
+
+    lines = spark.createDataFrame(LINES, "file_name string, line_no long, line string")
+    out = tempfile.mkdtemp(prefix="ingest-")
+    typed = ingest_lines(lines, out)
+    want_typed, want_bad = parse_lines(lines)
+    assert typed.count() == want_typed.count()
+    assert read_quarantine(spark, out).count() == want_bad.count()
+    again = ingest_lines(lines, out)
+    assert again.count() == want_typed.count()

@@ -1,4 +1,4 @@
-"""Expression helpers for exact sums and NULL-safe ratios."""
+"""Expression helpers for exact sums and means, and for values that are not numbers."""
 
 from __future__ import annotations
 
@@ -34,16 +34,6 @@ def step_hours(step_minutes: int = STEP_MINUTES) -> Column:
     return F.lit(Decimal(step_minutes) / Decimal(60)).cast("decimal(12,10)")
 
 
-def ratio(num: Column, den: Column) -> Column:
-    """num / den, NULL when den is 0 or either side is NULL."""
-    return F.try_divide(num, den)
-
-
-def ratio_or_zero(num: Column, den: Column) -> Column:
-    """num / den, 0 when the denominator is 0."""
-    return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
-
-
 def finite_or_null(c: str | Column) -> Column:
     """NaN and infinities become NULL; other values pass through."""
     c = F.col(c) if isinstance(c, str) else c
