@@ -127,7 +127,9 @@ def test_refresh_equals_full_rebuild(spark, sf_small):
     assert got.exceptAll(want).count() == 0
 
 
-def test_pending_batch_is_finished_on_restart(spark, sf_small):
+def test_pending_batch_is_finished_on_restart(spark, sf_small, monkeypatch):
+    # Keep the first store's staged copy so the test can replay it into a second store.
+    monkeypatch.setattr(store, "remove_own_dir", lambda spark, path: None)
     readings = read_readings(spark, sf_small)
     cutoff = dt.datetime(2024, 7, 1, tzinfo=UTC)
     early = readings.where(F.col("received_at") < F.lit(cutoff))
@@ -178,6 +180,8 @@ def test_stores_with_many_buckets_equal_rebuild(spark, sf_small, monkeypatch):
         rs.merge(b, f"b{i}")
         ds.apply(b, f"b{i}")
     assert rs.buckets() > 1 and ds.buckets() > 8
+    # Staged copies written by these calls are gone once committed.
+    assert not os.path.exists(os.path.join(rs.root, "_staging", "b0"))
     want_r = store.reduce_latest(clean_readings(readings)).select(*store.READING_COLUMNS)
     assert rs.read().exceptAll(want_r).count() == 0 and want_r.exceptAll(rs.read()).count() == 0
     want_d = D.build_daily(clean_readings(readings))

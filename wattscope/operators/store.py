@@ -12,7 +12,7 @@ Each batch commits in three logged steps under the store folder:
 1. the merged rows of the touched partitions are written to ``_staging/<batch>``;
 2. a ``_pending/<batch>`` marker is written;
 3. the staged partitions replace the table's (dynamic partition overwrite) and a
-   ``_done/<batch>`` marker is written.
+   ``_done/<batch>`` marker is written; the call that staged the copy then drops it.
 
 A restart skips batches marked done and redoes step 3 from the staged copy for
 a pending one, so a stop at any point neither loses nor repeats a batch. The
@@ -35,7 +35,7 @@ from wattscope.operators.daily import (
     merge_partials,
 )
 from wattscope.operators.features import finish_features, per_meter_aggregates
-from wattscope.session import path_exists, read_marker, write_marker
+from wattscope.session import path_exists, read_marker, remove_own_dir, write_marker
 from wattscope.sources.tables import clean_readings
 
 READING_COLUMNS = ("meter_id", "ts", "power_kw", "received_at")
@@ -138,6 +138,9 @@ class _PartitionedStore:
                 return
             balanced.write.mode("overwrite").partitionBy(*self.partitions).parquet(staging)
             write_marker(self.spark, pending, staging)
+            staged_here = True
+        else:
+            staged_here = False
         staged = self.spark.read.parquet(staging)
         (
             staged.write.mode("overwrite")
@@ -146,6 +149,11 @@ class _PartitionedStore:
             .parquet(self.table)
         )
         write_marker(self.spark, done, staging)
+        if staged_here:
+            # The staged copy was written by this call and is now in the table;
+            # dropping it keeps the store from growing by a copy per batch. A copy
+            # left by an interrupted earlier run is kept.
+            remove_own_dir(self.spark, staging)
 
 
 class ReadingStore(_PartitionedStore):

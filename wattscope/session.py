@@ -65,3 +65,10 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     stream.close()
     return str(text)
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote earlier in the same call (never one passed in by a caller)."""
+    p, fs = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
