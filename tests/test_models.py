@@ -194,3 +194,13 @@ def test_classification_report_rows(spark):
 
 def test_feature_order_is_model_order():
     assert len(FEATURES) == 19 and FEATURES[0] == "active_day_rate" and FEATURES[-1] == "r_winter"
+
+
+def test_sampled_silhouette_per_labeling_equals_exact_when_sample_covers_all(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(25, 2))
+    labs = np.stack([rng.integers(0, 2, 25), rng.integers(0, 4, 25)], axis=1)
+    pts = _points(spark, x, labs)
+    got = {r.labeling: (r.n_sampled, r.silhouette) for r in S.sampled_by_labeling(pts, 100, block_rows=6).collect()}
+    for j in range(2):
+        assert got[j][0] == 25 and math.isclose(got[j][1], brute_silhouette(x, labs[:, j]), abs_tol=1e-9)

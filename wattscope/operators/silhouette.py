@@ -151,8 +151,17 @@ def sample_points(points: DataFrame, sample_size: int, seed: int) -> DataFrame:
 
 def silhouette_sampled(points: DataFrame, sample_size: int = 2000, seed: int = 42, block_rows: int = 2048) -> DataFrame:
     """n_sampled and the mean silhouette of a seeded sample scored against all points."""
+    scores = sampled_by_labeling(points, sample_size, seed, block_rows).where(F.col("labeling") == 0)
+    return scores.select(
+        F.col("n_sampled"), F.col("silhouette").alias("silhouette_est")
+    )
+
+
+def sampled_by_labeling(
+    points: DataFrame, sample_size: int, seed: int = 42, block_rows: int = 2048
+) -> DataFrame:
+    """Per labeling: n_sampled and the mean silhouette of one seeded sample, at linear cost."""
     sample = sample_points(points, sample_size, seed)
-    scores = point_silhouettes(points, sample, block_rows).where(F.col("labeling") == 0)
-    return scores.agg(
-        F.count(F.lit(1)).alias("n_sampled"), F.avg("s").alias("silhouette_est")
+    return point_silhouettes(points, sample, block_rows).groupBy("labeling").agg(
+        F.count(F.lit(1)).alias("n_sampled"), F.avg("s").alias("silhouette")
     )

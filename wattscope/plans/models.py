@@ -45,24 +45,38 @@ def kmeans_segments(
     return K.centroid_table(points, run)
 
 
-def _sweep(points: DataFrame, ks, restarts: int, seed: int):
+def _sweep(points: DataFrame, ks, restarts: int, seed: int, silhouette_sample: int | None = None):
+    """Best run per k and its mean silhouette: exact, or from a seeded sample when asked.
+
+    The exact silhouette is quadratic in the number of meters; ``silhouette_sample``
+    scores that many seeded meters against all meters instead, at linear cost.
+    """
     runs = K.fit_runs(points, K.make_runs(ks, restarts, seed))
     best = K.best_runs(runs)
     ks = [k for k in ks if k in best]
     scored = K.assign_many(points, [best[k].centers for k in ks])
-    sil = {int(r.labeling): r.silhouette for r in S.silhouette(scored).collect()}
+    if silhouette_sample is None:
+        rows = S.silhouette(scored).collect()
+    else:
+        rows = S.sampled_by_labeling(scored, silhouette_sample, seed).collect()
+    sil = {int(r.labeling): r.silhouette for r in rows}
     return ks, best, sil, scored
 
 
 def k_sweep(
-    spark: SparkSession, tables_dir: str, ks=SWEEP_KS, restarts: int = SWEEP_RESTARTS, seed: int = SEED
+    spark: SparkSession,
+    tables_dir: str,
+    ks=SWEEP_KS,
+    restarts: int = SWEEP_RESTARTS,
+    seed: int = SEED,
+    silhouette_sample: int | None = None,
 ) -> DataFrame:
     """Per k: inertia of the best restart, its mean silhouette and the best-k flag.
 
     Each k's assignments are written under the shared folder for inspection.
     """
     points = scaled_points(spark, tables_dir)
-    ks, best, sil, scored = _sweep(points, list(ks), restarts, seed)
+    ks, best, sil, scored = _sweep(points, list(ks), restarts, seed, silhouette_sample)
     out_dir = new_run_dir(spark, "k-sweep")
     scored.select(
         "meter_id", F.posexplode("labels").alias("_j", "cluster")
@@ -84,11 +98,12 @@ def segment_meters(
     sweep_ks=SWEEP_KS,
     sweep_restarts: int = SWEEP_RESTARTS,
     seed: int = SEED,
+    silhouette_sample: int | None = None,
 ) -> DataFrame:
     """Sweep k for the silhouette report, fit the final k, write assignments and label file."""
     points = scaled_points(spark, tables_dir)
     out_dir = new_run_dir(spark, "segments")
-    ks, best, sil, _ = _sweep(points, list(sweep_ks), sweep_restarts, seed)
+    ks, best, sil, _ = _sweep(points, list(sweep_ks), sweep_restarts, seed, silhouette_sample)
     spark.createDataFrame(
         [(k, best[k].inertia, sil.get(j)) for j, k in enumerate(ks)],
         "k int, inertia double, silhouette double",
