@@ -28,7 +28,7 @@ from wattscope.operators import prep as PR
 from wattscope.operators import silhouette as S
 from wattscope.operators.profiles import export_labels
 from wattscope.plans.daily import meter_features
-from wattscope.session import new_run_dir
+from wattscope.session import new_run_dir, shared_dir
 from wattscope.sources.csv_files import write_label_file
 from wattscope.sources.tables import read_assignments, read_label_rows, read_segment_map
 
@@ -172,7 +172,9 @@ def _labelled(spark: SparkSession, tables_dir: str, seed: int = SEED):
 
 
 def _fitted(spark: SparkSession, tables_dir: str, seed: int = SEED):
-    table = _labelled(spark, tables_dir, seed)
+    """The labelled table with its split, checkpointed once (fitting reads it several times)."""
+    shared_dir(spark)
+    table = _labelled(spark, tables_dir, seed).checkpoint(eager=True)
     model = C.fit(table.where(F.col("split") == "train"), seed=seed)
     return table, model
 
