@@ -61,8 +61,13 @@ def run_gap_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def idle_meters_ranking(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    features = FE.build_features(daily_table(spark, tables_dir))
-    return S.idle_ranking(features, k)
+    """Top k meters by longest inactive streak: one streak aggregate, then a top-k."""
+    stats = (
+        S.mark_streaks(daily_table(spark, tables_dir))
+        .groupBy("meter_id")
+        .agg(F.count(F.lit(1)).alias("n_days"), *S.run_gap_aggregates())
+    )
+    return S.idle_ranking(stats, k)
 
 
 def activity_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
