@@ -82,3 +82,14 @@ def test_schema_of_reading_stream_is_fixed(spark):
     folder = tempfile.mkdtemp(prefix="empty-")
     stream = SR.reading_stream(spark, folder)
     assert stream.isStreaming and stream.schema.simpleString() == spark.createDataFrame([], READINGS_SCHEMA).schema.simpleString()
+
+
+def test_daily_energy_with_snapshots_equals_batch(spark, feed):
+    rows, parts = feed
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    for i, p in enumerate(parts):
+        _land(p, landing, i)
+    got = SR.stream_daily_energy(spark, landing, out, compact_every=2)
+    assert os.path.exists(os.path.join(out, "daily_snapshot", "_latest"))
+    assert _sorted(got) == _sorted(D.daily_energy(clean_readings(rows)))
+    assert _sorted(SR.current_daily(spark, out)) == _sorted(got)

@@ -22,6 +22,7 @@ from wattscope.functions.stats import exact
 from wattscope.operators import daily as D
 from wattscope.operators import profiles as PF
 from wattscope.operators.store import DailyStore, FeatureStore
+from wattscope.session import read_marker, write_marker
 from wattscope.sources.tables import READINGS_SCHEMA, clean_readings
 from wattscope.streaming.runner import (
     for_each_batch,
@@ -42,8 +43,35 @@ def reading_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
     )
 
 
-def stream_daily_energy(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Daily energy per meter and UTC day, kept current as readings (late ones too) arrive."""
+def current_daily(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current daily rows: the newest snapshot plus the change batches written after it.
+
+    Change partitions are pruned by batch id, so reading stays proportional to the
+    snapshot and the recent changes, not to the whole history of batches.
+    """
+    changes = read_batches(spark, f"{out_dir}/daily_changes")
+    upto = read_marker(spark, f"{out_dir}/daily_snapshot/_latest")
+    if upto is None:
+        return latest(changes, ["meter_id", "date"])
+    snapshot = spark.read.parquet(f"{out_dir}/daily_snapshot/upto={int(upto)}").withColumn(
+        "batch_id", F.lit(int(upto)).cast("int")
+    )
+    recent = changes.where(F.col("batch_id") > int(upto))
+    return latest(snapshot.unionByName(recent.select(*snapshot.columns)), ["meter_id", "date"])
+
+
+def stream_daily_energy(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    files_per_batch: int = 1,
+    compact_every: int = 16,
+) -> DataFrame:
+    """Daily energy per meter and UTC day, kept current as readings (late ones too) arrive.
+
+    Every ``compact_every`` batches the current rows are written as a snapshot
+    (keyed by the last batch it covers, so a replay rewrites the same snapshot).
+    """
     prefer_disk_state(spark)
     readings = clean_readings(reading_stream(spark, source_dir, files_per_batch))
     partials = (
@@ -60,12 +88,17 @@ def stream_daily_energy(spark: SparkSession, source_dir: str, out_dir: str, file
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(D.finish_daily(batch), changes, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            current_daily(spark, out_dir).write.mode("overwrite").parquet(
+                f"{out_dir}/daily_snapshot/upto={batch_id}"
+            )
+            write_marker(spark, f"{out_dir}/daily_snapshot/_latest", str(batch_id))
 
     run_available(
         partials.writeStream.outputMode("update").foreachBatch(for_each_batch(sink)),
         f"{out_dir}/_checkpoint",
     )
-    return latest(read_batches(spark, changes), ["meter_id", "date"])
+    return current_daily(spark, out_dir)
 
 
 def stream_dataset_profile(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
