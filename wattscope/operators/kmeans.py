@@ -11,9 +11,9 @@ the same pass over the points:
   (``mapInPandas``), assigns each point per run and emits only per (run, cluster)
   counts and sums, so one iteration exchanges runs x k rows per task;
 * seeding is k-means++ with an exponential race: in each round the pick is the
-  point with the smallest -ln(u) / D^2, where u is a hash of (seed, run, round,
-  meter_id), so the result depends on the seed and the points only, never on
-  their order or partitioning.
+  point with the smallest -ln(u) / D^2, where u is a hash of (run seed, round,
+  meter_id), so a run's result depends on its seed and the points only, never on
+  their order, their partitioning or the other runs batched with it.
 
 Runs iterate until no centre moves (an exact fixed point, so every meter is
 assigned to the nearest mean of its cluster) or ``max_iter``.
@@ -54,11 +54,14 @@ def _splitmix(z: np.ndarray) -> np.ndarray:
         return z ^ (z >> np.uint64(31))
 
 
-def uniform(seed: int, run: int, round_no: int, ids: np.ndarray) -> np.ndarray:
-    """A uniform number in (0, 1) per meter id: a hash of (seed, run, round, meter_id)."""
+def uniform(seed: int, round_no: int, ids: np.ndarray) -> np.ndarray:
+    """A uniform number in (0, 1) per meter id: a hash of (run seed, round, meter_id).
+
+    The run's own seed (derived from the user seed, k and restart number) is the
+    only run input, so a run draws the same numbers whichever batch it runs in.
+    """
     h = _splitmix(np.full(len(ids), seed, dtype=np.int64).astype(np.uint64))
-    for v in (run, round_no):
-        h = _splitmix(h ^ np.uint64(v & 0xFFFFFFFFFFFFFFFF))
+    h = _splitmix(h ^ np.uint64(round_no & 0xFFFFFFFFFFFFFFFF))
     h = _splitmix(h ^ ids.astype(np.int64).astype(np.uint64))
     return ((h >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
 
@@ -123,7 +126,7 @@ def _picks(points: DataFrame, runs: list[Run], active: list[int], round_no: int)
             for j, run in enumerate(active):
                 w = np.ones(len(ids)) if d2 is None else d2[:, offsets[j][0] : offsets[j][1]].min(axis=1)
                 with np.errstate(divide="ignore"):
-                    key = np.where(w > 0, -np.log(uniform(seeds[j], run, round_no, ids)) / w, np.inf)
+                    key = np.where(w > 0, -np.log(uniform(seeds[j], round_no, ids)) / w, np.inf)
                 order = np.lexsort((ids, key))
                 best = order[0]
                 if np.isfinite(key[best]):

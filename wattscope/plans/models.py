@@ -45,13 +45,21 @@ def kmeans_segments(
     return K.centroid_table(points, run)
 
 
-def _sweep(points: DataFrame, ks, restarts: int, seed: int, silhouette_sample: int | None = None):
+def _sweep(
+    points: DataFrame,
+    ks,
+    restarts: int,
+    seed: int,
+    silhouette_sample: int | None = None,
+    extra_runs: list | None = None,
+):
     """Best run per k and its mean silhouette: exact, or from a seeded sample when asked.
 
     The exact silhouette is quadratic in the number of meters; ``silhouette_sample``
     scores that many seeded meters against all meters instead, at linear cost.
+    ``extra_runs`` (of other k) advance in the same passes and are returned in ``best``.
     """
-    runs = K.fit_runs(points, K.make_runs(ks, restarts, seed))
+    runs = K.fit_runs(points, K.make_runs(ks, restarts, seed) + list(extra_runs or []))
     best = K.best_runs(runs)
     ks = [k for k in ks if k in best]
     scored = K.assign_many(points, [best[k].centers for k in ks])
@@ -100,15 +108,23 @@ def segment_meters(
     seed: int = SEED,
     silhouette_sample: int | None = None,
 ) -> DataFrame:
-    """Sweep k for the silhouette report, fit the final k, write assignments and label file."""
+    """Sweep k for the silhouette report, fit the final k, write assignments and label file.
+
+    When the final k is not one of the sweep's, its restarts advance in the same
+    passes as the sweep's (each run keeps its own seed, so results are unchanged).
+    """
     points = scaled_points(spark, tables_dir)
     out_dir = new_run_dir(spark, "segments")
-    ks, best, sil, _ = _sweep(points, list(sweep_ks), sweep_restarts, seed, silhouette_sample)
+    together = k not in set(sweep_ks)
+    final_runs = K.make_runs([k], restarts, seed) if together else None
+    ks, best, sil, _ = _sweep(
+        points, list(sweep_ks), sweep_restarts, seed, silhouette_sample, final_runs
+    )
     spark.createDataFrame(
-        [(k, best[k].inertia, sil.get(j)) for j, k in enumerate(ks)],
+        [(kk, best[kk].inertia, sil.get(j)) for j, kk in enumerate(ks)],
         "k int, inertia double, silhouette double",
     ).write.mode("overwrite").parquet(f"{out_dir}/sweep")
-    run = K.kmeans(points, k, restarts, seed)
+    run = best[k] if together and k in best else K.kmeans(points, k, restarts, seed)
     assignments = K.assign(points, run.centers).select("meter_id", "cluster")
     assignments.write.mode("overwrite").parquet(f"{out_dir}/assignments")
     stored = spark.read.parquet(f"{out_dir}/assignments")
