@@ -204,3 +204,13 @@ def test_sampled_silhouette_per_labeling_equals_exact_when_sample_covers_all(spa
     got = {r.labeling: (r.n_sampled, r.silhouette) for r in S.sampled_by_labeling(pts, 100, block_rows=6).collect()}
     for j in range(2):
         assert got[j][0] == 25 and math.isclose(got[j][1], brute_silhouette(x, labs[:, j]), abs_tol=1e-9)
+
+
+def test_a_run_does_not_depend_on_the_runs_batched_with_it(spark):
+    rng = np.random.default_rng(21)
+    x = np.concatenate([rng.normal(c, 0.4, size=(20, 2)) for c in ((0, 0), (4, 0), (0, 4))])
+    df = spark.createDataFrame([(i, [float(a), float(b)]) for i, (a, b) in enumerate(x)], "meter_id long, x array<double>")
+    alone = K.fit_runs(df, K.make_runs([3], 3, 42))
+    mixed = [r for r in K.fit_runs(df, K.make_runs([2, 5], 2, 42) + K.make_runs([3], 3, 42)) if r.k == 3]
+    for a, b in zip(alone, mixed):
+        assert a.seed == b.seed and np.allclose(a.centers, b.centers) and a.sizes == b.sizes
