@@ -31,8 +31,10 @@ def character_classes() -> np.ndarray:
     return table
 
 
-def code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' code points in a row, and where each text begins and the last ends."""
+    edges = np.r_[0, np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))]
+    return np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32), edges
 
 
 def _contractions(points: np.ndarray, free: np.ndarray) -> np.ndarray:
@@ -47,8 +49,8 @@ def _contractions(points: np.ndarray, free: np.ndarray) -> np.ndarray:
     return np.stack([at[size > 0], size[size > 0]])
 
 
-def spaced_pretokens(points: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Where pretokens begin if a word keeps the space before it and white space is kept.
+def spaced_pretokens(points: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of pretokens if a word keeps the space before it and white space is kept.
 
     The rule of byte-level tokenizers: contractions; an optional space with letters, numbers or
     other characters; white space without the last character if something follows; white space.
@@ -67,7 +69,8 @@ def spaced_pretokens(points: np.ndarray, edges: np.ndarray) -> np.ndarray:
     words = np.flatnonzero(after_white)
     start[words - 1] = True  # the last white character before a word stands alone or joins it
     start[words[points[words - 1] == 0x20]] = False
-    return _cut_contractions(points, start, fresh)
+    cuts = _cut_contractions(points, start, fresh)
+    return cuts, np.r_[cuts[1:], n] if n else cuts
 
 
 def _cut_contractions(points: np.ndarray, start: np.ndarray, fresh: np.ndarray) -> np.ndarray:

@@ -98,8 +98,8 @@ class Slice:
     offsets: np.ndarray
 
 
-def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
-    """Cut a string column into slices of about ``size`` bytes, whole rows each."""
+def text_slices(column: pa.Array, size: int = SLICE_BYTES, most_rows: int = 1 << 20) -> Iterator[Slice]:
+    """Cut a string column into slices of about ``size`` bytes and ``most_rows`` rows at most, whole rows each."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if not len(column):
@@ -113,7 +113,7 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
     lo = 0
     while lo < len(column):
         hi = int(np.searchsorted(offsets, offsets[lo] + size, "right")) - 1
-        hi = min(len(column), max(hi, lo + 1))
+        hi = min(len(column), max(hi, lo + 1), lo + most_rows)
         yield Slice(lo, hi, buffer[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
         lo = hi
 
