@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattscope.llm import encoding, fingerprints, language, overlap, token_files, toxicity
+from wattscope.llm import encoding, fingerprints, language, language_model, overlap, token_files, toxicity
 from wattscope.llm.near_duplicates import near_duplicates
 from wattscope.llm.samples import part_of
 from wattscope.llm.shards import shard_documents
@@ -79,3 +79,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     aside = part_of("doc_id", 4) == 2
     model = language.fit_languages(docs, docs.filter(~aside).select("doc_id", F.col("lang").alias("label")))
     return language.identify_languages(docs, model).select("doc_id", aside.alias("held_out"), "lang_pred", "score")
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a language model learned from four fifths of them."""
+    docs = table(spark, tables_dir, "documents")
+    aside = part_of("doc_id", 5) == 1
+    scored = language_model.score_texts(docs, docs.filter(~aside))
+    return scored.select("doc_id", aside.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -8,7 +8,7 @@ probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wattscope.llm.encoding import strings
 from wattscope.llm.pretokens import LETTER, character_classes, code_points
 from wattscope.llm.samples import labelled_sample
+from wattscope.llm.tables import schema_of, with_columns
 from wattscope.llm.texts import text_slices
 
 FEATURES = 1 << 13
@@ -124,8 +125,8 @@ def fit_languages(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES)
     return LanguageModel(names, idf, learned[:-1].astype(np.float32), learned[-1].astype(np.float32), float(heats[int(np.argmin(losses))]))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Predict the language of every whole text: doc_id, lang_pred, score.
+def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text", also: Sequence[str] = ()) -> DataFrame:
+    """Predict the language of every whole text: doc_id, lang_pred, score, and the columns ``also``.
 
     A NULL text or one without any letter is ``und`` with score 0.
     """
@@ -139,8 +140,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc
                     scores = model.scores(counts)
                     names[lettered] = np.array(model.languages, object)[scores.argmax(axis=1)][lettered]
                     best[lettered] = scores.max(axis=1)[lettered]
+                rest = [c.slice(part.lo, part.hi - part.lo) for c in (batch.column(0), *batch.columns[2:])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.lo, part.hi - part.lo), pa.array(names, pa.string()), pa.array(best)], ["doc_id", "lang_pred", "score"]
+                    [rest[0], pa.array(names, pa.string()), pa.array(best), *rest[1:]], ["doc_id", "lang_pred", "score", *also]
                 )
 
-    return docs.select(doc_id, text).mapInArrow(run, f"doc_id {docs.schema[doc_id].dataType.simpleString()}, lang_pred string, score double")
+    kind = docs.schema[doc_id].dataType.simpleString()
+    return with_columns(docs, doc_id, text, also).mapInArrow(run, f"doc_id {kind}, lang_pred string, score double{schema_of(docs, also)}")

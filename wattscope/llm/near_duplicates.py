@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattscope.llm.components import connected_components
+from wattscope.llm.membership import listed_rows
 from wattscope.llm.sketches import MAX_ROWS, Sets, band_keys, set_keys, shingle_sets, similarity_sketches
 from wattscope.llm.tables import stored
 from wattscope.llm.texts import signed, text_slices
@@ -176,7 +177,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     filled = sketched.filter("n_shingles > 0 and doc_id is not null")
     classes = stored(filled.groupBy("set_key", "set_check", "n_shingles").agg(F.min("doc_id").alias("first_id")), "near-classes")
 
-    banded = stored(filled.dropDuplicates(["set_key"]).select("set_key", F.explode("bands").alias("key")), "near-bands")
+    banded = filled.dropDuplicates(["set_key"]).select("set_key", F.explode("bands").alias("key")).repartition("key")
     shared = banded.groupBy("key").agg(F.min("set_key").alias("least"), F.max("set_key").alias("most")).filter("least < most")
     stars = banded.join(shared.select("key", "least"), "key").filter("set_key > least").select("set_key", "least").distinct()
     areas = connected_components(stars).select(F.col("node").alias("set_key"), F.col("root").alias("area"))
@@ -186,7 +187,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
     plan = members.groupBy("area").agg(blocks.alias("blocks"))
     members = members.join(plan, "area").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    texts = stored(docs.join(members.drop("n_shingles"), "doc_id"), "near-texts")
+    texts = stored(listed_rows(docs, members, "doc_id").join(members.drop("n_shingles"), "doc_id"), "near-texts")
 
     links = stored(_compare(texts.filter("blocks = 1").withColumn("cell", F.col("area")), words, percent), "near-links")
     large = texts.filter("blocks > 1")

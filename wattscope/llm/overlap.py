@@ -8,7 +8,7 @@ smallest hash: its fingerprint. Equal windows have equal fingerprints, so every
 Documents are read once. A task winnows each whole text, looks its fingerprints up in a bitmap of
 the benchmark's, extends those found to all windows they stand for, and hands on these few
 candidates; an ordinary join with the benchmark's windows then settles each exactly. The bitmap has
-a fixed size (``FILTER_BITS``), so a larger benchmark costs more candidates, never a larger
+a fixed size (``membership.FILTER_BITS``), so a larger benchmark costs more candidates, never a larger
 broadcast, and no hit is lost.
 """
 
@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from wattscope.llm.membership import key_bits, listed
 from wattscope.llm.tables import stored
 from wattscope.llm.texts import ALPHANUMERIC, left_in_row, signed, text_slices, word_grams, words_of
 
 WINDOW, GRAM = 13, 5
-FILTER_BITS = 24  # 2**24 bits are 2 MB
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -75,26 +75,6 @@ def benchmark_windows(items: DataFrame, item_id: str = "item_id", text: str = "t
     return items.select(item_id, text).mapInArrow(_item_windows, f"item_id {kind}, size int, window long, print long")
 
 
-def _bitmap(windows: DataFrame) -> np.ndarray:
-    """One bit for every value that a fingerprint's lowest FILTER_BITS bits take."""
-    slot = F.col("print").bitwiseAND((1 << FILTER_BITS) - 1)
-    cells = (
-        windows.select(slot.alias("slot"))
-        .groupBy(F.shiftright("slot", 6).alias("cell"))
-        .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits"))
-        .collect()  # 2**(FILTER_BITS - 6) rows at most
-    )
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    for cell in cells:
-        bits[cell["cell"]] = cell["bits"]
-    return bits.view(np.uint64)
-
-
-def _listed(bits: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    slot = prints & np.uint64((1 << FILTER_BITS) - 1)
-    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
-
-
 def _candidates(bits: np.ndarray, short_sizes: list[int]):
     """A task: per document its number of words and the windows that may be the benchmark's."""
 
@@ -108,12 +88,12 @@ def _candidates(bits: np.ndarray, short_sizes: list[int]):
                 if len(prints):
                     kept = np.flatnonzero(np.r_[True, prints[1:] != prints[:-1]])
                     runs = np.diff(np.r_[kept, len(prints)])
-                    at = np.flatnonzero(np.repeat(_listed(bits, prints[kept]), runs))
+                    at = np.flatnonzero(np.repeat(listed(bits, prints[kept]), runs))
                     at = at[left[at] >= WINDOW]
                     found.append((at, word_grams(words.hashes, WINDOW)[at], WINDOW))
                 for size in short_sizes:
                     grams = word_grams(words.hashes, size)
-                    at = np.flatnonzero(_listed(bits, grams))
+                    at = np.flatnonzero(listed(bits, grams))
                     at = at[left[at] >= size]
                     found.append((at, grams[at], size))
                 at = np.concatenate([np.zeros(0, np.int64), *(x[0] for x in found)])
@@ -149,7 +129,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
     kind = docs.schema[doc_id].dataType.simpleString()
     seen = stored(
         docs.select(doc_id, text).mapInArrow(
-            _candidates(_bitmap(windows), sorted(sizes)),
+            _candidates(key_bits(windows, F.col("print")), sorted(sizes)),
             f"doc_id {kind}, n_words long, spans array<struct<at:int,size:int,window:long>>",
         ),
         "overlap-candidates",

@@ -6,7 +6,10 @@ once however often it is used, and gives the planner its true size for choosing
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattscope.session import new_run_dir
 
@@ -22,3 +25,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the job's input tables."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def with_columns(df: DataFrame, key: str, text: str, also: Sequence[str]) -> DataFrame:
+    """A key, a text and any further columns, which may include both once more."""
+    return df.select(F.col(key).alias("_key"), F.col(text).alias("_text"), *also)
+
+
+def schema_of(df: DataFrame, columns: Sequence[str]) -> str:
+    """The columns' names and types, to be added to a schema string."""
+    return "".join(f", `{c}` {df.schema[c].dataType.simpleString()}" for c in columns)

@@ -174,5 +174,5 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     start += int(edges[-1])
 
     kind = files.schema["first_id"].dataType.simpleString()
-    spread = files.select("path", "start").repartition("path")
+    spread = files.select("path", "start").repartition(max(1, files.count()), "path")  # a number, so that files aren't read together
     return spread.mapInArrow(run, f"doc_id {kind}, start long, n_tokens long, ids binary")

@@ -9,7 +9,7 @@ examples without any such word is the starting score, and the whole score of tex
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattscope.llm.samples import labelled_sample
+from wattscope.llm.tables import schema_of, with_columns
 from wattscope.llm.texts import ALPHANUMERIC, signed, text_slices, words_of
 
 #: Most labelled documents to learn from, and most words to tell them apart by.
@@ -153,8 +154,8 @@ def index_examples(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES
     return index
 
 
-def score_toxicity(docs: DataFrame, index: ExampleIndex, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Score every whole text from 0 to 1: doc_id, score, evidence (ids of the nearest examples).
+def score_toxicity(docs: DataFrame, index: ExampleIndex, doc_id: str = "doc_id", text: str = "text", also: Sequence[str] = ()) -> DataFrame:
+    """Score every whole text from 0 to 1: doc_id, score, evidence (ids of the nearest examples), and the columns ``also``.
 
     NULL, empty and wordless texts get the score of texts without any telling word.
     """
@@ -164,6 +165,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, doc_id: str = "doc_id",
         for batch in batches:
             scored = [index.score(words, counts) for _, words, counts in _index_words(batch.column(1), index.words)]
             evidence = pa.array([[index.ids[i] for i in found[:5]] for _, found in scored], pa.list_(batch.schema.field(0).type))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s for s, _ in scored], pa.float64()), evidence], ["doc_id", "score", "evidence"])
+            added = [batch.column(0), pa.array([s for s, _ in scored], pa.float64()), evidence]
+            yield pa.RecordBatch.from_arrays([*added, *batch.columns[2:]], ["doc_id", "score", "evidence", *also])
 
-    return docs.select(doc_id, text).mapInArrow(run, f"doc_id {kind}, score double, evidence array<{kind}>")
+    return with_columns(docs, doc_id, text, also).mapInArrow(run, f"doc_id {kind}, score double, evidence array<{kind}>{schema_of(docs, also)}")
