@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     no longer change, after a number of passes that grows with the logarithm of the graph's size.
     """
     a, b = links.columns
-    now = links.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a <> b")
+    now = stored(links.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a <> b"), "links")  # each pass reads them often
     before = None
     while True:
         now = stored(_small_star(_large_star(now)), "links")

@@ -33,8 +33,8 @@ CONTEXTS = 64
 SHORT = 3
 #: A word with at least this share of all tokens is frequent: 20,000 words at most.
 FREQUENT = 1 / 20_000
-#: Tokens counted together before they are sent on.
-RUN_TOKENS = 1 << 23
+#: Tokens counted, and tokens to be scored, that a task gathers before it sends them on.
+COUNT_TOKENS, SCORE_TOKENS = 1 << 22, 1 << 20
 #: Strength of the context restaurants and of their parent.
 CONTEXT_STRENGTH, PARENT_STRENGTH = 20.0, 10.0
 #: Sweeps over all words to settle the sums they share, and sweeps averaged for predictions.
@@ -100,7 +100,7 @@ def count_tokens(docs: DataFrame, buckets: int) -> DataFrame:
             for part in text_slices(batch.column(0)):
                 held.append(context_tokens(part)[0])
                 size += len(held[-1])
-                if size >= RUN_TOKENS:
+                if size >= COUNT_TOKENS:
                     yield sent()
                     held, size = [], 0
         if size:
@@ -309,27 +309,34 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Score frequent words and send the others to their buckets; each run of texts has a name."""
-        number = 0
+        number, held, size, tokens = 0, [], 0, 0
         for batch in batches:
-            for part in text_slices(batch.column(1), 1 << 23):
+            for part in text_slices(batch.column(1)):
                 keys, row = context_tokens(part)
-                size = part.hi - part.lo
-                run = f"{TaskContext.get().partitionId()}-{number}"
-                number += 1
-                place = np.minimum(np.searchsorted(names, keys & ~_CLASS), max(0, len(names) - 1))
-                often = names[place] == keys & ~_CLASS if len(names) else np.zeros(len(keys), bool)
-                known = packed_sums(run, row[often], totals[place[often]], scores[place[often], (keys[often] & _CLASS).astype(np.int64)], size)
-                out = [{"bucket": number % buckets, "kind": 1, "run": run, "keys": _binary(np.bincount(row, minlength=size)), "rows": known["rows"], "sums": known["sums"]}]
-                keys, row = keys[~often], row[~often]
-                order = np.argsort(keys >> np.uint64(32), kind="stable")
-                keys, row = keys[order], row[order].astype(np.int32)
-                cuts = _bucket_cuts(keys, buckets)
-                out += [
-                    {"bucket": b, "kind": 2, "run": run, "keys": _binary(keys[cuts[b] : cuts[b + 1]]), "rows": _binary(row[cuts[b] : cuts[b + 1]]), "sums": None}
-                    for b in range(buckets) if cuts[b + 1] > cuts[b]
-                ]
-                ids = batch.column(0).slice(part.lo, size)
-                yield pa.RecordBatch.from_pylist([r | {"ids": ids.to_pylist() if r["kind"] == 1 else None} for r in out], asked)
+                held.append((keys, row + size, batch.column(0).slice(part.lo, part.hi - part.lo)))
+                size, tokens = size + part.hi - part.lo, tokens + len(keys)
+                if tokens >= SCORE_TOKENS:
+                    yield questions(f"{TaskContext.get().partitionId()}-{number}", held, size)
+                    number, held, size, tokens = number + 1, [], 0, 0
+        if held:
+            yield questions(f"{TaskContext.get().partitionId()}-{number}", held, size)
+
+    def questions(run: str, held: list[tuple], size: int) -> pa.RecordBatch:
+        keys, row = (np.concatenate([h[k] for h in held]) for k in (0, 1))
+        lengths = _binary(np.bincount(row, minlength=size))
+        place = np.minimum(np.searchsorted(names, keys & ~_CLASS), max(0, len(names) - 1))
+        often = names[place] == keys & ~_CLASS if len(names) else np.zeros(len(keys), bool)
+        place = place[often]
+        known = packed_sums(run, row[often], totals[place], scores[place, (keys[often] & _CLASS).astype(np.int64)], size)
+        ids = [i for h in held for i in h[2].to_pylist()]
+        out = [{"bucket": size % buckets, "kind": 1, "keys": lengths, "ids": ids} | known]
+        keys, row = keys[~often], row[~often].astype(np.int32)
+        order = np.argsort(keys)
+        keys, row = keys[order], row[order]
+        cuts = _bucket_cuts(keys, buckets)
+        spans = [(b, slice(cuts[b], cuts[b + 1])) for b in range(buckets) if cuts[b + 1] > cuts[b]]
+        out += [{"bucket": b, "kind": 2, "run": run, "keys": _binary(keys[s]), "rows": _binary(row[s])} for b, s in spans]
+        return pa.RecordBatch.from_pylist(out, asked)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Score the words of a bucket, whose counts come first."""
