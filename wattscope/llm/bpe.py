@@ -24,6 +24,7 @@ import numpy as np
 from wattscope.llm.pretokens import TokenCache, bare_pretokens, code_points, spaced_pretokens
 
 _SHORT = 48
+_NEVER = 1 << 40
 
 
 def byte_letters() -> list[str]:
@@ -55,6 +56,45 @@ def merge_lookahead(merges: list[tuple[str, str]], suffix: str = "") -> int:
     return longest
 
 
+class _MergeTable:
+    """The merge list as arrays, to look up many pairs at once."""
+
+    def __init__(self, merges: dict[tuple[int, int], tuple[int, int]]):
+        keys = np.array([a << 20 | b for a, b in merges], np.int64)
+        bits = max(10, int(len(keys)).bit_length() + 4)
+        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
+        self.key = np.full(1 << bits, -1)
+        self.rank = np.full(1 << bits, _NEVER)
+        self.token = np.zeros(1 << bits, np.int64)
+        self.steps = 1
+        left, place = np.arange(len(keys)), self._place(keys)
+        values = np.array(list(merges.values()), np.int64).reshape(-1, 2)
+        while len(left):  # every key moves on until it finds a free place
+            free = self.key[place] < 0
+            _, first = np.unique(np.where(free, place, -1 - np.arange(len(place))), return_index=True)
+            taken = first[free[first]]
+            self.key[place[taken]] = keys[left[taken]]
+            self.rank[place[taken]], self.token[place[taken]] = values[left[taken]].T
+            rest = np.ones(len(left), bool)
+            rest[taken] = False
+            left, place = left[rest], (place[rest] + 1) & self.mask
+            self.steps += len(left) > 0
+
+    def _place(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and token of each pair; a pair that never merges has the rank _NEVER."""
+        keys = left << 20 | right
+        place = self._place(keys)
+        for _ in range(self.steps - 1):
+            off = np.flatnonzero((self.key[place] != keys) & (self.key[place] >= 0))
+            if not len(off):
+                break
+            place[off] = (place[off] + 1) & self.mask
+        return np.where(self.key[place] == keys, self.rank[place], _NEVER), self.token[place]
+
+
 class BytePairs:
     """A vocabulary with its merge list, as the tokenizers library stores them (the text of the file)."""
 
@@ -65,6 +105,7 @@ class BytePairs:
         self.suffix: str = model.get("end_of_word_suffix") or ""
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.merges = {(self.vocab[a], self.vocab[b]): (rank, self.vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.table = _MergeTable(self.merges)
         self.lookahead = merge_lookahead(pairs, self.suffix)
         letters = byte_letters()
         self.byte_ids = [self.vocab[c] for c in letters]
@@ -142,10 +183,50 @@ class BytePairs:
         """Number of symbols in a token."""
         return len(self.tokens[token].removesuffix(self.suffix)) if self.suffix else len(self.tokens[token])
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of each pretoken."""
-        whole = 4 * self.lookahead
-        return [self.merged(s) if len(s := self.symbols(w)) <= whole else list(self.stream(iter(s))) for w in words]
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pretokens in a row, and how many each has."""
+        data = [w.encode("utf-8", "surrogatepass") for w in words]
+        sizes = np.fromiter(map(len, data), np.int64, len(data))
+        long = np.flatnonzero(sizes > _SHORT)
+        if len(long):
+            for i in long.tolist():
+                data[i] = b""
+            ids, counts = self._merged_together(data)
+            lists = [list(self.stream(iter(self.symbols(words[i])))) for i in long.tolist()]
+            at = (np.cumsum(counts) - counts)[long]
+            ids = np.insert(ids, np.repeat(at, [len(x) for x in lists]), np.array([i for x in lists for i in x], np.int64))
+            counts[long] = [len(x) for x in lists]
+            return ids, counts
+        return self._merged_together(data)
+
+    def _merged_together(self, data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Merge many short words at once: in each turn, every word makes its earliest merge."""
+        sizes = np.fromiter(map(len, data), np.int64, len(data))
+        octets = np.frombuffer(b"".join(data), np.uint8)
+        tokens = np.array(self.byte_ids, np.int64)[octets]
+        word = np.repeat(np.arange(len(data)), sizes)
+        ends = np.cumsum(sizes)[sizes > 0] - 1
+        tokens[ends] = np.array(self.end_ids, np.int64)[octets[ends]]
+        done = []
+        while len(tokens):
+            rank, merged = self.table.find(tokens[:-1], tokens[1:])
+            rank = np.r_[np.where(word[:-1] == word[1:], rank, _NEVER), _NEVER]
+            starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+            lengths = np.diff(np.r_[starts, len(word)])
+            least = np.minimum.reduceat(rank, starts)
+            going = np.repeat(least < _NEVER, lengths)
+            done.append((word[~going], tokens[~going]))
+            hit = (rank == np.repeat(least, lengths)) & going
+            at = np.flatnonzero(hit)
+            run = np.flatnonzero(np.r_[True, np.diff(at) > 1]) if len(at) else at
+            offset = np.arange(len(at)) - np.repeat(run, np.diff(np.r_[run, len(at)]))
+            at = at[offset % 2 == 0]  # in a row of equal tokens, the leftmost pair merges first
+            tokens[at] = merged[at]
+            going[at + 1] = False
+            tokens, word = tokens[going], word[going]
+        word = np.concatenate([np.zeros(0, np.int64), *(d[0] for d in done)])
+        order = np.argsort(word, kind="stable")
+        return np.concatenate([np.zeros(0, np.int64), *(d[1] for d in done)])[order], np.bincount(word, minlength=len(data))
 
 
 class TextEncoder:
@@ -154,7 +235,7 @@ class TextEncoder:
     ``encode_words`` may be replaced by any other encoder of single pretokens.
     """
 
-    def __init__(self, pairs: BytePairs, encode_words: Callable[[list[str]], list[list[int]]] | None = None):
+    def __init__(self, pairs: BytePairs, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]] | None = None):
         self.pairs = pairs
         self.cache = TokenCache(encode_words or pairs.encode_words)
         self.special = re.compile("(" + "|".join(map(re.escape, pairs.special)) + ")") if pairs.special else None

@@ -44,8 +44,12 @@ def packed(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int64) * 4), pa.py_buffer(data)])
 
 
-def encode_texts(docs: DataFrame, definition: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Encode every whole text: doc_id, n_tokens, ids.
+def _decoded(decoder: TextDecoder, ids: np.ndarray) -> str:
+    return "".join([*(decoder.feed(ids[k : k + 65536].tolist()) for k in range(0, len(ids), 65536)), decoder.finish()])
+
+
+def encode_texts(docs: DataFrame, definition: str, doc_id: str = "doc_id", text: str = "text", decode: bool = False) -> DataFrame:
+    """Encode every whole text: doc_id, n_tokens, ids; with ``decode`` also ``decoded``, the text of the ids.
 
     A NULL text counts as empty and has no ids. Special tokens that a text spells out become their
     ids; none are added. Rows are handled one by one, so repeated rows and ids stay as they are.
@@ -53,16 +57,17 @@ def encode_texts(docs: DataFrame, definition: str, doc_id: str = "doc_id", text:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(definition)
+        decoder = TextDecoder(encoder.pairs)
         for batch in batches:
             for part in text_slices(batch.column(1)):
                 ids, ends = encoder.encode(strings(batch.column(1).slice(part.lo, part.hi - part.lo)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.lo, part.hi - part.lo), pa.array(np.diff(ends)), packed(ids, ends).cast(pa.binary())],
-                    ["doc_id", "n_tokens", "ids"],
-                )
+                out = [batch.column(0).slice(part.lo, part.hi - part.lo), pa.array(np.diff(ends)), packed(ids, ends).cast(pa.binary())]
+                if decode:
+                    out.append(pa.array([_decoded(decoder, ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string()))
+                yield pa.RecordBatch.from_arrays(out, ["doc_id", "n_tokens", "ids", "decoded"][: len(out)])
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(doc_id, text).mapInArrow(run, f"doc_id {kind}, n_tokens long, ids binary")
+    return docs.select(doc_id, text).mapInArrow(run, f"doc_id {kind}, n_tokens long, ids binary" + ", decoded string" * decode)
 
 
 def decode_texts(encoded: DataFrame, definition: str) -> DataFrame:
@@ -76,8 +81,7 @@ def decode_texts(encoded: DataFrame, definition: str) -> DataFrame:
             texts = []
             for value in batch.column(at):
                 ids = np.frombuffer(value.as_buffer() or b"", "<u4") if value.is_valid else np.zeros(0, np.uint32)
-                pieces = [decoder.feed(ids[k : k + 65536].tolist()) for k in range(0, len(ids), 65536)]
-                texts.append("".join([*pieces, decoder.finish()]))
+                texts.append(_decoded(decoder, ids))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*columns, "decoded"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)

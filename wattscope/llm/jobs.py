@@ -32,8 +32,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoding_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; digests show that ids and texts are the expected ones."""
     definition = encoding.vocabulary(tokenizer_dir)
-    encoded = encoding.encode_texts(table(spark, tables_dir, "documents"), definition)
-    return encoding.decode_texts(encoded, definition).select(
+    return encoding.encode_texts(table(spark, tables_dir, "documents"), definition, decode=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
     )
 

@@ -109,7 +109,7 @@ class TokenCache:
     is used up, the table starts afresh.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], slots: int = 1 << 21, arena: int = 1 << 23):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], slots: int = 1 << 20, arena: int = 1 << 22):
         self.encode = encode
         self.slots, self.arena = slots, arena
         self.values = seeded(0x10000, 29)
@@ -133,7 +133,7 @@ class TokenCache:
         if len(gaps) or starts[0] > 0 or ends[-1] < len(points):
             inside = np.zeros(len(points) + 1, np.int8)
             inside[starts] += 1
-            np.subtract.at(inside, ends, 1)
+            inside[ends] -= 1
             values = np.where(np.cumsum(inside[:-1], dtype=np.int8) > 0, values, np.uint64(0))
         keys = run_hashes(values, starts) | np.uint64(1)
         slot = (keys >> np.uint64(20)).astype(np.int64) & (self.slots - 1)
@@ -143,9 +143,7 @@ class TokenCache:
             new, first, back = np.unique(keys[missing], return_index=True, return_inverse=True)
             rows = missing[first]
             texts = [points[a:b].tobytes().decode("utf-32-le", "surrogatepass") for a, b in zip(starts[rows].tolist(), ends[rows].tolist(), strict=True)]
-            lists = self.encode(texts)
-            sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-            flat = np.fromiter((i for x in lists for i in x), np.uint32, int(sizes.sum()))
+            flat, sizes = self.encode(texts)
             if self.used + len(flat) > len(self.ids):
                 keep_ids = np.concatenate([self._gather(at, np.where(self.key[slot] == keys, size, 0)), flat])
                 return self._restart(keys, keep_ids, size, missing, back, sizes)

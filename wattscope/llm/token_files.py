@@ -42,8 +42,9 @@ def _library_encoder(definition: str) -> TextEncoder:
 
     library = tokenizers.Tokenizer.from_str(definition)
 
-    def encode(words: list[str]) -> list[list[int]]:
-        return [e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)]
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lists = [e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for x in lists for i in x], np.uint32), np.array([len(x) for x in lists], np.int64)
 
     return TextEncoder(BytePairs(definition), encode)
 
