@@ -54,7 +54,6 @@ FINAL_RESTARTS = 50
 SWEEP_KS = (2, 3, 4, 5, 6)
 SWEEP_RESTARTS = 20
 SEED = 42
-KMEANS_MAX_ITER = 300
 
 # Classification defaults.
 TEST_FRACTION = 0.2

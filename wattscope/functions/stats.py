@@ -11,6 +11,8 @@ from wattscope.config import STEP_MINUTES
 
 # Scale of the exact decimal sums: values are rounded to 6 decimals before summing.
 EXACT = "decimal(18,6)"
+# Scale for energies: power with 6 decimals times a part of an hour has more of them.
+EXACT_ENERGY = "decimal(22,10)"
 
 
 def exact(c: str | Column) -> Column:
@@ -20,13 +22,13 @@ def exact(c: str | Column) -> Column:
 
 
 def exact_avg(c: str | Column) -> Column:
-    """Mean of values with at most 6 decimals: an exact decimal sum over the count.
+    """Mean of energies with at most 10 decimals: an exact decimal sum over the count.
 
     The sum does not depend on row order, so the mean is the same for any
     partitioning or batch split (a plain double average is not).
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.try_divide(F.sum(exact(c)).cast("double"), F.count(c).cast("double"))
+    return F.try_divide(F.sum(c.cast(EXACT_ENERGY)).cast("double"), F.count(c).cast("double"))
 
 
 def step_hours(step_minutes: int = STEP_MINUTES) -> Column:

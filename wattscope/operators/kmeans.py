@@ -16,13 +16,16 @@ the same pass over the points:
   their order, their partitioning or the other runs batched with it.
 
 Runs iterate until no centre moves (an exact fixed point, so every meter is
-assigned to the nearest mean of its cluster) or ``max_iter``.
+assigned to the nearest mean of its cluster), however long that takes. Sums are
+added up as integers in units of 2**-30, so neither the order of the points nor
+their partitioning changes a centre.
 """
 
 from __future__ import annotations
 
 import sys
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -30,7 +33,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattscope.config import FEATURES, KMEANS_MAX_ITER, SEED
+from wattscope.config import FEATURES, SEED
 from wattscope.session import shared_dir
 
 # Task functions ship by value, so executors need NumPy and pandas, not this package.
@@ -39,6 +42,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Points per distance block inside a task (block memory: rows x centres x features doubles).
 _CHUNK = 256
 _MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
+# Units of the integer sums of coordinates and of squared distances.
+_UNIT, _SQUARE_UNIT = float(1 << 30), float(1 << 40)
 
 
 def points_frame(scaled: DataFrame, cols=FEATURES) -> DataFrame:
@@ -164,6 +169,7 @@ def _partial_sums(points: DataFrame, center_sets: list[list[list[float]]], dims:
             if len(ids) == 0:
                 continue
             d2 = sq_distances(x, centres)
+            units = np.rint(x * _UNIT).astype(np.int64)
             rows = []
             for j, (lo, hi) in enumerate(offsets):
                 block = d2[:, lo:hi]
@@ -171,30 +177,33 @@ def _partial_sums(points: DataFrame, center_sets: list[list[list[float]]], dims:
                 m = block[np.arange(len(a)), a]
                 k = hi - lo
                 n = np.bincount(a, minlength=k)
-                ss = np.bincount(a, weights=m, minlength=k)
-                sums = np.zeros((k, dims))
-                np.add.at(sums, a, x)
-                for c in np.nonzero(n)[0]:
-                    rows.append((j, int(c), int(n[c]), float(ss[c]), sums[c].tolist()))
+                order = np.argsort(a, kind="stable")
+                found = np.nonzero(n)[0]
+                first = (np.cumsum(n) - n)[found]
+                squares = np.rint(m * _SQUARE_UNIT).astype(np.int64)[order]
+                high, low = (np.add.reduceat(v, first) for v in (squares >> 20, squares & 0xFFFFF))
+                ss = [Decimal((int(h) << 20) + int(v)) for h, v in zip(high, low, strict=True)]
+                sums = np.add.reduceat(units[order], first, axis=0)
+                rows += [(j, int(c), int(n[c]), q, s.tolist()) for c, q, s in zip(found, ss, sums, strict=True)]
             yield pd.DataFrame(rows, columns=["run", "c", "n", "ss", "s"])
 
     return (
-        points.mapInPandas(assign_and_sum, "run int, c int, n long, ss double, s array<double>")
+        points.mapInPandas(assign_and_sum, "run int, c int, n long, ss decimal(30,0), s array<long>")
         .groupBy("run", "c")
         .agg(
             F.sum("n").alias("n"),
             F.sum("ss").alias("ss"),
-            *[F.sum(F.col("s")[t]).alias(f"s{t}") for t in range(dims)],
+            *[F.sum(F.col("s")[t].cast("decimal(20,0)")).alias(f"s{t}") for t in range(dims)],
         )
         .collect()
     )
 
 
-def _lloyd(points: DataFrame, runs: list[Run], dims: int, max_iter: int) -> None:
-    for _ in range(max_iter):
-        active = [i for i, r in enumerate(runs) if not r.converged]
-        if not active:
-            return
+def _lloyd(points: DataFrame, runs: list[Run], dims: int, max_iter: int | None) -> None:
+    seen: list[set[int]] = [set() for _ in runs]
+    while active := [i for i, r in enumerate(runs) if not r.converged]:
+        if max_iter is not None and runs[active[0]].iterations >= max_iter:
+            raise RuntimeError(f"{len(active)} runs still move after {max_iter} iterations")
         per_run: dict[int, dict[int, tuple]] = {}
         for row in _partial_sums(points, [runs[i].centers for i in active], dims):
             per_run.setdefault(row["run"], {})[row["c"]] = row
@@ -210,18 +219,23 @@ def _lloyd(points: DataFrame, runs: list[Run], dims: int, max_iter: int) -> None
                     within.append(0.0)
                 else:
                     n = row["n"]
-                    new_centers.append([row[f"s{t}"] / n for t in range(dims)])
+                    new_centers.append([float(row[f"s{t}"]) / _UNIT / n for t in range(dims)])
                     sizes.append(int(n))
-                    within.append(float(row["ss"]))
+                    within.append(float(row["ss"]) / _SQUARE_UNIT)
             r.iterations += 1
             r.sizes, r.within = sizes, within
-            if new_centers == r.centers:
+            mark = hash(tuple(map(tuple, new_centers)))
+            if new_centers == r.centers or mark in seen[i]:  # a repeat: points as near to two centres take turns
                 r.converged = True
+            seen[i].add(mark)
             r.centers = new_centers
 
 
-def fit_runs(points: DataFrame, runs: list[Run], max_iter: int = KMEANS_MAX_ITER) -> list[Run]:
-    """Seed and iterate every run together; points are checkpointed once to the shared folder."""
+def fit_runs(points: DataFrame, runs: list[Run], max_iter: int | None = None) -> list[Run]:
+    """Seed and iterate every run together; points are checkpointed once to the shared folder.
+
+    There is no limit to the iterations; one set by the caller raises when it is hit.
+    """
     shared_dir(points.sparkSession)
     points = points.select("meter_id", "x").checkpoint(eager=True)
     first = points.select(F.size("x")).first()
@@ -259,7 +273,7 @@ def best_runs(runs: list[Run]) -> dict[int, Run]:
     return best
 
 
-def kmeans(points: DataFrame, k: int, restarts: int, seed: int = SEED, max_iter: int = KMEANS_MAX_ITER) -> Run:
+def kmeans(points: DataFrame, k: int, restarts: int, seed: int = SEED, max_iter: int | None = None) -> Run:
     """The lowest within-cluster sum of squares among ``restarts`` runs of k-means."""
     runs = fit_runs(points, make_runs([k], restarts, seed), max_iter)
     return best_runs(runs)[k]

@@ -86,27 +86,14 @@ def predictions(scores: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return scores.withColumn("prediction", (F.col("score") >= F.lit(threshold)).cast("int"))
 
 
-def confusion_matrix(scores: DataFrame, threshold: float = THRESHOLD, max_classes: int = 1000) -> DataFrame:
-    """Counts of (label, prediction) over the sorted union of observed classes, zeros included.
-
-    The class list is a short list of distinct labels, checked against
-    ``max_classes`` before it is brought to the driver to build the grid.
-    """
+def confusion_matrix(scores: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Counts of (label, prediction) over the sorted union of observed classes, zeros included."""
     pred = predictions(scores, threshold)
     cells = pred.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))
-    classes = (
-        cells.select(F.col("label").alias("c"))
-        .union(cells.select(F.col("prediction").alias("c")))
-        .where(F.col("c").isNotNull())
-        .distinct()
-        .limit(max_classes + 1)
-        .collect()
-    )
-    if len(classes) > max_classes:
-        raise ValueError(f"more than {max_classes} classes")
-    values = sorted(int(r.c) for r in classes)
-    grid = scores.sparkSession.createDataFrame(
-        [(a, b) for a in values for b in values], "label int, prediction int"
+    classes = cells.select(F.explode(F.array(F.col("label").cast("int"), "prediction")).alias("c"))
+    every = classes.agg(F.array_sort(F.collect_set("c")).alias("classes"))
+    grid = every.select("classes", F.explode("classes").alias("label")).select(
+        "label", F.explode("classes").alias("prediction")
     )
     return grid.join(cells, ["label", "prediction"], "left").select(
         "label", "prediction", F.coalesce("n", F.lit(0)).cast("long").alias("n")

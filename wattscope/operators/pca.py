@@ -23,6 +23,9 @@ class Components:
 
 
 def fit_pca(scaled: DataFrame, k: int = 2, cols=FEATURES) -> Components:
+    """The first k components; fewer than two meters have no variance, so all numbers are 0."""
+    if scaled.limit(2).count() < 2:
+        return Components([[0.0] * len(cols)] * k, [0.0] * k)
     vec = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(scaled.select(*cols))
     model = PCA(k=k, inputCol="_v", outputCol="_pc").fit(vec)
     pc = model.pc.toArray()

@@ -223,6 +223,8 @@ class DailyStore(_PartitionedStore):
                     return None
                 current = self._current(bucket=list(touched))
             else:
+                if new.isEmpty():
+                    return None
                 if self._buckets is None:
                     self.buckets(new)
                 new = new.withColumn("bucket", self._bucket())

@@ -25,11 +25,20 @@ def ingest_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = lines.sparkSession
     parse_all(lines).write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/parsed")
-    return spark.read.parquet(f"{out_dir}/parsed/status=readings").select(*TYPED_COLUMNS)
+    return _parsed(spark, out_dir, "readings").select(*TYPED_COLUMNS)
+
+
+def _parsed(spark: SparkSession, out_dir: str, status: str) -> DataFrame:
+    """Written lines of one status; a status that no line has is an empty table."""
+    schema = (
+        "file_name string, line_no long, line string, reason string, meter_id long, "
+        "ts timestamp, power_kw double, status string"
+    )
+    return spark.read.schema(schema).parquet(f"{out_dir}/parsed").where(F.col("status") == status)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/parsed/status=quarantine").select(*QUARANTINE_COLUMNS)
+    return _parsed(spark, out_dir, "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def ingest_reading_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -158,8 +158,10 @@ def _stored_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.silhouette(_stored_points(spark, tables_dir)).select(
-        "silhouette", "n_points", "n_clusters"
+    scores = S.silhouette(_stored_points(spark, tables_dir))
+    return scores.agg(  # one row, also when no assigned meter has features
+        F.max("silhouette").alias("silhouette"),
+        *[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in ("n_points", "n_clusters")],
     )
 
 

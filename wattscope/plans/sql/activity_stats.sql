@@ -50,17 +50,17 @@ act0 AS (
            CAST(COUNT(*) AS BIGINT) AS n_days,
            CAST(COUNT(*) FILTER (WHERE is_active_day) AS BIGINT) AS n_active_days,
            AVG(CASE WHEN is_active_day THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS active_day_rate,
-           CAST(SUM(CAST(daily_kwh AS DECIMAL(18, 6))) AS DOUBLE) / COUNT(daily_kwh) AS mean_daily_kwh,
+           CAST(SUM(CAST(daily_kwh AS DECIMAL(22, 10))) AS DOUBLE) / COUNT(daily_kwh) AS mean_daily_kwh,
            list_sort(list(daily_kwh)) AS s_all,
            stddev_samp(daily_kwh) AS sd_daily_kwh,
            AVG(CASE WHEN NOT is_weekend THEN CASE WHEN is_active_day THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END END) AS active_rate_weekday,
            AVG(CASE WHEN is_weekend THEN CASE WHEN is_active_day THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END END) AS active_rate_weekend,
-           CAST(SUM(CAST(CASE WHEN NOT is_weekend THEN daily_kwh END AS DECIMAL(18, 6))) AS DOUBLE) / COUNT(CASE WHEN NOT is_weekend THEN daily_kwh END) AS mean_kwh_weekday,
-           CAST(SUM(CAST(CASE WHEN is_weekend THEN daily_kwh END AS DECIMAL(18, 6))) AS DOUBLE) / COUNT(CASE WHEN is_weekend THEN daily_kwh END) AS mean_kwh_weekend,
-           CAST(SUM(CAST(CASE WHEN season = 'winter' THEN daily_kwh END AS DECIMAL(18, 6))) AS DOUBLE) / COUNT(CASE WHEN season = 'winter' THEN daily_kwh END) AS winter_kwh,
-           CAST(SUM(CAST(CASE WHEN season = 'summer' THEN daily_kwh END AS DECIMAL(18, 6))) AS DOUBLE) / COUNT(CASE WHEN season = 'summer' THEN daily_kwh END) AS summer_kwh,
-           CAST(SUM(CAST(CASE WHEN season = 'mid' THEN daily_kwh END AS DECIMAL(18, 6))) AS DOUBLE) / COUNT(CASE WHEN season = 'mid' THEN daily_kwh END) AS mid_kwh,
-           CAST(SUM(CAST(daily_kwh AS DECIMAL(18, 6))) AS DOUBLE) / COUNT(daily_kwh) AS mean_daily_kwh_global
+           CAST(SUM(CAST(CASE WHEN NOT is_weekend THEN daily_kwh END AS DECIMAL(22, 10))) AS DOUBLE) / COUNT(CASE WHEN NOT is_weekend THEN daily_kwh END) AS mean_kwh_weekday,
+           CAST(SUM(CAST(CASE WHEN is_weekend THEN daily_kwh END AS DECIMAL(22, 10))) AS DOUBLE) / COUNT(CASE WHEN is_weekend THEN daily_kwh END) AS mean_kwh_weekend,
+           CAST(SUM(CAST(CASE WHEN season = 'winter' THEN daily_kwh END AS DECIMAL(22, 10))) AS DOUBLE) / COUNT(CASE WHEN season = 'winter' THEN daily_kwh END) AS winter_kwh,
+           CAST(SUM(CAST(CASE WHEN season = 'summer' THEN daily_kwh END AS DECIMAL(22, 10))) AS DOUBLE) / COUNT(CASE WHEN season = 'summer' THEN daily_kwh END) AS summer_kwh,
+           CAST(SUM(CAST(CASE WHEN season = 'mid' THEN daily_kwh END AS DECIMAL(22, 10))) AS DOUBLE) / COUNT(CASE WHEN season = 'mid' THEN daily_kwh END) AS mid_kwh,
+           CAST(SUM(CAST(daily_kwh AS DECIMAL(22, 10))) AS DOUBLE) / COUNT(daily_kwh) AS mean_daily_kwh_global
     FROM daily
     GROUP BY meter_id
 ),

@@ -22,8 +22,8 @@ HEADER_FIELDS = ("id", "horodate", "valeur")
 MISSING_VALUES = ("", "NaN", "nan", "NA", "N/A", "n/a", "null", "NULL")
 
 _TS = (
-    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2}(?:\.\d{1,6})?))?"
-    r"(Z|[+-]\d{2}:?\d{2})?$"
+    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2}(?:\.\d{1,9})?))?"
+    r"(Z|[+-]\d{2}(?::?\d{2})?)?$"
 )
 _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 _ISO_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSS]]XXX"
@@ -44,7 +44,9 @@ def _utc_instant(text: Column) -> Column:
     """
     iso = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
     iso = F.regexp_replace(iso, r"Z$", "+00:00")
-    iso = F.regexp_replace(iso, r"([+-]\d{2})(\d{2})$", "$1:$2")
+    iso = F.regexp_replace(iso, r"(:[\d.]+)([+-]\d{2})$", "$1$2:00")
+    iso = F.regexp_replace(iso, r"(:[\d.]+[+-]\d{2})(\d{2})$", "$1:$2")
+    iso = F.regexp_replace(iso, r"(\.\d{6})\d+", "$1")  # a timestamp has microseconds
     iso = F.when(iso.rlike(r"[+-]\d{2}:\d{2}$"), iso).otherwise(F.concat(iso, F.lit("+00:00")))
     return F.when(text.rlike(_TS), F.try_to_timestamp(iso, F.lit(_ISO_FORMAT)))
 
@@ -105,7 +107,7 @@ def parse_all(lines: DataFrame) -> DataFrame:
         "line",
         "_header_ok",
         "_three",
-        F.when(raw_id.rlike(r"^\d{1,19}$"), raw_id.try_cast("long")).alias("meter_id"),
+        F.when(raw_id.rlike(r"^\d+$"), raw_id.try_cast("long")).alias("meter_id"),
         _utc_instant(raw_ts).alias("ts"),
         raw_val.isin(*MISSING_VALUES).alias("_missing"),
         F.when(raw_val.rlike(_NUMBER), raw_val.try_cast("double")).alias("_power"),
@@ -138,9 +140,14 @@ def files_to_lines(files: DataFrame) -> DataFrame:
     ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
 
 
+def source_path() -> Column:
+    """Path of the file a row was read from, with its characters as they are on disk."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
     """Delivered files under ``path`` as (file_name, line_no, line); each file is read whole."""
     files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")
+        source_path().alias("path"), F.col("value").alias("content")
     )
     return files_to_lines(files)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattscope.sources.delivery import QUARANTINE_COLUMNS, TYPED_COLUMNS, files_to_lines, parse_all
+from wattscope.sources.delivery import QUARANTINE_COLUMNS, TYPED_COLUMNS, files_to_lines, parse_all, source_path
 from wattscope.streaming.runner import for_each_batch, read_batches, run_available, write_batch
 
 
@@ -21,7 +21,7 @@ def file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 50
     return (
         spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         .text(landing_dir, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+        .select(source_path().alias("path"), F.col("value").alias("content"))
     )
 
 
