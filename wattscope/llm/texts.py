@@ -1,6 +1,6 @@
 """Whole texts as flat NumPy arrays: words, word hashes and word n-grams of many rows at once.
 
-Tasks see Arrow batches. A batch's text column is walked in slices of about a megabyte (one row
+Tasks see Arrow batches. A batch's text column is walked in slices of about 256 KB (one row
 at least, so a longer text is a slice of its own), and every step below is one array operation
 per slice, whatever the number of rows in it. NULL counts as an empty text throughout.
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -116,6 +116,7 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES, most_rows: int = 1 <<
         hi = min(len(column), max(hi, lo + 1), lo + most_rows)
         yield Slice(lo, hi, buffer[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
         lo = hi
+    pa.default_memory_pool().release_unused()  # workers live on, and would keep each batch's space
 
 
 @dataclass
