@@ -92,3 +92,28 @@ def test_feature_table_has_one_row_per_metered_id(spark, sf_mid):
     check = reports.feature_row_check(spark, sf_mid).first()
     assert check.ok and check.n_rows == check.n_input_meters
     assert daily.meter_features(spark, sf_mid).count() == check.n_rows
+
+
+def test_reports_count_the_test_meters(spark, sf_mid):
+    scored = {r.meter_id: r for r in models.classify_residences(spark, sf_mid).collect()}
+    test = [(r.label, r.score) for r in scored.values() if r.split == "test"]
+
+    def counts(t):
+        return tuple(sum(1 for y, s in test if (s >= t) == p and y == c) for p, c in ((True, 1), (True, 0), (False, 1), (False, 0)))
+
+    report = models.model_evaluation(spark, sf_mid).first()
+    assert report.n_test == len(test) > 0 and (report.tp, report.fp, report.fn, report.tn) == counts(0.5)
+    for r in models.classifier_threshold_sweep(spark, sf_mid).collect():
+        assert (r.tp, r.fp, r.fn, r.tn) == counts(r.threshold)
+        assert math.isclose(r.precision, r.tp / (r.tp + r.fp) if r.tp + r.fp else 0)
+    every = {r.meter_id: r.score for r in models.score_all_meters(spark, sf_mid).collect()}
+    assert len(every) == daily.meter_features(spark, sf_mid).count()
+    assert all(math.isclose(every[m], r.score, abs_tol=1e-6) for m, r in scored.items())
+
+
+def test_class_balance_counts_the_split(spark, sf_mid):
+    split = reports.stratified_split(spark, sf_mid).collect()
+    found = reports.class_balance(spark, sf_mid).collect()
+    assert len(found) == 9
+    for r in found:
+        assert r.n == sum(1 for s in split if r.split in ("all", s.split) and r.label in (None, s.label))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattscope.functions.quantiles import exact_medians
-from wattscope.operators.joins import broadcast_if_small, hot_keys, lookup_join
+from wattscope.operators.joins import broadcast_if_small, lookup_join
 
 
 @pytest.fixture(scope="module")
@@ -19,10 +19,25 @@ def skewed(spark):
     return rows, lookup
 
 
-def test_hot_keys_found(skewed):
-    rows, _ = skewed
-    hot = hot_keys(rows, "meter_id")
-    assert 0 in hot and len(hot) <= 100
+def test_hot_key_is_split_in_one_scan(spark, skewed):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        joined = lookup_join(*skewed, "meter_id", "left")
+        assert len(joined.collect()) == 20_000
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "skew=true" in plan and plan.count("Range (0, 20000") == 1
 
 
 def test_lookup_join_equals_plain_join(skewed):

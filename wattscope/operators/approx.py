@@ -39,14 +39,19 @@ def approx_daily_quantiles(
 
 
 def approx_feature_medians(features: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per feature: non-NULL count and an approximate median with rank error below n / accuracy."""
-    clean = features.select(*[finite_or_null(c).alias(c) for c in FEATURES])
-    stacked = clean.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("v")) for c in FEATURES])
-        ).alias("p")
-    ).select("p.feature", "p.v")
-    return stacked.groupBy("feature").agg(
-        F.count("v").alias("n_values"),
-        F.percentile_approx("v", 0.5, accuracy).alias("median_est"),
+    """Per feature: non-NULL count and an approximate median with rank error below n / accuracy.
+
+    Every feature has its row, with a NULL median where no meter has a value.
+    """
+    clean = features.select(*[finite_or_null(c).cast("double").alias(c) for c in FEATURES])
+    wide = clean.agg(
+        *[
+            F.struct(
+                F.lit(c).alias("feature"),
+                F.count(c).alias("n_values"),
+                F.percentile_approx(c, 0.5, accuracy).alias("median_est"),
+            ).alias(c)
+            for c in FEATURES
+        ]
     )
+    return wide.select(F.inline(F.array(*FEATURES)))

@@ -1,11 +1,8 @@
-"""Joins of a large per-row table with a per-meter lookup, safe for hot keys.
-
-A few meters (the catch-all id above all) can hold a large share of all
-readings. A plain shuffle join would send every row of such a meter to one
-task. ``lookup_join`` finds the hot keys with a per-key count (partial
-aggregation keeps that pass cheap), serves them from a broadcast of their lookup
-rows -- at most ``1 / hot_share`` keys, so the broadcast has a proven size bound
-once the lookup is unique per key -- and joins the rest with an ordinary shuffle.
+"""Joins of a large per-row table with a lookup that has one row per key.
+
+A few meters (the catch-all id above all) can hold a large share of all readings.
+The large side is read and exchanged once; adaptive execution splits a partition
+that such a key makes too large, and repeats only the key's one lookup row.
 """
 
 from __future__ import annotations
@@ -16,37 +13,15 @@ from pyspark.sql import functions as F
 from wattscope.operators.features import assert_unique
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01) -> list:
-    """Keys holding more than ``hot_share`` of the rows (at most 1 / hot_share of them)."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return []
-    return [r[0] for r in counts.where(F.col("n") > F.lit(total * hot_share)).select(key).collect()]
-
-
-def lookup_join(
-    big: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "left",
-    hot_share: float = 0.01,
-    check_unique: bool = True,
-) -> DataFrame:
-    """Join ``big`` with a lookup that has one row per key, splitting out hot keys.
+def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "left", check_unique: bool = True) -> DataFrame:
+    """Join ``big`` with a lookup that has one row per key.
 
     Fails when the lookup repeats a key, since that would multiply rows; pass
     ``check_unique=False`` only when the key is unique by construction.
     """
     if check_unique:
         assert_unique(lookup, [key], "lookup")
-    hot = hot_keys(big, key, hot_share)
-    if not hot:
-        return big.join(lookup, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_part = big.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    cold_part = big.where(~is_hot | F.col(key).isNull()).join(lookup.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    return big.join(lookup, key, how)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

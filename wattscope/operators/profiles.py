@@ -160,7 +160,7 @@ def daily_with_cluster(daily: DataFrame, assignments: DataFrame) -> DataFrame:
 def readings_with_cluster(
     readings: DataFrame, assignments: DataFrame, step_minutes: int = STEP_MINUTES
 ) -> DataFrame:
-    """Every reading with its slot and its meter's cluster; hot meters are joined by broadcast."""
+    """Every reading with its slot and its meter's cluster (NULL if none)."""
     rows = readings.select(
         "meter_id", "ts", "power_kw", slot_index("ts", step_minutes).alias("hh_index")
     )

@@ -59,18 +59,14 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
     ``last_power_kw`` is the largest non-NULL value among the rows with the latest
     ``received_at``: the max of (received_at, power_kw) structs, where NULL sorts low.
 
-    Rows are exchanged once, by (meter_id, ts); both aggregation levels below
-    reuse that partitioning. The first level groups by value too (NULL is one
-    group), so the second counts distinct values as groups.
+    The first level groups by value too (NULL is one group), so the second counts
+    distinct values as groups. Both reduce rows in each task before their exchange,
+    so a catch-all id with many rows per time is spread over its values.
     """
-    by_value = (
-        readings.repartition("meter_id", "ts")
-        .groupBy("meter_id", "ts", "power_kw")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("received_at").alias("first_r"),
-            F.max("received_at").alias("last_r"),
-        )
+    by_value = readings.groupBy("meter_id", "ts", "power_kw").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("received_at").alias("first_r"),
+        F.max("received_at").alias("last_r"),
     )
     return (
         by_value.groupBy("meter_id", "ts")

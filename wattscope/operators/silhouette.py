@@ -126,16 +126,19 @@ def point_silhouettes(points: DataFrame, queries: DataFrame | None = None, block
     return per_point.select("meter_id", "labeling", s.alias("s"))
 
 
+def _cluster_counts(points: DataFrame) -> DataFrame:
+    return points.select(F.posexplode("labels").alias("labeling", "cluster")).groupBy("labeling").agg(
+        F.count_distinct("cluster").alias("n_clusters")
+    )
+
+
 def silhouette(points: DataFrame, block_rows: int = 2048) -> DataFrame:
     """labeling, silhouette (NULL with fewer than two clusters), n_points, n_clusters."""
     scores = point_silhouettes(points, None, block_rows)
-    clusters = points.select(F.posexplode("labels").alias("labeling", "cluster")).groupBy(
-        "labeling"
-    ).agg(F.count_distinct("cluster").alias("n_clusters"))
     stats = scores.groupBy("labeling").agg(
         F.avg("s").alias("silhouette"), F.count(F.lit(1)).alias("n_points")
     )
-    return clusters.join(stats, "labeling", "left").select(
+    return _cluster_counts(points).join(stats, "labeling", "left").select(
         "labeling",
         F.when(F.col("n_clusters") >= 2, F.col("silhouette")).alias("silhouette"),
         F.coalesce("n_points", F.lit(0)).cast("long").alias("n_points"),
@@ -160,8 +163,14 @@ def silhouette_sampled(points: DataFrame, sample_size: int = 2000, seed: int = 4
 def sampled_by_labeling(
     points: DataFrame, sample_size: int, seed: int = 42, block_rows: int = 2048
 ) -> DataFrame:
-    """Per labeling: n_sampled and the mean silhouette of one seeded sample, at linear cost."""
+    """Per labeling: n_sampled and the mean silhouette of one seeded sample, at linear cost.
+
+    As in the exact form, the silhouette is NULL with fewer than two clusters.
+    """
     sample = sample_points(points, sample_size, seed)
-    return point_silhouettes(points, sample, block_rows).groupBy("labeling").agg(
+    stats = point_silhouettes(points, sample, block_rows).groupBy("labeling").agg(
         F.count(F.lit(1)).alias("n_sampled"), F.avg("s").alias("silhouette")
     )
+    return _cluster_counts(points).join(stats, "labeling").select(
+        "labeling", "n_sampled", F.when(F.col("n_clusters") >= 2, F.col("silhouette")).alias("silhouette")
+    )

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from wattscope.functions.calendar import utc_date
 from wattscope.operators.daily import (
     DAILY_COLUMNS,
+    build_daily,
     daily_energy_columns,
     daily_partials,
     flag_days,
@@ -36,22 +37,29 @@ from wattscope.operators.daily import (
 )
 from wattscope.operators.features import finish_features, per_meter_aggregates
 from wattscope.session import path_exists, read_marker, remove_own_dir, write_marker
-from wattscope.sources.tables import clean_readings
+from wattscope.sources.tables import READINGS_SCHEMA, clean_readings
 
 READING_COLUMNS = ("meter_id", "ts", "power_kw", "received_at")
 
 
 def arrival_batches(readings: DataFrame, n: int) -> list[DataFrame]:
-    """Split rows into ``n`` consecutive received_at ranges (arrival order)."""
-    bounds = readings.agg(
-        F.min(F.unix_micros("received_at")).alias("lo"), F.max(F.unix_micros("received_at")).alias("hi")
+    """Split rows into ``n`` consecutive received_at ranges (arrival order).
+
+    The ranges compare timestamps, so they reach the scan and a batch reads only its own row groups.
+    """
+    at = F.col("received_at")
+    bounds = readings.agg(F.min(at).alias("lo"), F.max(at).alias("hi")).select(
+        F.unix_micros("lo").alias("lo"), F.unix_micros("hi").alias("hi")
     ).first()
     if bounds is None or bounds["lo"] is None:
         return []
     lo, hi = int(bounds["lo"]), int(bounds["hi"]) + 1
     step = max(1, -(-(hi - lo) // n))
-    us = F.unix_micros("received_at")
-    return [readings.where((us >= F.lit(a)) & (us < F.lit(min(a + step, hi)))) for a in range(lo, hi, step)]
+    ends = [*range(lo, hi, step), hi]
+    return [
+        readings.where((at >= F.timestamp_micros(F.lit(a))) & (at < F.timestamp_micros(F.lit(b))))
+        for a, b in zip(ends[:-1], ends[1:], strict=True)
+    ]
 
 
 # Target rows per stored partition (about 100 MB of Parquet for these rows).
@@ -63,13 +71,12 @@ class _PartitionedStore:
 
     ``partitions`` name the partition columns. Tables partitioned by a meter
     bucket size the bucket count from the first batch (rows / ROWS_PER_PARTITION,
-    within [min_buckets, max_buckets]) and keep it in ``_layout``, so every later
+    at least min_buckets) and keep it in ``_layout``, so every later
     batch and every restart uses the same layout.
     """
 
     partitions: tuple[str, ...] = ()
     min_buckets = 1
-    max_buckets = 4096
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
@@ -94,21 +101,25 @@ class _PartitionedStore:
                 else:
                     target = rows.count() if rows is not None else 0
                 want = -(-target // ROWS_PER_PARTITION) if target else 1
-                self._buckets = int(min(self.max_buckets, max(self.min_buckets, want)))
+                self._buckets = max(self.min_buckets, want)
                 write_marker(self.spark, f"{self.root}/_layout", str(self._buckets))
         return self._buckets
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("meter_id"), F.lit(self.buckets())).cast("int")
 
-    def _current(self, **parts: list) -> DataFrame | None:
-        """Stored rows of the given partition values (pruned to those folders)."""
-        if not self._exists() or not all(parts.values()):
+    def _partition(self) -> Column:
+        return F.concat_ws("/", *[F.col(c).cast("string") for c in self.partitions])
+
+    def _touched(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong to."""
+        return [r[0] for r in rows.select(self._partition()).distinct().collect()]
+
+    def _current(self, touched: list[str]) -> DataFrame | None:
+        """Stored rows of exactly these partitions; the filter prunes all other folders."""
+        if not touched or not self._exists():
             return None
-        rows = self.spark.read.parquet(self.table)
-        for col, values in parts.items():
-            rows = rows.where(F.col(col).isin(values))
-        return rows
+        return self.spark.read.parquet(self.table).where(self._partition().isin(touched))
 
     def _commit(self, name: str, build) -> None:
         done = f"{self.root}/_done/{name}"
@@ -178,10 +189,9 @@ class ReadingStore(_PartitionedStore):
                     self.buckets(per_bucket_rows=-(-total // len(per_day)))
                 return reduce_latest(rows.withColumn("bucket", self._bucket()))
             rows = rows.withColumn("bucket", self._bucket())
-            touched = rows.agg(F.collect_set("day").alias("d"), F.collect_set("bucket").alias("b")).first()
-            if not touched["d"]:
+            current = self._current(self._touched(rows))
+            if current is None:
                 return None
-            current = self._current(day=list(touched["d"]), bucket=list(touched["b"]))
             return reduce_latest(rows.unionByName(current.select(*READING_COLUMNS, "day", "bucket")))
 
         self._commit(name, build)
@@ -218,10 +228,9 @@ class DailyStore(_PartitionedStore):
             new = daily_partials(clean_readings(batch))
             if self._exists():
                 new = new.withColumn("bucket", self._bucket())
-                touched = new.agg(F.collect_set("bucket").alias("b")).first()["b"]
-                if not touched:
+                current = self._current(self._touched(new))
+                if current is None:
                     return None
-                current = self._current(bucket=list(touched))
             else:
                 if new.isEmpty():
                     return None
@@ -247,10 +256,14 @@ class DailyStore(_PartitionedStore):
         self._commit(name, build)
 
     def read(self) -> DataFrame:
+        if not self._exists():
+            return build_daily(self.spark.createDataFrame([], READINGS_SCHEMA))
         return self.spark.read.parquet(self.table).select(*DAILY_COLUMNS)
 
     def read_meters(self, meters: DataFrame) -> DataFrame:
         """Daily rows of the given meters, reading only their buckets."""
+        if not self._exists():
+            return self.read()
         buckets = [r.bucket for r in meters.select(self._bucket().alias("bucket")).distinct().collect()]
         rows = self.spark.read.parquet(self.table).where(F.col("bucket").isin(buckets))
         return rows.join(meters, "meter_id", "left_semi").select(*DAILY_COLUMNS)
@@ -265,13 +278,15 @@ class FeatureStore(_PartitionedStore):
     def refresh(self, daily_rows: DataFrame, meters: DataFrame, name: str) -> None:
         def build():
             fresh = per_meter_aggregates(daily_rows)
+            if not self._exists() and fresh.isEmpty():
+                return None
             if self._buckets is None:
                 self.buckets(fresh)
             fresh = fresh.withColumn("bucket", self._bucket())
-            touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
+            touched = self._touched(fresh)
             if not touched:
                 return None
-            current = self._current(bucket=touched)
+            current = self._current(touched)
             if current is None:
                 return fresh
             kept = current.join(meters, "meter_id", "left_anti")
@@ -280,5 +295,7 @@ class FeatureStore(_PartitionedStore):
         self._commit(name, build)
 
     def read(self) -> DataFrame:
+        if not self._exists():
+            return finish_features(per_meter_aggregates(build_daily(self.spark.createDataFrame([], READINGS_SCHEMA))))
         return finish_features(self.spark.read.parquet(self.table).drop("bucket"))
 

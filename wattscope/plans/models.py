@@ -182,17 +182,19 @@ def pca_explained_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.explained_variance(spark, comps)
 
 
-def _labelled(spark: SparkSession, tables_dir: str, seed: int = SEED):
-    labelled = PR.labelled_meters(meter_features(spark, tables_dir), read_label_rows(spark, tables_dir))
+def _labelled(spark: SparkSession, tables_dir: str, features: DataFrame, seed: int = SEED):
+    labelled = PR.labelled_meters(features, read_label_rows(spark, tables_dir))
     split = PR.stratified_split(labelled, seed=seed)
     table = labelled.drop("cluster").join(split.drop("label"), "meter_id")
     return table
 
 
-def _fitted(spark: SparkSession, tables_dir: str, seed: int = SEED):
+def _fitted(spark: SparkSession, tables_dir: str, seed: int = SEED, features: DataFrame | None = None):
     """The labelled table with its split, checkpointed once (fitting reads it several times)."""
     shared_dir(spark)
-    table = _labelled(spark, tables_dir, seed).checkpoint(eager=True)
+    if features is None:
+        features = meter_features(spark, tables_dir)
+    table = _labelled(spark, tables_dir, features, seed).checkpoint(eager=True)
     model = C.fit(table.where(F.col("split") == "train"), seed=seed)
     return table, model
 
@@ -224,9 +226,11 @@ def classifier_coefficients(spark: SparkSession, tables_dir: str, seed: int = SE
 
 def score_all_meters(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Score every meter with the classifier and write the scores under the shared folder."""
-    _, model = _fitted(spark, tables_dir, seed)
+    shared_dir(spark)
+    features = meter_features(spark, tables_dir).checkpoint()  # one roll-up serves fitting and scoring
+    _, model = _fitted(spark, tables_dir, seed, features)
     out = f"{new_run_dir(spark, 'scores')}/scores"
-    C.score(meter_features(spark, tables_dir), model).write.mode("overwrite").parquet(out)
+    C.score(features, model).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

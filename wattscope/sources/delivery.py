@@ -83,9 +83,7 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def parse_all(lines: DataFrame) -> DataFrame:
     """Every non-empty line with status 'readings' (typed columns set) or 'quarantine' (reason set)."""
     body = lines.withColumn("_text", _strip_cr(F.col("line")))
-    # One header row per file (line 1 of a file is one row); a file holding a
-    # large share of all lines is served from a broadcast of its header instead
-    # of landing in one task.
+    # One header row per file (line 1 of a file is one row).
     joined = lookup_join(body, _headers(lines), "file_name", "left", check_unique=False)
     # Staged projections keep each generated method small: fields, then typed
     # values, then the reason.

@@ -14,15 +14,16 @@ the meters it touched.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattscope.functions.calendar import utc_date
-from wattscope.functions.stats import exact
 from wattscope.operators import daily as D
 from wattscope.operators import profiles as PF
+from wattscope.operators import quality as Q
 from wattscope.operators.store import DailyStore, FeatureStore
-from wattscope.session import read_marker, write_marker
+from wattscope.session import path_exists, read_marker, write_marker
 from wattscope.sources.tables import READINGS_SCHEMA, clean_readings
 from wattscope.streaming.runner import (
     for_each_batch,
@@ -43,13 +44,20 @@ def reading_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
     )
 
 
+def _written(spark: SparkSession, path: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All written batches; before the first one, what ``build`` makes of no readings."""
+    if path_exists(spark, path):
+        return read_batches(spark, path)
+    return build(spark.createDataFrame([], READINGS_SCHEMA)).withColumn("batch_id", F.lit(0))
+
+
 def current_daily(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current daily rows: the newest snapshot plus the change batches written after it.
 
     Change partitions are pruned by batch id, so reading stays proportional to the
     snapshot and the recent changes, not to the whole history of batches.
     """
-    changes = read_batches(spark, f"{out_dir}/daily_changes")
+    changes = _written(spark, f"{out_dir}/daily_changes", D.daily_energy)
     upto = read_marker(spark, f"{out_dir}/daily_snapshot/_latest")
     if upto is None:
         return latest(changes, ["meter_id", "date"])
@@ -73,17 +81,7 @@ def stream_daily_energy(
     (keyed by the last batch it covers, so a replay rewrites the same snapshot).
     """
     prefer_disk_state(spark)
-    readings = clean_readings(reading_stream(spark, source_dir, files_per_batch))
-    partials = (
-        readings.withColumn("date", utc_date("ts"))
-        .groupBy("meter_id", "date")
-        .agg(
-            F.sum(exact("power_kw")).alias("sum_kw"),
-            F.count("power_kw").alias("n_values"),
-            F.max("power_kw").alias("daily_max_kw"),
-            F.count(F.lit(1)).alias("n_steps"),
-        )
-    )
+    partials = D.daily_partials(clean_readings(reading_stream(spark, source_dir, files_per_batch)))
     changes = f"{out_dir}/daily_changes"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -95,7 +93,7 @@ def stream_daily_energy(
             write_marker(spark, f"{out_dir}/daily_snapshot/_latest", str(batch_id))
 
     run_available(
-        partials.writeStream.outputMode("update").foreachBatch(for_each_batch(sink)),
+        partials.writeStream.outputMode("update").foreachBatch(sink),
         f"{out_dir}/_checkpoint",
     )
     return current_daily(spark, out_dir)
@@ -122,7 +120,9 @@ def stream_dataset_profile(spark: SparkSession, source_dir: str, out_dir: str, f
         .option("path", f"{out_dir}/meters"),
         f"{out_dir}/_checkpoint_meters",
     )
-    n_meters = spark.read.parquet(f"{out_dir}/meters").agg(F.count_distinct("meter_id")).first()[0]
+    if not path_exists(spark, rows_path):
+        return Q.dataset_profile(spark.createDataFrame([], READINGS_SCHEMA))
+    n_meters = spark.read.schema("meter_id long").parquet(f"{out_dir}/meters").agg(F.count_distinct("meter_id")).first()[0]
     return spark.read.parquet(rows_path).select(
         F.col("n_rows").cast("long"), F.lit(int(n_meters)).cast("long").alias("n_meters")
     )
@@ -184,7 +184,8 @@ def stream_cluster_intraday(
         reading_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(for_each_batch(sink)),
         f"{out_dir}/_checkpoint",
     )
-    return PF.finish_curve(read_batches(spark, sums_path).drop("batch_id"), ["hh_index"]).select(
+    sums = _written(spark, sums_path, lambda none: PF.cluster_slot_sums(none, assignments, ["hh_index"]))
+    return PF.finish_curve(sums.drop("batch_id"), ["hh_index"]).select(
         "cluster", "hh_index", "clock", "mean_kw", "n_readings"
     )
 
