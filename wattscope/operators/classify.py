@@ -18,6 +18,7 @@ them measure agreement with that segmentation, not ground truth.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -109,3 +110,19 @@ def score(df: DataFrame, model: ResidenceModel, keep=("meter_id",), threshold: f
     return z.select(*keep, p.alias("score")).withColumn(
         "prediction", (F.col("score") >= F.lit(threshold)).cast("int")
     )
+
+
+def cross_validate(labelled: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
+    """Score every row (meter_id, label, fold, features) by a model fitted on all other folds.
+
+    Without a row in any other fold the score is 0.5.
+    """
+    keep = ("meter_id", "label", "fold")
+
+    def scored(fold: int) -> DataFrame:
+        own, others = labelled.where(F.col("fold") == fold), labelled.where(F.col("fold") != fold)
+        if others.isEmpty():
+            return own.select(*keep, F.lit(0.5).alias("score"), F.lit(1).alias("prediction"))
+        return score(own, fit(others, seed=seed), keep=keep)
+
+    return reduce(DataFrame.unionByName, [scored(fold) for fold in range(folds)])

@@ -65,6 +65,14 @@ def binary_metrics(scores: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     return threshold_sweep(scores, [threshold])
 
 
+def metrics_by(scores: DataFrame, key: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Counts, precision, recall and F1 of class 1 for each value of ``key``."""
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return scores.groupBy(key).agg(*_counts(F.lit(threshold))).select(
+        key, "n", "tp", "fp", "fn", "tn", *_prf(tp, fp, fn)
+    )
+
+
 def model_evaluation(
     scores: DataFrame, model_name: str = "logistic_regression", threshold: float = THRESHOLD
 ) -> DataFrame:

@@ -109,23 +109,16 @@ def split_key(seed: int = SEED) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col("meter_id").cast("string")))
 
 
-def stratified_split(
-    labelled: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED
-) -> DataFrame:
-    """Assign 'train' / 'test' with exact per-label test quotas.
+def ranked_within_label(labelled: DataFrame, seed: int = SEED) -> DataFrame:
+    """(meter_id, label, rank): meters of each label numbered from 1 in a seeded md5 order.
 
-    Meters are ranked within their label by a seeded md5 key. Ranking a whole
-    label in one window would put every meter of a class in one task, so the
+    Ranking a whole label in one window would put every meter of a class in one task, so the
     rank is taken within hash-prefix buckets and offset by the counts of the
     earlier buckets (a table of at most labels x buckets rows).
     """
     base = labelled.select("meter_id", "label").withColumn("_key", split_key(seed))
     # 4096 buckets from the first three hex digits of the key.
     base = base.withColumn("_bucket", F.conv(F.substring("_key", 1, 3), 16, 10).cast("int"))
-    label_counts = {
-        int(r.label): int(r["count"]) for r in base.groupBy("label").count().collect()
-    }
-    q = quotas(label_counts, test_fraction)
     bucket_counts = base.groupBy("label", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = bucket_counts.withColumn(
         "_offset",
@@ -138,17 +131,32 @@ def stratified_split(
     rank_in_bucket = F.row_number().over(
         Window.partitionBy("label", "_bucket").orderBy("_key", "meter_id")
     )
+    return base.join(F.broadcast(offsets), ["label", "_bucket"], "inner").select(
+        "meter_id", "label", (F.col("_offset") + rank_in_bucket).alias("rank")
+    )
+
+
+def stratified_split(
+    labelled: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED
+) -> DataFrame:
+    """Assign 'train' / 'test' with exact per-label test quotas."""
+    label_counts = {
+        int(r.label): int(r["count"]) for r in labelled.groupBy("label").count().collect()
+    }
     quota = F.lit(None).cast("long")
-    for label, k in q.items():
+    for label, k in quotas(label_counts, test_fraction).items():
         quota = F.when(F.col("label") == label, F.lit(k)).otherwise(quota)
-    return (
-        base.join(F.broadcast(offsets), ["label", "_bucket"], "inner")
-        .withColumn("_rank", F.col("_offset") + rank_in_bucket)
-        .select(
-            "meter_id",
-            "label",
-            F.when(F.col("_rank") <= quota, F.lit("test")).otherwise(F.lit("train")).alias("split"),
-        )
+    return ranked_within_label(labelled, seed).select(
+        "meter_id",
+        "label",
+        F.when(F.col("rank") <= quota, F.lit("test")).otherwise(F.lit("train")).alias("split"),
+    )
+
+
+def stratified_folds(labelled: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
+    """Deal the meters of each label to folds 0 .. folds - 1; fold sizes differ by at most one."""
+    return ranked_within_label(labelled, seed).select(
+        "meter_id", "label", F.pmod(F.col("rank") - 1, F.lit(folds)).cast("int").alias("fold")
     )
 
 

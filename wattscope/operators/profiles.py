@@ -101,14 +101,17 @@ def finish_curve(sums: DataFrame, keys, step_minutes: int = STEP_MINUTES) -> Dat
     )
 
 
-def _curve(partials: DataFrame, assignments: DataFrame, keys, step_minutes: int) -> DataFrame:
+def intraday_curve(sums: DataFrame, step_minutes: int = STEP_MINUTES) -> DataFrame:
+    """Mean power per cluster and slot from ``cluster_slot_sums``."""
+    return finish_curve(sums, ["hh_index"], step_minutes).select("cluster", "hh_index", "clock", "mean_kw", "n_readings")
+
+
+def intraday_curve_by_day_type(sums: DataFrame, step_minutes: int = STEP_MINUTES) -> DataFrame:
+    """As ``intraday_curve``, separately for weekdays and weekends."""
     return (
-        _sum_by_cluster(partials.join(assignments, "meter_id", "inner"), keys)
-        .withColumn(
-            "mean_kw",
-            F.try_divide(F.col("sum_kw").cast("double"), F.col("n_values").cast("double")),
-        )
-        .withColumn("clock", clock_label("hh_index", step_minutes))
+        finish_curve(sums, ["is_weekend", "hh_index"], step_minutes)
+        .withColumn("day_type", day_type("is_weekend"))
+        .select("cluster", "day_type", "hh_index", "clock", "mean_kw", "n_readings")
     )
 
 
@@ -116,22 +119,15 @@ def cluster_intraday(
     readings: DataFrame, assignments: DataFrame, step_minutes: int = STEP_MINUTES
 ) -> DataFrame:
     """Reading-weighted mean power per cluster and half-hour slot, with a clock label."""
-    partials = _slot_partials(readings, ["hh_index"], step_minutes)
-    return _curve(partials, assignments, ["hh_index"], step_minutes).select(
-        "cluster", "hh_index", "clock", "mean_kw", "n_readings"
-    )
+    return intraday_curve(cluster_slot_sums(readings, assignments, ["hh_index"], step_minutes), step_minutes)
 
 
 def cluster_intraday_by_day_type(
     readings: DataFrame, assignments: DataFrame, step_minutes: int = STEP_MINUTES
 ) -> DataFrame:
     """As ``cluster_intraday``, separately for weekdays and weekends."""
-    partials = _slot_partials(readings, ["is_weekend", "hh_index"], step_minutes)
-    return (
-        _curve(partials, assignments, ["is_weekend", "hh_index"], step_minutes)
-        .withColumn("day_type", day_type("is_weekend"))
-        .select("cluster", "day_type", "hh_index", "clock", "mean_kw", "n_readings")
-    )
+    sums = cluster_slot_sums(readings, assignments, ["is_weekend", "hh_index"], step_minutes)
+    return intraday_curve_by_day_type(sums, step_minutes)
 
 
 def cluster_examples(readings: DataFrame, assignments: DataFrame, seed: int = 42) -> DataFrame:

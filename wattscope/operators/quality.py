@@ -53,23 +53,26 @@ def reading_quality_profile(readings: DataFrame, late_days: int = 2) -> DataFram
     )
 
 
-def repeated_readings(readings: DataFrame) -> DataFrame:
-    """(meter_id, ts) pairs delivered more than once, with how values and arrival times differ.
-
-    ``last_power_kw`` is the largest non-NULL value among the rows with the latest
-    ``received_at``: the max of (received_at, power_kw) structs, where NULL sorts low.
-
-    The first level groups by value too (NULL is one group), so the second counts
-    distinct values as groups. Both reduce rows in each task before their exchange,
-    so a catch-all id with many rows per time is spread over its values.
-    """
-    by_value = readings.groupBy("meter_id", "ts", "power_kw").agg(
+def value_counts(readings: DataFrame) -> DataFrame:
+    """Rows and arrival times per (meter_id, ts, power_kw), NULL being one value."""
+    return readings.groupBy("meter_id", "ts", "power_kw").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("received_at").alias("first_r"),
         F.max("received_at").alias("last_r"),
     )
+
+
+def merge_value_counts(counts: DataFrame) -> DataFrame:
+    """Combine ``value_counts`` of several batches."""
+    return counts.groupBy("meter_id", "ts", "power_kw").agg(
+        F.sum("n").alias("n"), F.min("first_r").alias("first_r"), F.max("last_r").alias("last_r")
+    )
+
+
+def repeats(counts: DataFrame) -> DataFrame:
+    """The (meter_id, ts) pairs of ``value_counts`` that occur on more than one row."""
     return (
-        by_value.groupBy("meter_id", "ts")
+        counts.groupBy("meter_id", "ts")
         .agg(
             F.sum("n").alias("n_rows"),
             F.count(F.lit(1)).alias("n_values"),
@@ -90,10 +93,23 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def repeated_readings(readings: DataFrame) -> DataFrame:
+    """(meter_id, ts) pairs delivered more than once, with how values and arrival times differ.
+
+    ``last_power_kw`` is the largest non-NULL value among the rows with the latest
+    ``received_at``: the max of (received_at, power_kw) structs, where NULL sorts low.
+
+    The first level groups by value too (NULL is one group), so the second counts
+    distinct values as groups. Both reduce rows in each task before their exchange,
+    so a catch-all id with many rows per time is spread over its values.
+    """
+    return repeats(value_counts(readings))
+
+
 def key_violations(meter_labels: DataFrame, segment_map: DataFrame) -> DataFrame:
     """Key values that repeat where joins assume uniqueness: label ids and map clusters."""
 
-    def repeats(df: DataFrame, table: str, key: str) -> DataFrame:
+    def repeated(df: DataFrame, table: str, key: str) -> DataFrame:
         return (
             df.groupBy(key)
             .agg(
@@ -109,8 +125,8 @@ def key_violations(meter_labels: DataFrame, segment_map: DataFrame) -> DataFrame
             )
         )
 
-    return repeats(meter_labels, "meter_labels", "id").unionByName(
-        repeats(segment_map, "segment_labels", "cluster")
+    return repeated(meter_labels, "meter_labels", "id").unionByName(
+        repeated(segment_map, "segment_labels", "cluster")
     )
 
 
@@ -128,34 +144,33 @@ def feature_row_check(features: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def cluster_coverage(daily: DataFrame, readings: DataFrame, assignments: DataFrame) -> DataFrame:
+def cluster_coverage(daily: DataFrame, assignments: DataFrame) -> DataFrame:
     """Days and readings whose meter has no cluster, or more than one.
 
-    Rows are first counted per meter (partial aggregation collapses hot meters in
-    each task), and only those per-meter counts meet the assignments.
+    A day's ``n_steps`` is its number of readings, so one pass over the daily rows counts
+    both. Only the counts per meter meet the assignments.
     """
     clusters = assignments.groupBy("meter_id").agg(
         F.count_distinct("cluster").alias("n_clusters")
     )
+    per_meter = daily.groupBy("meter_id").agg(
+        F.count(F.lit(1)).alias("day"), F.sum("n_steps").alias("reading")
+    )
+    nc = F.col("n_clusters")
 
-    def level(name: str, rows: DataFrame) -> DataFrame:
-        per_meter = rows.groupBy("meter_id").agg(F.count(F.lit(1)).alias("n"))
-        nc = F.col("n_clusters")
-        return (
-            per_meter.join(clusters, "meter_id", "left")
-            .agg(
-                F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows"),
-                F.coalesce(F.sum(F.when(nc.isNull(), F.col("n"))), F.lit(0))
-                .cast("long")
-                .alias("n_without_cluster"),
-                F.coalesce(F.sum(F.when(nc > 1, F.col("n"))), F.lit(0))
-                .cast("long")
-                .alias("n_multiple"),
-            )
-            .select(F.lit(name).alias("level"), "n_rows", "n_without_cluster", "n_multiple")
+    def level(name: str):
+        def total(rows, alias: str):
+            return F.coalesce(F.sum(rows), F.lit(0)).cast("long").alias(alias)
+
+        return F.struct(
+            F.lit(name).alias("level"),
+            total(F.col(name), "n_rows"),
+            total(F.when(nc.isNull(), F.col(name)), "n_without_cluster"),
+            total(F.when(nc > 1, F.col(name)), "n_multiple"),
         )
 
-    return level("day", daily).unionByName(level("reading", readings))
+    counted = per_meter.join(clusters, "meter_id", "left").agg(F.array(level("day"), level("reading")).alias("levels"))
+    return counted.select(F.inline("levels"))
 
 
 def meter_coverage(daily: DataFrame, steps_per_day: int = 48) -> DataFrame:

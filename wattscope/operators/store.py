@@ -23,7 +23,7 @@ batch is marked done, so a stop inside it rebuilds it from scratch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattscope.functions.calendar import utc_date
@@ -36,6 +36,7 @@ from wattscope.operators.daily import (
     merge_partials,
 )
 from wattscope.operators.features import finish_features, per_meter_aggregates
+from wattscope.operators.quality import merge_value_counts, repeats, value_counts
 from wattscope.session import path_exists, read_marker, remove_own_dir, write_marker
 from wattscope.sources.tables import READINGS_SCHEMA, clean_readings
 
@@ -213,6 +214,49 @@ def reduce_latest(rows: DataFrame) -> DataFrame:
     ).select("meter_id", "ts", F.col("_w.power_kw").alias("power_kw"), F.col("_w.received_at").alias("received_at"), *keep)
 
 
+def _month() -> Column:
+    """The UTC month of a reading as a number, such as 202401."""
+    return F.year(utc_date("ts")) * 100 + F.month(utc_date("ts"))
+
+
+class RepeatStore(_PartitionedStore):
+    """Rows per (meter_id, ts, value), with a flag on pairs that occurred more than once.
+
+    Any later batch may repeat any earlier reading, so all of them are counted. Partitioned by
+    month of the reading and meter bucket: a batch rewrites the months it touches.
+    """
+
+    partitions = ("month", "bucket")
+
+    def add(self, batch: DataFrame, name: str) -> None:
+        def build():
+            new = value_counts(clean_readings(batch.select(*READING_COLUMNS)))
+            new = new.withColumn("month", _month())
+            if not self._exists():
+                per_month = new.groupBy("month").count().collect()
+                if not per_month:
+                    return None
+                self.buckets(per_bucket_rows=max(int(r["count"]) for r in per_month))
+            new = new.withColumn("bucket", self._bucket())
+            current = self._current(self._touched(new))
+            counts = new if current is None else new.unionByName(current.select(*new.columns))
+            merged = merge_value_counts(counts)
+            rows = F.sum("n").over(Window.partitionBy("meter_id", "ts"))
+            return (
+                merged.withColumn("repeated", rows > 1)
+                .withColumn("month", _month())
+                .withColumn("bucket", self._bucket())
+            )
+
+        self._commit(name, build)
+
+    def read(self) -> DataFrame:
+        """The repeated pairs of all batches so far."""
+        if not self._exists():
+            return repeats(value_counts(self.spark.createDataFrame([], READINGS_SCHEMA)))
+        return repeats(self.spark.read.parquet(self.table).where("repeated"))
+
+
 class DailyStore(_PartitionedStore):
     """The daily table with its mergeable sums, recomputed per touched meter.
 

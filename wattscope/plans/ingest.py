@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattscope.operators import store
+from wattscope.operators.reconcile import reconcile
 from wattscope.session import new_run_dir
 from wattscope.sources.delivery import QUARANTINE_COLUMNS, TYPED_COLUMNS, parse_all
-from wattscope.sources.tables import read_readings, read_table
+from wattscope.sources.tables import read_clean_readings, read_readings, read_table
 
 CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -47,6 +48,11 @@ def ingest_reading_files(spark: SparkSession, tables_dir: str, out_dir: str | No
     )
 
 
+def reconcile_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether each delivered reading reached the feed, and with the delivered value."""
+    return reconcile(ingest_reading_files(spark, tables_dir, out_dir), read_clean_readings(spark, tables_dir))
+
+
 def upsert_readings(
     spark: SparkSession,
     tables_dir: str,

@@ -189,8 +189,8 @@ def _labelled(spark: SparkSession, tables_dir: str, features: DataFrame, seed: i
     return table
 
 
-def _fitted(spark: SparkSession, tables_dir: str, seed: int = SEED, features: DataFrame | None = None):
-    """The labelled table with its split, checkpointed once (fitting reads it several times)."""
+def fit_residences(spark: SparkSession, tables_dir: str, seed: int = SEED, features: DataFrame | None = None):
+    """The labelled table with its split, checkpointed once, and the model fitted on its training rows."""
     shared_dir(spark)
     if features is None:
         features = meter_features(spark, tables_dir)
@@ -208,7 +208,7 @@ def classify_residences(
     the test meters at 0.5, and the same at 0.30 to 0.70. Returns the stored scores.
     """
     out = out_dir or new_run_dir(spark, "classifier")
-    table, model = _fitted(spark, tables_dir, seed)
+    table, model = fit_residences(spark, tables_dir, seed)
     C.score(table, model, keep=("meter_id", "label", "split")).select(
         "meter_id", "label", "split", "score", "prediction"
     ).write.mode("overwrite").parquet(f"{out}/scores")
@@ -220,7 +220,7 @@ def classify_residences(
 
 
 def classifier_coefficients(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    _, model = _fitted(spark, tables_dir, seed)
+    _, model = fit_residences(spark, tables_dir, seed)
     return model.report(spark)
 
 
@@ -228,7 +228,7 @@ def score_all_meters(spark: SparkSession, tables_dir: str, seed: int = SEED) ->
     """Score every meter with the classifier and write the scores under the shared folder."""
     shared_dir(spark)
     features = meter_features(spark, tables_dir).checkpoint()  # one roll-up serves fitting and scoring
-    _, model = _fitted(spark, tables_dir, seed, features)
+    _, model = fit_residences(spark, tables_dir, seed, features)
     out = f"{new_run_dir(spark, 'scores')}/scores"
     C.score(features, model).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

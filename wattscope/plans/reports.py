@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattscope.config import FEATURES
 from wattscope.operators import approx as AP
+from wattscope.operators import load_curves as LC
 from wattscope.operators import prep as PR
 from wattscope.operators import profiles as PF
 from wattscope.operators import quality as Q
@@ -44,11 +47,7 @@ def feature_row_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.cluster_coverage(
-        daily_table(spark, tables_dir),
-        read_clean_readings(spark, tables_dir),
-        read_assignments(spark, tables_dir),
-    )
+    return Q.cluster_coverage(daily_table(spark, tables_dir), read_assignments(spark, tables_dir))
 
 
 def features_labels_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,5 +152,11 @@ def meter_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.meter_coverage(daily_table(spark, tables_dir))
 
 
+def complete_load_curves(
+    spark: SparkSession, tables_dir: str, max_gap: dt.timedelta = dt.timedelta(hours=2)
+) -> DataFrame:
+    return LC.complete_load_curves(read_clean_readings(spark, tables_dir), max_gap)
+
+
 def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.arrival_delay_profile(read_clean_readings(spark, tables_dir))

@@ -14,6 +14,7 @@ from wattscope.operators.profiles import export_labels
 from wattscope.plans.daily import daily_table
 from wattscope.session import new_run_dir
 from wattscope.sources.csv_files import (
+    DAILY_SCHEMA,
     read_daily_csv,
     read_label_file,
     write_daily_csv,
@@ -29,6 +30,13 @@ def build_daily_table(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_daily_csv(spark, out)
 
 
+def daily_table_roundtrip_parquet(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the daily table as Parquet, replacing an earlier one there, and read it back."""
+    out = out_dir or f"{new_run_dir(spark, 'daily')}/daily_parquet"
+    daily_table(spark, tables_dir).select(*DAILY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(out)
+    return spark.read.schema(DAILY_SCHEMA).parquet(out)
+
+
 def build_meter_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the per-meter feature table (Parquet) after checking one row per meter."""
     out = out_dir or f"{new_run_dir(spark, 'features')}/features"

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wattscope.operators import daily as D
 from wattscope.operators import profiles as PF
 from wattscope.operators import quality as Q
-from wattscope.operators.store import DailyStore, FeatureStore
+from wattscope.operators.store import DailyStore, FeatureStore, RepeatStore
 from wattscope.session import path_exists, read_marker, write_marker
 from wattscope.sources.tables import READINGS_SCHEMA, clean_readings
 from wattscope.streaming.runner import (
@@ -189,3 +189,16 @@ def stream_cluster_intraday(
         "cluster", "hh_index", "clock", "mean_kw", "n_readings"
     )
 
+
+def stream_repeated_readings(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Readings delivered more than once, kept current however far apart their rows arrive."""
+    store = RepeatStore(spark, f"{out_dir}/repeats")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        store.add(batch, f"batch-{batch_id:08d}")
+
+    run_available(
+        reading_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(for_each_batch(sink)),
+        f"{out_dir}/_checkpoint",
+    )
+    return store.read()
