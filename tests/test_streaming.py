@@ -84,12 +84,28 @@ def test_schema_of_reading_stream_is_fixed(spark):
     assert stream.isStreaming and stream.schema.simpleString() == spark.createDataFrame([], READINGS_SCHEMA).schema.simpleString()
 
 
-def test_daily_energy_with_snapshots_equals_batch(spark, feed):
+def test_replayed_batch_counts_once(spark, feed):
     rows, parts = feed
     landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
     for i, p in enumerate(parts):
         _land(p, landing, i)
-    got = SR.stream_daily_energy(spark, landing, out, compact_every=2)
-    assert os.path.exists(os.path.join(out, "daily_snapshot", "_latest"))
-    assert _sorted(got) == _sorted(D.daily_energy(clean_readings(rows)))
-    assert _sorted(SR.current_daily(spark, out)) == _sorted(got)
+    want = _sorted(SR.stream_daily_energy(spark, landing, out))
+    assert want == _sorted(D.daily_energy(clean_readings(rows)))
+    for name in ("2", ".2.crc"):  # as if stopped before the last commit
+        os.remove(os.path.join(out, "_checkpoint", "commits", name))
+    assert _sorted(SR.stream_daily_energy(spark, landing, out)) == want
+
+
+def test_repeats_across_batches(spark, feed):
+    rows, parts = feed
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    seen = None
+    for i, p in enumerate(parts):
+        _land(p, landing, i)
+        seen = p if seen is None else seen.unionByName(p)
+        got = SR.stream_repeated_readings(spark, landing, out)
+        assert _sorted_with_nulls(got) == _sorted_with_nulls(Q.repeated_readings(clean_readings(seen)))
+
+
+def _sorted_with_nulls(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)

@@ -5,8 +5,8 @@ Input is a folder that receives Parquet files of readings (schema of
 returns the current result read from its output tables; run it again when more
 files have landed and it resumes from its checkpoint.
 
-State lives where it scales: the daily roll-up keeps one row per meter-day in
-Spark's state store (no watermark, so no row is ever dropped as late);
+No state is kept in Spark's state store and no row is dropped as late. Totals that
+merge (daily sums, counts, load curves) are written per batch and merged on reading;
 thresholds, flags and features, which need a meter's whole history, live in
 stores partitioned by meter bucket so that a batch rewrites only the buckets of
 the meters it touched.
@@ -21,14 +21,11 @@ from pyspark.sql import functions as F
 
 from wattscope.operators import daily as D
 from wattscope.operators import profiles as PF
-from wattscope.operators import quality as Q
 from wattscope.operators.store import DailyStore, FeatureStore, RepeatStore
-from wattscope.session import path_exists, read_marker, write_marker
+from wattscope.session import path_exists
 from wattscope.sources.tables import READINGS_SCHEMA, clean_readings
 from wattscope.streaming.runner import (
     for_each_batch,
-    latest,
-    prefer_disk_state,
     read_batches,
     run_available,
     write_batch,
@@ -51,80 +48,39 @@ def _written(spark: SparkSession, path: str, build: Callable[[DataFrame], DataFr
     return build(spark.createDataFrame([], READINGS_SCHEMA)).withColumn("batch_id", F.lit(0))
 
 
-def current_daily(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current daily rows: the newest snapshot plus the change batches written after it.
-
-    Change partitions are pruned by batch id, so reading stays proportional to the
-    snapshot and the recent changes, not to the whole history of batches.
-    """
-    changes = _written(spark, f"{out_dir}/daily_changes", D.daily_energy)
-    upto = read_marker(spark, f"{out_dir}/daily_snapshot/_latest")
-    if upto is None:
-        return latest(changes, ["meter_id", "date"])
-    snapshot = spark.read.parquet(f"{out_dir}/daily_snapshot/upto={int(upto)}").withColumn(
-        "batch_id", F.lit(int(upto)).cast("int")
-    )
-    recent = changes.where(F.col("batch_id") > int(upto))
-    return latest(snapshot.unionByName(recent.select(*snapshot.columns)), ["meter_id", "date"])
-
-
-def stream_daily_energy(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str,
-    files_per_batch: int = 1,
-    compact_every: int = 16,
-) -> DataFrame:
+def stream_daily_energy(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Daily energy per meter and UTC day, kept current as readings (late ones too) arrive.
 
-    Every ``compact_every`` batches the current rows are written as a snapshot
-    (keyed by the last batch it covers, so a replay rewrites the same snapshot).
+    Each batch adds its exact sums per meter-day, and the result merges them. A day's readings
+    mostly arrive together, so the sums hold little more than one row per meter-day.
     """
-    prefer_disk_state(spark)
-    partials = D.daily_partials(clean_readings(reading_stream(spark, source_dir, files_per_batch)))
-    changes = f"{out_dir}/daily_changes"
+    sums = f"{out_dir}/daily_sums"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(D.finish_daily(batch), changes, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            current_daily(spark, out_dir).write.mode("overwrite").parquet(
-                f"{out_dir}/daily_snapshot/upto={batch_id}"
-            )
-            write_marker(spark, f"{out_dir}/daily_snapshot/_latest", str(batch_id))
+        write_batch(D.daily_partials(clean_readings(batch)), sums, batch_id)
 
     run_available(
-        partials.writeStream.outputMode("update").foreachBatch(sink),
-        f"{out_dir}/_checkpoint",
+        reading_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint"
     )
-    return current_daily(spark, out_dir)
+    return D.finish_daily(D.merge_partials(_written(spark, sums, D.daily_partials)))
+
+
+def _rows_per_meter(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("meter_id").agg(F.count(F.lit(1)).alias("n"))
 
 
 def stream_dataset_profile(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Running row count and exact distinct meters: a global count and a de-duplicated id stream."""
-    prefer_disk_state(spark)
-    stream = reading_stream(spark, source_dir, files_per_batch)
-    rows_path = f"{out_dir}/rows"
+    """Running row count and exact distinct meters, from each batch's row count per meter."""
+    counts = f"{out_dir}/rows_per_meter"
 
-    def keep_count(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(rows_path)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(_rows_per_meter(batch), counts, batch_id)
 
     run_available(
-        stream.agg(F.count(F.lit(1)).alias("n_rows")).writeStream.outputMode("complete").foreachBatch(keep_count),
-        f"{out_dir}/_checkpoint_rows",
-    )
-    run_available(
-        stream.where(F.col("meter_id").isNotNull())
-        .select("meter_id")
-        .dropDuplicates(["meter_id"])
-        .writeStream.format("parquet")
-        .option("path", f"{out_dir}/meters"),
-        f"{out_dir}/_checkpoint_meters",
+        reading_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint"
     )
-    if not path_exists(spark, rows_path):
-        return Q.dataset_profile(spark.createDataFrame([], READINGS_SCHEMA))
-    n_meters = spark.read.schema("meter_id long").parquet(f"{out_dir}/meters").agg(F.count_distinct("meter_id")).first()[0]
-    return spark.read.parquet(rows_path).select(
-        F.col("n_rows").cast("long"), F.lit(int(n_meters)).cast("long").alias("n_meters")
+    return _written(spark, counts, _rows_per_meter).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows"), F.count_distinct("meter_id").alias("n_meters")
     )
 
 
