@@ -66,7 +66,7 @@ def test_segmentation_is_a_fixed_point(spark, sf_mid, scaled):
 
 
 def test_classifier_gradient_on_training_meters(spark, sf_mid):
-    table, model = models._fitted(spark, sf_mid)
+    table, model = models.fit_residences(spark, sf_mid)
     train = table.where(F.col("split") == "train").orderBy("meter_id").collect()
     y = np.array([r.label for r in train], dtype=float)
     z = []
