@@ -1,25 +1,23 @@
 """Verdicts on urls: given rules first, then a tree of path templates learned from the ruled urls.
 
-The tree starts with one node per host. Level by level, a path segment keeps a branch of its own if
-it is a fixed part of many urls and its share of blocked urls differs clearly from its siblings';
-variable segments (ids, slugs) and branches that the labels do not tell apart become the wildcard
-``*``. A template's blocked share is smoothed towards that of the template above it, up to the
+The tree starts with one node per host and goes as deep as the paths do. Level by level, a path segment
+keeps a branch of its own if its ruled urls are blocked clearly more or less often than those of the
+whole node; ruled branches without a clear difference (ids, slugs) become the wildcard ``*``. Branches
+without any ruled url stay with the template above, so no sibling that the rules tell apart decides
+for them. A template's blocked share is smoothed towards that of the template above it, up to the
 share of all labelled urls, and templates above one half are rejected.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattscope.llm.tables import stored
 
-#: Levels of path segments in the tree; what lies deeper belongs to the template above.
-DEPTH = 3
-#: A segment needs this share of its node's urls to be a fixed part of them.
-FIXED_SHARE = 0.01
 #: Standard errors by which a branch must differ from its node to stay apart.
 CLEAR = 3.0
 #: Labelled urls that the template above counts for.
@@ -68,8 +66,14 @@ def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return out
 
 
-def _smoothed(above: Column) -> Column:
-    return (F.col("blocked") + PRIOR * above) / (F.col("labelled") + PRIOR)
+def _smoothed(blocked: Column, labelled: Column, above: Column) -> Column:
+    return (blocked + PRIOR * above) / (labelled + PRIOR)
+
+
+def _clear(blocked: Column, labelled: Column, above: Column) -> Column:
+    """Whether these labelled urls show another blocked share than the template above."""
+    share = _smoothed(blocked, labelled, above)
+    return F.abs(share - above) > CLEAR * F.sqrt(share * (1 - share) / (labelled + PRIOR))
 
 
 def template_shares(urls: DataFrame) -> DataFrame:
@@ -78,30 +82,35 @@ def template_shares(urls: DataFrame) -> DataFrame:
     ``urls`` has key, host, path and label (1 blocked, 0 allowed, NULL unknown). Without any label
     the share is one half.
     """
-    counts = [F.count("*").alias("n"), F.count("label").alias("labelled"), F.coalesce(F.sum("label"), F.lit(0)).alias("blocked")]
-    every = urls.agg(F.count("label").alias("labelled"), F.coalesce(F.sum("label"), F.lit(0)).alias("blocked")).first()
-    overall = (every["blocked"] + 1) / (every["labelled"] + 2)
+    labelled, blocked, above, share = (F.col(c) for c in ("labelled", "blocked", "above", "share"))
+    counts = [F.count("label").alias("labelled"), F.coalesce(F.sum("label"), F.lit(0)).alias("blocked")]
+    every = urls.agg(*counts).first()
+    overall = F.lit((every["blocked"] + 1) / (every["labelled"] + 2))
     parts = F.split(F.regexp_replace("path", "^/", ""), "/")
     rows = urls.select("key", "label", F.col("host").alias("template"), parts.alias("parts"))
-    nodes = rows.groupBy("template").agg(*counts).withColumn("share", _smoothed(F.lit(overall)))
-    for level in range(DEPTH):
-        segment = F.coalesce(F.get("parts", F.lit(level)), F.lit(""))
-        rows = rows.withColumn("segment", segment)
-        branches = rows.groupBy("template", "segment").agg(*counts)
-        above = nodes.select("template", F.col("n").alias("all"), F.col("share").alias("above"))
-        error = F.sqrt(F.col("above") * (1 - F.col("above")) / F.greatest("labelled", F.lit(1)))
-        apart = (F.col("n") >= FIXED_SHARE * F.col("all")) & (F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - F.col("above")) > CLEAR * error)
-        apart &= F.col("labelled") > 0
-        branches = branches.join(above, "template").withColumn("name", F.when(apart, F.col("segment")).otherwise("*"))
-        branches = stored(branches.withColumn("next", F.concat_ws("/", "template", "name")), "url-branches")
-        nodes = branches.groupBy("next").agg(
-            F.sum("n").alias("n"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"), F.first("above").alias("above")
-        ).select(F.col("next").alias("template"), "n", "labelled", "blocked", _smoothed(F.col("above")).alias("share"))
-        kept = branches.filter("name <> '*'").select("template", "segment", "next")
-        rows = rows.join(kept, ["template", "segment"], "left").withColumn(
-            "template", F.coalesce("next", F.concat("template", F.lit("/*")))
-        ).drop("next", "segment")
-    return rows.select("key", "template").join(nodes.select("template", "share"), "template")
+    nodes = rows.groupBy("template").agg(*counts).withColumn("share", _smoothed(blocked, labelled, overall))
+    # A node is done when not even all its blocked or all its allowed urls would make a clear branch.
+    divisible = (blocked > 0) & (blocked < labelled) & (_clear(blocked, blocked, share) | _clear(F.lit(0), labelled - blocked, share))
+    placed, templates, level = [], [], 0
+    while True:
+        nodes = stored(nodes, "url-templates")
+        templates.append(nodes.select("template", "share"))
+        divided = nodes.filter(divisible).select("template", share.alias("above"))
+        if divided.isEmpty():
+            placed.append(rows.select("key", "template"))
+            break
+        rows = rows.withColumn("segment", F.get("parts", F.lit(level)))
+        branches = rows.filter("segment is not null").groupBy("template", "segment").agg(*counts).filter(labelled > 0).join(divided, "template")
+        name = F.when(_clear(blocked, labelled, above), F.col("segment")).otherwise("*")
+        branches = stored(branches.withColumn("next", F.concat_ws("/", "template", name)), "url-branches")
+        rows = stored(rows.join(branches.select("template", "segment", "next"), ["template", "segment"], "left"), "url-places")
+        placed.append(rows.filter("next is null").select("key", "template"))
+        rows = rows.filter("next is not null").select("key", "label", F.col("next").alias("template"), "parts")
+        nodes = branches.groupBy(F.col("next").alias("template")).agg(
+            F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"), F.first("above").alias("above")
+        ).select("template", "labelled", "blocked", _smoothed(blocked, labelled, above).alias("share"))
+        level += 1
+    return reduce(DataFrame.union, placed).join(reduce(DataFrame.union, templates), "template")
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, page_id: str = "page_id", url: str = "url") -> DataFrame:
