@@ -36,9 +36,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without text in any language go."""
+    """Documents without a letter go, and long ones that show no sign of any language the corpus is labelled with.
+
+    Short texts stay, as they may be too short to tell; without labels, every text with a letter stays.
+    """
     model = language.fit_languages(docs, docs.select("doc_id", F.col("lang").alias("label")))
-    return _judged(docs, lambda df, i, t, also: language.identify_languages(df, model, i, t, also), F.col("lang_pred") != language.UNDETERMINED)
+    return _judged(docs, lambda df, i, t, also: language.identify_languages(df, model, i, t, also), F.col("readable"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -26,6 +26,10 @@ FEATURES = 1 << 13
 #: Most labelled documents to learn from; their vectors are fitted on the driver.
 MOST_EXAMPLES = 4000
 UNDETERMINED = "und"
+#: From so many n-grams on (about 300 characters), a text in a learned language shows signs of it.
+LONG = 900
+#: Signs of a language, from 0 to 1, that a long text needs to be readable.
+LEAST_SIGNS = 0.1
 
 
 def ngram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,11 +66,24 @@ class LanguageModel:
     weights: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
+    least_signs: float = 0.0
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
         """Probability of each language, one row per text."""
         return softmax((_vectors(counts, self.idf) @ self.weights + self.bias) / self.temperature)
 
+    def signs(self, scores: np.ndarray) -> np.ndarray:
+        """How clearly each text itself tells its language: 0 if it leaves all as likely as an empty text does, 1 if one is certain."""
+        even = scores / softmax(self.bias / self.temperature)
+        even /= even.sum(axis=1, keepdims=True)
+        return 1 + (even * np.log(even + 1e-12)).sum(axis=1) / np.log(len(self.languages))
+
+    def readable(self, counts: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """False for long texts without signs of any language. Of two languages, an even mix looks like neither, so three are needed."""
+        if len(self.languages) < 3:
+            return np.ones(len(counts), bool)
+        return (counts.sum(axis=1) < LONG) | (self.signs(scores) >= self.least_signs)
+
 
 def fit_leader(x: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, width: int, classes: int, passes: int = 3, rate: float = 1.0, l1: float = 0.02, l2: float = 0.1) -> np.ndarray:
     """Follow-the-regularised-leader over sparse rows (places, values); returns width x classes weights."""
@@ -122,28 +139,35 @@ def fit_languages(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES)
     logits = np.array([v @ learned[at] for (at, v), a in zip(scaled, aside, strict=True) if a]).reshape(-1, len(names))
     heats = np.geomspace(0.05, 5, 60)
     losses = [-np.log(softmax(logits / t)[np.arange(len(logits)), label[aside]] + 1e-12).sum() + 0.01 * abs(np.log(t)) for t in heats]
-    return LanguageModel(names, idf, learned[:-1].astype(np.float32), learned[-1].astype(np.float32), float(heats[int(np.argmin(losses))]))
+    model = LanguageModel(names, idf, learned[:-1].astype(np.float32), learned[-1].astype(np.float32), float(heats[int(np.argmin(losses))]))
+    long = np.array([counts.sum() >= LONG for _, counts in rows])[aside]
+    if len(names) > 2 and long.any():  # a model that hardly knows its own examples rejects nothing
+        model.least_signs = min(LEAST_SIGNS, float(np.quantile(model.signs(softmax(logits[long] / model.temperature)), 0.01)) / 2)
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text", also: Sequence[str] = ()) -> DataFrame:
-    """Predict the language of every whole text: doc_id, lang_pred, score, and the columns ``also``.
+    """Predict the language of every whole text: doc_id, lang_pred, score, readable, and the columns ``also``.
 
-    A NULL text or one without any letter is ``und`` with score 0.
+    A NULL text or one without any letter is ``und`` with score 0 and not readable; nor is a long text
+    whose probabilities are about those of an empty one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(1)):
                 counts, lettered = ngram_counts(strings(batch.column(1).slice(part.lo, part.hi - part.lo)))
+                readable = lettered.copy()
                 names, best = np.full(len(counts), UNDETERMINED, object), np.zeros(len(counts))
                 if model.languages:
                     scores = model.scores(counts)
                     names[lettered] = np.array(model.languages, object)[scores.argmax(axis=1)][lettered]
                     best[lettered] = scores.max(axis=1)[lettered]
+                    readable &= model.readable(counts, scores)
                 rest = [c.slice(part.lo, part.hi - part.lo) for c in (batch.column(0), *batch.columns[2:])]
                 yield pa.RecordBatch.from_arrays(
-                    [rest[0], pa.array(names, pa.string()), pa.array(best), *rest[1:]], ["doc_id", "lang_pred", "score", *also]
+                    [rest[0], pa.array(names, pa.string()), pa.array(best), pa.array(readable), *rest[1:]], ["doc_id", "lang_pred", "score", "readable", *also]
                 )
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return with_columns(docs, doc_id, text, also).mapInArrow(run, f"doc_id {kind}, lang_pred string, score double{schema_of(docs, also)}")
+    return with_columns(docs, doc_id, text, also).mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, readable boolean{schema_of(docs, also)}")
