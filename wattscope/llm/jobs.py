@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattscope.llm import encoding, fingerprints, language, language_model, overlap, token_files, toxicity
+from wattscope.llm import alignment, chat, encoding, fingerprints, language, language_model, overlap, token_files, toxicity
 from wattscope.llm.near_duplicates import near_duplicates
 from wattscope.llm.samples import part_of
+from wattscope.llm.search import search_documents
 from wattscope.llm.shards import shard_documents
 from wattscope.llm.tables import table
 from wattscope.llm.urls import judge_urls
@@ -86,3 +87,26 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     aside = part_of("doc_id", 5) == 1
     scored = language_model.score_texts(docs, docs.filter(~aside))
     return scored.select("doc_id", aside.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How far byte pairs and word pieces cut each document alike, and how usual its token pairs are."""
+    bytes_of = encoding.vocabulary(tokenizer_dir, token_files.BYTE_VOCABULARY)
+    return alignment.align_tokenizers(table(spark, tables_dir, "documents"), bytes_of, alignment.piece_model(tokenizer_dir)).documents()
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text) for training and read them back, as digests."""
+    chats = chat.format_chats(turns.withColumn("parts", chat.text_part("text")))
+    read = chats.select("conv_id", chat.formatted().alias("formatted"), chat.learned_text().alias("learned")).withColumn("turns", chat.read_turns("formatted"))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines.cast("binary"), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
