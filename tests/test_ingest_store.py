@@ -157,7 +157,7 @@ def test_stop_inside_first_batch_rebuilds_it(spark, sf_small):
     # of its rows are in the table, and its done marker is missing.
     write_marker(spark, f"{root}/_first", "initial")
     D.build_daily(clean_readings(readings)).limit(10).withColumn("bucket", F.lit(0)).withColumn(
-        "sum_kw", F.lit(None).cast("decimal(28,6)")
+        "sum_kw", F.lit(None).cast("decimal(34,6)")
     ).withColumn("n_values", F.lit(0).cast("long")).write.partitionBy("bucket").parquet(f"{root}/table")
     s = store.DailyStore(spark, root, buckets=4)
     s.apply(readings, "initial")

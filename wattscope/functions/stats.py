@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from wattscope.config import STEP_MINUTES
 
 # Scale of the exact decimal sums: values are rounded to 6 decimals before summing.
-EXACT = "decimal(18,6)"
+EXACT = "decimal(24,6)"
+# No meter draws as much; such values and infinities count as missing, as they would not fit the sums.
+TOO_LARGE = 1e18
 # Scale for energies: power with 6 decimals times a part of an hour has more of them.
-EXACT_ENERGY = "decimal(22,10)"
+EXACT_ENERGY = "decimal(30,10)"
 
 
 def exact(c: str | Column) -> Column:

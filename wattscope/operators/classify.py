@@ -54,8 +54,10 @@ def _standardised(df: DataFrame, model_medians, model_scaler, keep) -> DataFrame
 
 
 def fit(train: DataFrame, cols=FEATURES, seed: int = SEED, tol: float = 1e-10) -> ResidenceModel:
-    """Fit on training rows with meter_id, label and the feature columns."""
+    """Fit on training rows with meter_id, label and the feature columns; without rows, every score is 0.5."""
     keep = ("meter_id", "label")
+    if train.isEmpty():
+        return ResidenceModel(tuple(cols), dict.fromkeys(cols, 0.0), dict.fromkeys(cols, (0.0, 1.0)), [0.0] * len(cols), 0.0)
     medians = fit_medians(train, cols)
     imputed = impute(train, medians, keep=keep)
     scaler = fit_scaler(imputed, cols)

@@ -75,7 +75,7 @@ def daily_partials(readings: DataFrame) -> DataFrame:
 def merge_partials(partials: DataFrame) -> DataFrame:
     """Combine partial rows of the same meter-day (e.g. from several batches)."""
     return partials.groupBy("meter_id", "date").agg(
-        F.sum("sum_kw").cast("decimal(28,6)").alias("sum_kw"),  # the type of a single batch's sum
+        F.sum("sum_kw").cast("decimal(34,6)").alias("sum_kw"),  # the type of a single batch's sum
         F.sum("n_values").alias("n_values"),
         F.max("daily_max_kw").alias("daily_max_kw"),
         F.sum("n_steps").alias("n_steps"),

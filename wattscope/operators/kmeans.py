@@ -7,25 +7,25 @@ the same pass over the points:
 
 * the current centres of all runs are model-sized (runs x k x features numbers)
   and travel with the task closure;
-* each task computes its points' squared distances to all centres with NumPy
-  (``mapInPandas``), assigns each point per run and emits only per (run, cluster)
-  counts and sums, so one iteration exchanges runs x k rows per task;
+* each task assigns its points per run with NumPy and emits only per (run, cluster)
+  counts and sums, so one iteration exchanges runs x k rows per task; points whose
+  assignment can't have changed are passed over (``lloyd``);
 * seeding is k-means++ with an exponential race: in each round the pick is the
   point with the smallest -ln(u) / D^2, where u is a hash of (run seed, round,
   meter_id), so a run's result depends on its seed and the points only, never on
   their order, their partitioning or the other runs batched with it.
 
-Runs iterate until no centre moves (an exact fixed point, so every meter is
-assigned to the nearest mean of its cluster), however long that takes. Sums are
-added up as integers in units of 2**-30, so neither the order of the points nor
-their partitioning changes a centre.
+A centre that loses all its points moves to the point farthest from any centre, so a
+run has k clusters unless there are fewer distinct points. Runs iterate until no
+centre moves (an exact fixed point, so every meter is assigned to the nearest mean of
+its cluster), however long that takes. Sums are exact, so neither the order of the
+points nor their partitioning changes a centre.
 """
 
 from __future__ import annotations
 
 import sys
 from dataclasses import dataclass, field
-from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattscope.config import FEATURES, SEED
+from wattscope.operators.lloyd import Steps
 from wattscope.session import shared_dir
 
 # Task functions ship by value, so executors need NumPy and pandas, not this package.
@@ -42,8 +43,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Points per distance block inside a task (block memory: rows x centres x features doubles).
 _CHUNK = 256
 _MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
-# Units of the integer sums of coordinates and of squared distances.
-_UNIT, _SQUARE_UNIT = float(1 << 30), float(1 << 40)
 
 
 def points_frame(scaled: DataFrame, cols=FEATURES) -> DataFrame:
@@ -159,76 +158,33 @@ def _seed_runs(points: DataFrame, runs: list[Run]) -> None:
             runs[i].centers.append(x)
 
 
-def _partial_sums(points: DataFrame, center_sets: list[list[list[float]]], dims: int) -> list:
-    """Per (run, cluster): point count, summed squared distance and coordinate sums."""
-    centres, offsets = _stacked(center_sets)
-
-    def assign_and_sum(batches):
-        for pdf in batches:
-            x, ids = _matrix(pdf)
-            if len(ids) == 0:
-                continue
-            d2 = sq_distances(x, centres)
-            units = np.rint(x * _UNIT).astype(np.int64)
-            rows = []
-            for j, (lo, hi) in enumerate(offsets):
-                block = d2[:, lo:hi]
-                a = block.argmin(axis=1)
-                m = block[np.arange(len(a)), a]
-                k = hi - lo
-                n = np.bincount(a, minlength=k)
-                order = np.argsort(a, kind="stable")
-                found = np.nonzero(n)[0]
-                first = (np.cumsum(n) - n)[found]
-                squares = np.rint(m * _SQUARE_UNIT).astype(np.int64)[order]
-                high, low = (np.add.reduceat(v, first) for v in (squares >> 20, squares & 0xFFFFF))
-                ss = [Decimal((int(h) << 20) + int(v)) for h, v in zip(high, low, strict=True)]
-                sums = np.add.reduceat(units[order], first, axis=0)
-                rows += [(j, int(c), int(n[c]), q, s.tolist()) for c, q, s in zip(found, ss, sums, strict=True)]
-            yield pd.DataFrame(rows, columns=["run", "c", "n", "ss", "s"])
-
-    return (
-        points.mapInPandas(assign_and_sum, "run int, c int, n long, ss decimal(30,0), s array<long>")
-        .groupBy("run", "c")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum("ss").alias("ss"),
-            *[F.sum(F.col("s")[t].cast("decimal(20,0)")).alias(f"s{t}") for t in range(dims)],
-        )
-        .collect()
-    )
-
-
-def _lloyd(points: DataFrame, runs: list[Run], dims: int, max_iter: int | None) -> None:
+def _lloyd(steps: Steps, runs: list[Run], max_iter: int | None) -> None:
+    """Move every run's centres to the means of their points until none moves."""
     seen: list[set[int]] = [set() for _ in runs]
     while active := [i for i, r in enumerate(runs) if not r.converged]:
         if max_iter is not None and runs[active[0]].iterations >= max_iter:
             raise RuntimeError(f"{len(active)} runs still move after {max_iter} iterations")
-        per_run: dict[int, dict[int, tuple]] = {}
-        for row in _partial_sums(points, [runs[i].centers for i in active], dims):
-            per_run.setdefault(row["run"], {})[row["c"]] = row
-        for j, i in enumerate(active):
+        sums = steps.sums({i: runs[i].centers for i in active})
+        moved: dict[int, list[list[float]]] = {}
+        row = 0
+        for i in active:
             r = runs[i]
-            got = per_run.get(j, {})
-            new_centers, sizes, within = [], [], []
-            for c, old in enumerate(r.centers):
-                row = got.get(c)
-                if row is None:
-                    new_centers.append(old)
-                    sizes.append(0)
-                    within.append(0.0)
-                else:
-                    n = row["n"]
-                    new_centers.append([float(row[f"s{t}"]) / _UNIT / n for t in range(dims)])
-                    sizes.append(int(n))
-                    within.append(float(row["ss"]) / _SQUARE_UNIT)
+            rows = range(row, row + len(r.centers))
+            row = rows.stop
+            r.sizes = [int(sums.n[j]) for j in rows]
+            moved[i] = [sums.mean(j) if sums.n[j] else old for j, old in zip(rows, r.centers, strict=True)]
             r.iterations += 1
-            r.sizes, r.within = sizes, within
-            mark = hash(tuple(map(tuple, new_centers)))
-            if new_centers == r.centers or mark in seen[i]:  # a repeat: points as near to two centres take turns
+        emptied = {i: moved[i] for i in active if 0 in runs[i].sizes}
+        for i, (distance, x) in (steps.farthest(emptied) if emptied else {}).items():
+            if distance > 0:  # else every point stands on a centre, and there are fewer distinct points than centres
+                moved[i][runs[i].sizes.index(0)] = x
+        for i in active:
+            r, centers = runs[i], moved[i]
+            mark = hash(tuple(map(tuple, centers)))
+            if centers == r.centers or mark in seen[i]:  # a repeat: points as near to two centres take turns
                 r.converged = True
             seen[i].add(mark)
-            r.centers = new_centers
+            r.centers = centers
 
 
 def fit_runs(points: DataFrame, runs: list[Run], max_iter: int | None = None) -> list[Run]:
@@ -238,12 +194,15 @@ def fit_runs(points: DataFrame, runs: list[Run], max_iter: int | None = None) ->
     """
     shared_dir(points.sparkSession)
     points = points.select("meter_id", "x").checkpoint(eager=True)
-    first = points.select(F.size("x")).first()
-    if first is None:
+    largest = F.max(F.array_max(F.transform("x", F.abs)))
+    dims, reach = points.agg(F.max(F.size("x")), largest).first()
+    if dims is None:
         return runs
-    dims = int(first[0])
+    steps = Steps(points, int(dims), float(reach or 0))
     _seed_runs(points, runs)
-    _lloyd(points, runs, dims, max_iter)
+    _lloyd(steps, runs, max_iter)
+    for i, within in steps.within({i: r.centers for i, r in enumerate(runs)}).items():
+        runs[i].within = within
     for r in runs:
         _renumber(r)
     return runs

@@ -144,6 +144,8 @@ def nearest_centroid_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
         .orderBy("cluster")
         .collect()
     )
+    if not centres:  # nothing is labelled yet
+        return points.select("meter_id", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance"))
     numbers = [int(r.cluster) for r in centres]
     vectors = [[float(r[f"c{i}"]) for i in range(len(FEATURES))] for r in centres]
     a = K.assign(points, vectors)
@@ -168,7 +170,10 @@ def silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silhouette_sampled(
     spark: SparkSession, tables_dir: str, sample_size: int = 2000, seed: int = SEED
 ) -> DataFrame:
-    return S.silhouette_sampled(_stored_points(spark, tables_dir), sample_size, seed)
+    scores = S.silhouette_sampled(_stored_points(spark, tables_dir), sample_size, seed)
+    return scores.agg(  # one row, also when no assigned meter has features
+        F.coalesce(F.max("n_sampled"), F.lit(0)).cast("long").alias("n_sampled"), F.max("silhouette_est").alias("silhouette_est")
+    )
 
 
 def pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:

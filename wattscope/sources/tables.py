@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattscope.functions.stats import TOO_LARGE
+
 READINGS_SCHEMA = "meter_id long, ts timestamp, power_kw double, received_at timestamp"
 
 
@@ -22,9 +24,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def clean_power(df: DataFrame) -> DataFrame:
-    """NaN readings become NULL: they mean "no value", and NaN would compare true in Spark."""
+    """NaN becomes NULL, as it means "no value" and would compare true in Spark; so do infinite and impossibly large values."""
     p = F.col("power_kw")
-    return df.withColumn("power_kw", F.when(~F.isnan(p), p))
+    return df.withColumn("power_kw", F.when(~F.isnan(p) & (F.abs(p) < TOO_LARGE), p))
 
 
 def clean_readings(df: DataFrame) -> DataFrame:
