@@ -25,7 +25,7 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(_CONF, None) or sc.getConf().get(_CONF, None)
     if not configured:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError(f"set {_CONF} to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="wattscope-")
     sc.setCheckpointDir(configured)
