@@ -13,13 +13,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattscope.llm.membership import listed_rows
 from wattscope.llm.sketches import MAX_ROWS, shingle_sets
+from wattscope.llm.tables import stored
 from wattscope.llm.texts import mix, seeded, text_slices
 
 BITS = 256
+#: Fingerprints at most this many bits apart are near: texts with a cosine of about 0.99 or more.
+RADIUS = 11
 _VOTES = np.where(np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1, 1, -1).astype(np.float32)
 
 
@@ -60,30 +64,60 @@ def fingerprint_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     return docs.select(doc_id, text).mapInArrow(run, f"doc_id {docs.schema[doc_id].dataType.simpleString()}, fingerprint string")
 
 
-def near_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = 7) -> DataFrame:
-    """All pairs of different fingerprints at most ``radius`` bits apart: query, fingerprint, distance.
+def _blocks(radius: int) -> list[tuple[int, int, int]]:
+    """Word, lowest bit and mask of each block: at least ``radius`` + 1 of them, so that one must be equal."""
+    share = max(2, radius // 4 + 1)
+    cuts = [64 * k // share for k in range(share + 1)]
+    return [(w, low, (1 << high - low) - 1) for w in range(4) for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
 
-    Both tables have a column ``fingerprint``. The bits are cut into radius + 1 blocks (``radius`` is
-    at most 15, so that a block keeps 16 bits), of which at least one must be equal; there is one
-    table per block, with that block moved to the front as the key. Equal fingerprints are looked up
-    once: join the result with the documents to have them all. NULL fingerprints match nothing.
+
+def near_documents(prints: DataFrame, asked: Column, radius: int = RADIUS) -> DataFrame:
+    """For each row that ``asked`` selects, how many other rows have a fingerprint at most ``radius`` bits away.
+
+    ``prints`` has the columns doc_id and fingerprint. Returns the selected rows with two more columns:
+    near_docs, and nearest_doc, the id of the nearest of them (the smallest id if several are as near;
+    another row with the same fingerprint comes first, and one that repeats the id, or has none, counts
+    under the row's own id). Repeated rows count one by one.
+
+    The 256 bits are cut into more than ``radius`` blocks, so near fingerprints agree in one block at
+    least. Each block has a table with that block moved to the front as its key, and pairs that meet in
+    several tables count in the first. All pairs within the radius are found. Equal fingerprints are
+    looked up once for all their rows. A wider radius (15 at most) has shorter blocks, in which more
+    unrelated fingerprints meet. Texts without words, and NULL fingerprints, are near nothing.
     """
-    digits = BITS // 4
-    cuts = [digits * k // (radius + 1) for k in range(radius + 2)]
     if not 0 <= radius <= 15:
         raise ValueError("radius must lie between 0 and 15")
-
-    def tables(df: DataFrame, name: str) -> DataFrame:
-        blocks = [F.struct(F.lit(k).alias("block"), F.substring("fingerprint", a + 1, b - a).alias("value")) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
-        return df.select("fingerprint").distinct().select(F.col("fingerprint").alias(name), F.inline(F.array(*blocks)))
-
-    words = range(0, digits, 16)
-    distance = sum(
-        (F.bit_count(F.conv(F.substring("query", w + 1, 16), 16, -10).cast("long").bitwiseXOR(F.conv(F.substring("fingerprint", w + 1, 16), 16, -10).cast("long"))) for w in words),
-        F.lit(0),
+    own, other = [f"_own{w}" for w in range(4)], [f"_other{w}" for w in range(4)]
+    bits = [F.conv(F.substring("fingerprint", 16 * w + 1, 16), 16, -10).cast("long") for w in range(4)]
+    rows = prints.withColumn("_asked", F.coalesce(asked, F.lit(False))).withColumns(dict(zip(own, bits, strict=True)))
+    groups = stored(
+        rows.filter(F.col("fingerprint") != "0" * (BITS // 4)).groupBy(*own)
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("_asked").alias("asked")),
+        "fingerprints",
+    )
+    blocks = _blocks(radius)
+
+    def tables(df: DataFrame, names: list[str], *also: str) -> DataFrame:
+        keys = [F.shiftrightunsigned(names[w], low).bitwiseAND(mask) * len(blocks) + k for k, (w, low, mask) in enumerate(blocks)]
+        return df.select(*names, *also, F.explode(F.array(*keys)).alias("key"))
+
+    questions = tables(groups.filter("asked"), own)
+    answers = tables(groups.select(*[F.col(o).alias(n) for o, n in zip(own, other, strict=True)], "copies", "first", "last"), other, "copies", "first", "last")
+    differing = [F.col(o).bitwiseXOR(F.col(n)) for o, n in zip(own, other, strict=True)]
+    first_equal = F.coalesce(*[F.when(differing[w].bitwiseAND(F.shiftleft(F.lit(mask).cast("long"), low)) == 0, k) for k, (w, low, mask) in enumerate(blocks)])
+    distance = sum((F.bit_count(d) for d in differing[1:]), F.bit_count(differing[0]))
+    met = questions.join(listed_rows(answers, questions, "key"), "key").filter((distance <= radius) & (F.pmod("key", F.lit(len(blocks))) == first_equal))
+    same = distance == 0
+    found = met.groupBy(*own).agg(
+        F.sum("copies").alias("_near"), F.max(F.when(same, F.col("copies"))).alias("_copies"),
+        F.max(F.when(same, F.col("first"))).alias("_first"), F.max(F.when(same, F.col("last"))).alias("_last"),
+        F.min(F.when(~same, F.struct(distance.alias("distance"), F.col("first").alias("id")))).alias("_closest"),
+    )
+    copy = F.when(F.col("_first") == F.col("doc_id"), F.col("_last")).otherwise(F.col("_first"))
+    return rows.filter("_asked").join(found, own, "left").select(
+        *prints.columns, F.coalesce(F.col("_near") - 1, F.lit(0)).alias("near_docs"),
+        F.when(F.col("_copies") > 1, copy).otherwise(F.col("_closest.id")).alias("nearest_doc"),
     )
-    met = tables(queries, "query").join(tables(prints, "fingerprint"), ["block", "value"]).filter("query <> fingerprint")
-    return met.select("query", "fingerprint", distance.alias("distance")).filter(F.col("distance") <= radius).distinct()
 
 
 def _cut_points(docs: DataFrame, parts: int) -> list:

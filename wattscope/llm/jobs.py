@@ -10,7 +10,7 @@ from wattscope.llm.near_duplicates import near_duplicates
 from wattscope.llm.samples import part_of
 from wattscope.llm.search import search_documents
 from wattscope.llm.shards import shard_documents
-from wattscope.llm.tables import table
+from wattscope.llm.tables import stored, table
 from wattscope.llm.urls import judge_urls
 from wattscope.session import new_run_dir
 
@@ -46,8 +46,13 @@ def token_file_index(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
 
 def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprint every document, and show how fingerprints follow a half-replaced text."""
-    return fingerprints.follow_edits(table(spark, tables_dir, "documents"))
+    """Fingerprint every document, show how fingerprints follow a half-replaced text, and find near documents.
+
+    Every document whose id is divisible by 20 is looked up among all; the others have NULL near_docs.
+    """
+    followed = stored(fingerprints.follow_edits(table(spark, tables_dir, "documents")), "followed-edits")
+    asked = F.coalesce(F.col("doc_id") % 20 == 0, F.lit(False))
+    return fingerprints.near_documents(followed, asked).unionByName(followed.filter(~asked), allowMissingColumns=True)
 
 
 def even_shards(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
