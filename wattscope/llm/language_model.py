@@ -1,20 +1,24 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-A token is a word or the end of a text. Its context is the latest short word before it (words of up
-to three bytes are mostly function words and tell language and construction), hashed into one of
-``CONTEXTS`` classes. Every context is a restaurant whose customers are the tokens seen in it and
-whose dishes are words; each table it opens sends one customer to the restaurant of all words, which
-all contexts share as their parent and which rests on a uniform base over the known words and one
-unknown. Seats are drawn by Gibbs sweeps, and predictions are averaged over the last ones.
+A token is a word or the end of a text. Its context is the word before it, or the start of the text.
+Every context is a restaurant whose customers are the tokens seen in it and whose dishes are words;
+each table it opens sends one customer to the restaurant of all words, which all contexts share as
+their parent and which rests on a uniform base over the known words and one unknown. Seats are drawn
+by Gibbs sweeps, and predictions are averaged over the last ones.
+
+The number of restaurants grows with the root of the corpus, as its vocabulary does: previous words
+are dealt into that many classes by hash, so that rare ones may share a restaurant.
 
 How the work is spread: words are dealt into buckets by hash, so all counts and seats of a word lie
-in one bucket and sweeps need no exchange but a few sums per context. To score, tasks read the texts
-once and look frequent words up in a table of bounded size; all others travel to their bucket in
-packed arrays, are scored there, and return as sums per document.
+in one bucket and sweeps need no exchange but a few sums per context. Draws depend on the word, its
+context and the sweep alone, so scores are the same for any number of buckets. To score, tasks read
+the texts once and look frequent pairs of context and word up in a table of bounded size; all others
+travel to their bucket in packed arrays, are scored there, and return as sums per document.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,33 +32,34 @@ from pyspark.sql.pandas.types import to_arrow_type
 from wattscope.llm.tables import stored
 from wattscope.llm.texts import SPACED, Slice, mix, seeded, text_slices, words_of
 
-CONTEXTS = 64
-#: Bytes of a word that can be a context.
-SHORT = 3
-#: A word with at least this share of all tokens is frequent: 20,000 words at most.
-FREQUENT = 1 / 20_000
+#: A pair of context and word with at least this share of all tokens is frequent: 100,000 pairs at most.
+FREQUENT = 1 / 100_000
+#: Bytes of training text whose words one bucket holds at most.
+BUCKET_BYTES = 1 << 27
 #: Tokens counted, and tokens to be scored, that a task gathers before it sends them on.
 COUNT_TOKENS, SCORE_TOKENS = 1 << 22, 1 << 20
 #: Strength of the context restaurants and of their parent.
-CONTEXT_STRENGTH, PARENT_STRENGTH = 20.0, 10.0
+CONTEXT_STRENGTH, PARENT_STRENGTH = 8.0, 10.0
 #: Sweeps over all words to settle the sums they share, and sweeps averaged for predictions.
 SETTLING, AVERAGED = 3, 4
 
-_CLASS = np.uint64(CONTEXTS - 1)
 _END = seeded(1, 41)[0]
 
 
-def context_tokens(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+def context_classes(text_bytes: int) -> int:
+    """How many restaurants a corpus gets: a power of two near the root of its number of words."""
+    return 1 << max(6, round(math.log2(max(1, text_bytes / 6)) / 2))
+
+
+def context_tokens(part: Slice, contexts: int) -> tuple[np.ndarray, np.ndarray]:
     """Every token of a slice of texts: word hash with its context in the lowest bits, and row."""
     words = words_of(part, SPACED)
     n, rows = len(words.hashes), len(words.counts)
-    short = np.where(words.ends - words.starts <= SHORT, np.arange(n), -1)
-    latest = np.r_[-1, np.maximum.accumulate(short)] if n else np.array([-1])
-    classes = np.r_[mix(words.hashes) % np.uint64(CONTEXTS - 1) + np.uint64(1), np.uint64(0)]
+    classes = np.r_[mix(words.hashes) % np.uint64(contexts - 1) + np.uint64(1), np.uint64(0)]
     row = np.r_[np.repeat(np.arange(rows), words.counts), np.arange(rows)]
-    before = latest[np.r_[np.arange(n), words.rows[1:]]]
+    before = np.r_[np.arange(n), words.rows[1:]] - 1
     context = np.where(before >= words.rows[row], classes[before], np.uint64(0))
-    return (np.r_[words.hashes, np.full(rows, _END)] & ~_CLASS) | context, row
+    return (np.r_[words.hashes, np.full(rows, _END)] & ~np.uint64(contexts - 1)) | context, row
 
 
 def _bucket_cuts(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -77,7 +82,7 @@ def _binary(a: np.ndarray) -> bytes:
     return np.ascontiguousarray(a).tobytes()
 
 
-def count_tokens(docs: DataFrame, buckets: int) -> DataFrame:
+def count_tokens(docs: DataFrame, buckets: int, contexts: int) -> DataFrame:
     """Counts of all (word, context) pairs, one row per bucket: bucket, keys, counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,14 +96,14 @@ def count_tokens(docs: DataFrame, buckets: int) -> DataFrame:
                 [
                     pa.array([b for b, _, _ in spans], pa.int32()),
                     pa.array([_binary(keys[a:z]) for _, a, z in spans], pa.binary()),
-                    pa.array([_binary(counts[a:z].astype(np.int64)) for _, a, z in spans], pa.binary()),
+                    pa.array([_binary(counts[a:z].astype(np.uint32)) for _, a, z in spans], pa.binary()),
                 ],
                 ["bucket", "keys", "counts"],
             )
 
         for batch in batches:
             for part in text_slices(batch.column(0)):
-                held.append(context_tokens(part)[0])
+                held.append(context_tokens(part, contexts)[0])
                 size += len(held[-1])
                 if size >= COUNT_TOKENS:
                     yield sent()
@@ -108,7 +113,7 @@ def count_tokens(docs: DataFrame, buckets: int) -> DataFrame:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in _runs(batches):
-            keys, counts = _tally(np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in rows]), np.concatenate([np.frombuffer(r["counts"], np.int64) for r in rows]))
+            keys, counts = _tally(np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in rows]), np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in rows]).astype(np.int64))
             yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([_binary(keys)]), pa.array([_binary(counts)])], ["bucket", "keys", "counts"])
 
     schema = "bucket int, keys binary, counts binary"
@@ -142,6 +147,11 @@ class Restaurants:
     discount: float
     parent_discount: float
 
+    @property
+    def contexts(self) -> np.uint64:
+        """The bits of a key that hold its context."""
+        return np.uint64(len(self.customers) - 1)
+
     @property
     def base(self) -> float:
         """Probability of an unknown word in the parent restaurant."""
@@ -149,10 +159,11 @@ class Restaurants:
         return opened / (self.words + 1) / (PARENT_STRENGTH + self.tables.sum())
 
 
-def _seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+def _seat(customers: np.ndarray, pull: np.ndarray, discount: float, keys: np.ndarray, turn: int) -> np.ndarray:
     """Tables opened by customers who come one after another; ``pull`` is the weight of a new table.
 
-    Far down the queue, customers are seated in groups of about an eighth of those before them.
+    Far down the queue, customers are seated in groups of about an eighth of those before them: a group
+    opens its expected number of tables, rounded up or down at random.
     """
     tables = np.minimum(customers, 1).astype(np.float64)
     seated = 1
@@ -160,7 +171,8 @@ def _seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.rand
     while len(at):
         group = np.minimum(max(1, seated // 8), customers[at] - seated)
         chance = pull[at] / (pull[at] + seated - discount * tables[at])
-        tables[at] += rng.binomial(group, chance)
+        draw = (mix(keys[at] ^ seeded(1, turn << 32 | seated)) >> np.uint64(11)) * 2.0**-53
+        tables[at] += np.floor(group * chance + draw)
         seated += max(1, seated // 8)
         at = at[customers[at] > seated]
     return tables
@@ -169,25 +181,25 @@ def _seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.rand
 class BucketModel:
     """Seats of one bucket's words."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, shared: Restaurants, seed: int):
-        self.keys, self.counts, self.shared = keys, counts, shared
-        self.context = (keys & _CLASS).astype(np.int64)
-        names = keys & ~_CLASS
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, shared: Restaurants, turn: int = 0):
+        self.keys, self.counts, self.shared, self.turn = keys, counts, shared, turn
+        self.context = (keys & shared.contexts).astype(np.int64)
+        names = keys & ~shared.contexts
         first = np.flatnonzero(np.r_[True, names[1:] != names[:-1]])
         self.names, self.first = names[first], first
         self.word = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(keys)]))
         self.totals = np.add.reduceat(counts, first)
-        self.rng = np.random.default_rng(seed)
         self.parent = self.totals / max(1, shared.customers.sum())
 
     def sweep(self) -> tuple[np.ndarray, np.ndarray]:
         """Draw new tables for every dish in every context and in the parent; renew the parent's predictions."""
         s = self.shared
+        self.turn += 1
         pull = (CONTEXT_STRENGTH + s.discount * s.tables[self.context]) * self.parent[self.word]
-        tables = _seat(self.counts, pull, s.discount, self.rng)
+        tables = _seat(self.counts, pull, s.discount, self.keys, self.turn)
         guests = np.add.reduceat(tables, self.first)
         opened = (PARENT_STRENGTH + s.parent_discount * s.parent_tables) / (s.words + 1)
-        above = _seat(guests.astype(np.int64), np.full(len(guests), opened), s.parent_discount, self.rng)
+        above = _seat(guests.astype(np.int64), np.full(len(guests), opened), s.parent_discount, ~self.names, self.turn)
         self.parent = (guests - s.parent_discount * above + opened) / (PARENT_STRENGTH + s.tables.sum())
         return tables, above
 
@@ -204,7 +216,7 @@ class BucketModel:
     def lookup(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count and probability of each token."""
         s = self.shared
-        names, context = keys & ~_CLASS, (keys & _CLASS).astype(np.int64)
+        names, context = keys & ~s.contexts, (keys & s.contexts).astype(np.int64)
         at = np.minimum(np.searchsorted(self.names, names), len(self.names) - 1)
         known = self.names[at] == names
         pair = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
@@ -218,64 +230,62 @@ def _discount(singles: float, doubles: float) -> float:
     return float(np.clip(singles / max(1.0, singles + 2 * doubles), 0.05, 0.95))
 
 
-def settle(counts: DataFrame) -> Restaurants:
+def settle(counts: DataFrame, contexts: int) -> Restaurants:
     """Sweep over all buckets until the sums that they share have settled."""
-    names = ["customers", "tables", "above", "words", "one", "two", "one_above", "two_above"]
+    names = ["above", "words", "one", "two", "one_above", "two_above"]
 
     def run_with(shared: Restaurants | None, turn: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_pylist():
                     keys, own = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64)
-                    context = (keys & _CLASS).astype(np.int64)
-                    sums = np.zeros((len(names), CONTEXTS))
-                    sums[0] = np.bincount(context, own, CONTEXTS)
-                    sums[4, 0], sums[5, 0] = (own == 1).sum(), (own == 2).sum()
+                    context = (keys & np.uint64(contexts - 1)).astype(np.int64)
+                    ones = [(own == 1).sum(), (own == 2).sum()]
                     if shared is None:
-                        sums[1] = np.bincount(context, minlength=CONTEXTS)
-                        sums[2, 0] = sums[3, 0] = len(np.unique(keys & ~_CLASS))
+                        words = len(np.unique(keys & ~np.uint64(contexts - 1)))
+                        tables, sums = np.ones(len(keys)), [words, words, *ones, 0, 0]
                     else:
-                        model = BucketModel(keys, own, shared, 1000 * row["bucket"] + turn)
+                        model = BucketModel(keys, own, shared, 10 * turn)
                         model.sweep()
                         tables, above = model.sweep()
                         guests = np.add.reduceat(tables, model.first)
-                        sums[1] = np.bincount(context, tables, CONTEXTS)
-                        sums[2, 0], sums[3, 0] = above.sum(), len(above)
-                        sums[6, 0], sums[7, 0] = (guests == 1).sum(), (guests == 2).sum()
-                    yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS, dtype=np.int32)), *map(pa.array, sums)], ["context", *names])
+                        sums = [above.sum(), len(above), *ones, (guests == 1).sum(), (guests == 2).sum()]
+                    customers, tables = (np.r_[np.bincount(context, v, contexts), x] for v, x in ((own, np.zeros(len(names))), (tables, sums)))
+                    some = np.flatnonzero(tables)
+                    yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(customers[some]), pa.array(tables[some])], ["place", "customers", "tables"])
 
         return run
 
     shared = None
     for turn in range(SETTLING + 1):
-        rows = counts.mapInArrow(run_with(shared, turn), "context int, " + ", ".join(f"{n} double" for n in names))
-        got = np.zeros((CONTEXTS, len(names)))
-        for r in rows.groupBy("context").agg(*[F.sum(n).alias(n) for n in names]).collect():
-            got[r["context"]] = r[1:]
-        total = dict(zip(names, got.sum(axis=0), strict=True))
+        rows = counts.mapInArrow(run_with(shared, turn), "place int, customers double, tables double")
+        got = rows.groupBy("place").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).toArrow()  # one row per context
+        sums = np.zeros((2, contexts + len(names)))
+        sums[:, got["place"].to_numpy().astype(np.int64)] = [got["customers"].to_numpy(), got["tables"].to_numpy()]
+        total = dict(zip(names, sums[1, contexts:], strict=True))
         discount = _discount(total["one"], total["two"])
         above = _discount(total["one_above"], total["two_above"]) if turn else discount
-        shared = Restaurants(got[:, 0], got[:, 1], total["above"], int(total["words"]), discount, above)
+        shared = Restaurants(sums[0, :contexts], sums[1, :contexts], total["above"], int(total["words"]), discount, above)
     return shared
 
 
 def _frequent(counts: DataFrame, shared: Restaurants) -> pa.Table:
-    """Predictions of all pairs of frequent words; 1 / FREQUENT words at most."""
+    """Predictions of all frequent pairs of context and word; 1 / FREQUENT pairs at most."""
     least = FREQUENT * shared.customers.sum()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                model = BucketModel(np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64), shared, row["bucket"])
-                often = np.flatnonzero(model.totals >= least)
+                keys, own = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64)
+                often = keys[own >= least]
                 if len(often):
+                    of_words = np.isin(keys & ~shared.contexts, often & ~shared.contexts)  # words don't depend on each other
+                    model = BucketModel(keys[of_words], own[of_words], shared)
                     model.average()
-                    names = np.repeat(model.names[often], CONTEXTS) | np.tile(np.arange(CONTEXTS, dtype=np.uint64), len(often))
-                    _, chance = model.lookup(names)
-                    lists = pa.ListArray.from_arrays(np.arange(0, len(names) + 1, CONTEXTS, dtype=np.int32), pa.array(np.log10(chance).astype(np.float32)))
-                    yield pa.RecordBatch.from_arrays([pa.array(model.names[often].view(np.int64)), pa.array(model.totals[often]), lists], ["name", "total", "scores"])
+                    total, chance = model.lookup(often)
+                    yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(total), pa.array(np.log10(chance))], ["key", "total", "score"])
 
-    return counts.mapInArrow(run, "name long, total long, scores array<float>").orderBy("name").toArrow()
+    return counts.mapInArrow(run, "key long, total long, score double").toArrow()
 
 
 def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -287,14 +297,16 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     are scored one by one. Without training texts, every token is unknown.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = count_tokens(training.select(F.col(text).alias("text")), buckets)
-    shared = settle(counts)
+    training = training.select(F.col(text).alias("text"))
+    size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
+    contexts = context_classes(size)
+    counts = count_tokens(training, buckets, contexts)
+    shared = settle(counts, contexts)
     table = _frequent(counts, shared)
-    names = table["name"].to_numpy().view(np.uint64)
-    order = np.argsort(names)
-    names, totals = names[order], table["total"].to_numpy()[order]
-    scores = np.array(table["scores"].to_pylist(), np.float32).reshape(-1, CONTEXTS)[order]
+    usual = table["key"].to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(usual)
+    usual, totals, scores = usual[order], table["total"].to_numpy()[order], table["score"].to_numpy()[order]
     seen = int(shared.customers.sum())
     whole = seen + 0.5 * (shared.words + 1)
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -308,11 +320,11 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
         return {"run": run, "rows": _binary(rows.astype(np.int32)), "sums": _binary(np.array(sums))}
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Score frequent words and send the others to their buckets; each run of texts has a name."""
+        """Score frequent pairs and send the others to their buckets; each run of texts has a name."""
         number, held, size, tokens = 0, [], 0, 0
         for batch in batches:
             for part in text_slices(batch.column(1)):
-                keys, row = context_tokens(part)
+                keys, row = context_tokens(part, contexts)
                 held.append((keys, row + size, batch.column(0).slice(part.lo, part.hi - part.lo)))
                 size, tokens = size + part.hi - part.lo, tokens + len(keys)
                 if tokens >= SCORE_TOKENS:
@@ -324,15 +336,15 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     def questions(run: str, held: list[tuple], size: int) -> pa.RecordBatch:
         keys, row = (np.concatenate([h[k] for h in held]) for k in (0, 1))
         lengths = _binary(np.bincount(row, minlength=size))
-        place = np.minimum(np.searchsorted(names, keys & ~_CLASS), max(0, len(names) - 1))
-        often = names[place] == keys & ~_CLASS if len(names) else np.zeros(len(keys), bool)
+        order = np.argsort(keys)
+        keys, row = keys[order], row[order]
+        place = np.minimum(np.searchsorted(usual, keys), max(0, len(usual) - 1))
+        often = usual[place] == keys if len(usual) else np.zeros(len(keys), bool)
         place = place[often]
-        known = packed_sums(run, row[often], totals[place], scores[place, (keys[often] & _CLASS).astype(np.int64)], size)
+        known = packed_sums(run, row[often], totals[place], scores[place], size)
         ids = [i for h in held for i in h[2].to_pylist()]
         out = [{"bucket": size % buckets, "kind": 1, "keys": lengths, "ids": ids} | known]
-        keys, row = keys[~often], row[~often].astype(np.int32)
-        order = np.argsort(keys)
-        keys, row = keys[order], row[order]
+        keys, row = keys[~often], row[~often].astype(np.uint16 if size <= 1 << 16 else np.uint32)
         cuts = _bucket_cuts(keys, buckets)
         spans = [(b, slice(cuts[b], cuts[b + 1])) for b in range(buckets) if cuts[b + 1] > cuts[b]]
         out += [{"bucket": b, "kind": 2, "run": run, "keys": _binary(keys[s]), "rows": _binary(row[s])} for b, s in spans]
@@ -345,12 +357,13 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
             out = []
             for r in batch.to_pylist():
                 if r["kind"] == 0:
-                    model, bucket = BucketModel(np.frombuffer(r["keys"], np.uint64), np.frombuffer(r["rows"], np.int64), shared, r["bucket"]), r["bucket"]
+                    model, bucket = BucketModel(np.frombuffer(r["keys"], np.uint64), np.frombuffer(r["rows"], np.int64), shared), r["bucket"]
                     model.average()
                 elif r["kind"] == 1:
                     out.append({"run": r["run"], "rows": r["rows"], "sums": r["sums"], "tokens": r["keys"], "ids": r["ids"]})
                 else:
-                    keys, row = np.frombuffer(r["keys"], np.uint64), np.frombuffer(r["rows"], np.int32)
+                    keys = np.frombuffer(r["keys"], np.uint64)
+                    row = np.frombuffer(r["rows"], np.uint16 if len(r["rows"]) == 2 * len(keys) else np.uint32).astype(np.int64)
                     if model and bucket == r["bucket"]:
                         count, chance = model.lookup(keys)
                     else:
@@ -386,5 +399,5 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
 
 def _unseen(shared: Restaurants, keys: np.ndarray) -> np.ndarray:
     """Probability of unknown words."""
-    context = (keys & _CLASS).astype(np.int64)
+    context = (keys & shared.contexts).astype(np.int64)
     return (CONTEXT_STRENGTH + shared.discount * shared.tables[context]) * shared.base / (CONTEXT_STRENGTH + shared.customers[context])
