@@ -35,13 +35,13 @@ from wattscope.llm.texts import SPACED, Slice, mix, seeded, text_slices, words_o
 #: A pair of context and word with at least this share of all tokens is frequent: 100,000 pairs at most.
 FREQUENT = 1 / 100_000
 #: Bytes of training text whose words one bucket holds at most.
-BUCKET_BYTES = 1 << 27
+BUCKET_BYTES = 1 << 24
 #: Tokens counted, and tokens to be scored, that a task gathers before it sends them on.
-COUNT_TOKENS, SCORE_TOKENS = 1 << 22, 1 << 20
+COUNT_TOKENS, SCORE_TOKENS = 1 << 21, 1 << 20
 #: Strength of the context restaurants and of their parent.
 CONTEXT_STRENGTH, PARENT_STRENGTH = 8.0, 10.0
 #: Sweeps over all words to settle the sums they share, and sweeps averaged for predictions.
-SETTLING, AVERAGED = 3, 4
+SETTLING, AVERAGED = 5, 4
 
 _END = seeded(1, 41)[0]
 
@@ -354,13 +354,12 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
         """Score the words of a bucket, whose counts come first."""
         model, bucket = None, None
         for batch in batches:
-            out = []
-            for r in batch.to_pylist():
+            for r in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):
                 if r["kind"] == 0:
                     model, bucket = BucketModel(np.frombuffer(r["keys"], np.uint64), np.frombuffer(r["rows"], np.int64), shared), r["bucket"]
                     model.average()
                 elif r["kind"] == 1:
-                    out.append({"run": r["run"], "rows": r["rows"], "sums": r["sums"], "tokens": r["keys"], "ids": r["ids"]})
+                    yield pa.RecordBatch.from_pylist([{"run": r["run"], "rows": r["rows"], "sums": r["sums"], "tokens": r["keys"], "ids": r["ids"]}], answered)
                 else:
                     keys = np.frombuffer(r["keys"], np.uint64)
                     row = np.frombuffer(r["rows"], np.uint16 if len(r["rows"]) == 2 * len(keys) else np.uint32).astype(np.int64)
@@ -368,8 +367,8 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
                         count, chance = model.lookup(keys)
                     else:
                         count, chance = np.zeros(len(keys)), _unseen(shared, keys)
-                    out.append(packed_sums(r["run"], row, count, np.log10(chance), int(row.max()) + 1) | {"tokens": None, "ids": None})
-            yield pa.RecordBatch.from_pylist(out, answered)
+                    sums = packed_sums(r["run"], row, count, np.log10(chance), int(row.max()) + 1)
+                    yield pa.RecordBatch.from_pylist([sums | {"tokens": None, "ids": None}], answered)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in _runs(batches):
