@@ -78,6 +78,21 @@ def test_file_ingest_takes_each_file_once(spark):
     assert SI.streamed_quarantine(spark, out).count() == 1
 
 
+def test_many_small_files_share_a_batch(spark):
+    landing, out = tempfile.mkdtemp(prefix="files-"), tempfile.mkdtemp(prefix="out-")
+    heads = ("ID;horodate;valeur", "valeur;id;Horodate", "ID;time;valeur")
+    # Made-up delivery files for the test: fields in two orders, and a header that can't be read.
+    for i in range(120):
+        row = "0.5;7;2024-01-01T00:00:00Z" if i % 3 == 1 else "7;2024-01-01T00:00:00Z;0.5"
+        with open(os.path.join(landing, f"d{i:03d}.csv"), "w", newline="") as f:
+            f.write(f"{heads[i % 3]}\r\n{row}\r\n\r\n")
+    got = SI.stream_ingest(spark, landing, out).collect()
+    assert sorted(r.file_name for r in got) == [f"d{i:03d}.csv" for i in range(120) if i % 3 < 2]
+    assert {(r.line_no, r.meter_id, r.power_kw) for r in got} == {(2, 7, 0.5)}
+    assert SI.streamed_quarantine(spark, out).count() == 80
+    assert [d for d in os.listdir(os.path.join(out, "parsed")) if d.startswith("batch_id=")] == ["batch_id=0"]
+
+
 def test_schema_of_reading_stream_is_fixed(spark):
     folder = tempfile.mkdtemp(prefix="empty-")
     stream = SR.reading_stream(spark, folder)

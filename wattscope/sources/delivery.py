@@ -6,7 +6,7 @@ UTC reading or goes to quarantine with a reason; empty lines are skipped. All of
 it is column expressions (regular expressions, and one ``try_to_timestamp`` of a
 normalised ISO form that carries the line's own UTC offset), in staged
 projections so that whole-stage code generation keeps each method small. The only
-exchange is the per-file header lookup, keyed by file name.
+exchange is the per-file header lookup, keyed by file name; whole files need none.
 """
 
 from __future__ import annotations
@@ -51,25 +51,13 @@ def _utc_instant(text: Column) -> Column:
     return F.when(text.rlike(_TS), F.try_to_timestamp(iso, F.lit(_ISO_FORMAT)))
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Per file: the 1-based positions of ID, horodate and valeur, NULL when the header is bad."""
-    head = lines.where(F.col("line_no") == 1).select(
-        "file_name",
-        F.transform(
-            F.split(F.regexp_replace(_strip_cr(F.col("line")), "^\ufeff", ""), ";", -1),
-            lambda f: F.lower(F.trim(f)),
-        ).alias("fields"),
-    )
-    ok = (F.size("fields") == 3) & (
-        F.array_sort("fields") == F.array(*[F.lit(f) for f in sorted(HEADER_FIELDS)])
-    )
-    return head.select(
-        "file_name",
-        *[
-            F.when(ok, F.array_position("fields", f).cast("int")).alias(f"_pos_{f}")
-            for f in HEADER_FIELDS
-        ],
+def _positions(header: Column) -> list[Column]:
+    """The 1-based positions of ID, horodate and valeur in a header line, NULL when it is bad."""
+    fields = F.transform(
+        F.split(F.regexp_replace(_strip_cr(header), "^\ufeff", ""), ";", -1), lambda f: F.lower(F.trim(f))
     )
+    ok = (F.size(fields) == 3) & (F.array_sort(fields) == F.array(*[F.lit(f) for f in sorted(HEADER_FIELDS)]))
+    return [F.when(ok, F.array_position(fields, f).cast("int")).alias(f"_pos_{f}") for f in HEADER_FIELDS]
 
 
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,9 +70,20 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parse_all(lines: DataFrame) -> DataFrame:
     """Every non-empty line with status 'readings' (typed columns set) or 'quarantine' (reason set)."""
-    body = lines.withColumn("_text", _strip_cr(F.col("line")))
+    headers = lines.where(F.col("line_no") == 1).select("file_name", *_positions(F.col("line")))
     # One header row per file (line 1 of a file is one row).
-    joined = lookup_join(body, _headers(lines), "file_name", "left", check_unique=False)
+    return _parse(lookup_join(lines, headers, "file_name", "left", check_unique=False))
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """``parse_all`` for (path, content) rows of whole files: each brings its own header, so nothing is joined."""
+    with_header = files.select("*", *_positions(F.substring_index("content", "\n", 1)))
+    return _parse(files_to_lines(with_header, *[f"_pos_{f}" for f in HEADER_FIELDS]))
+
+
+def _parse(lines: DataFrame) -> DataFrame:
+    """Lines with their file's field positions to typed readings and quarantined lines."""
+    joined = lines.withColumn("_text", _strip_cr(F.col("line")))
     # Staged projections keep each generated method small: fields, then typed
     # values, then the reason.
     fields = F.split(F.col("_text"), ";", -1)
@@ -130,12 +129,13 @@ def parse_all(lines: DataFrame) -> DataFrame:
     )
 
 
-def files_to_lines(files: DataFrame) -> DataFrame:
-    """(path, content) of whole files to (file_name, line_no, line), lines split on line feeds."""
+def files_to_lines(files: DataFrame, *keep: str) -> DataFrame:
+    """(path, content) of whole files to (file_name, line_no, line) and ``keep``, lines split on line feeds."""
     return files.select(
         F.regexp_extract(F.col("path"), r"([^/]+)$", 1).alias("file_name"),
         F.posexplode(F.split(F.col("content"), "\n", -1)).alias("_pos", "line"),
-    ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+        *keep,
+    ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line", *keep)
 
 
 def source_path() -> Column:
