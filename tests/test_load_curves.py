@@ -76,6 +76,15 @@ def test_gap_across_midnight_is_filled_up_to_the_limit(spark):
     assert got["02 02:00"] == (None, "missing")
 
 
+def test_slots_stay_sorted_and_are_never_held_in_a_table(spark):
+    feed = spark.createDataFrame([(1, _at(1), 1.0, _at(2))], READINGS_SCHEMA)
+    plan = complete_load_curves(feed)._jdf.queryExecution().executedPlan().toString()
+    nodes = [line.strip(" :+-*()0123456789").split("(")[0].split(" ")[0] for line in plan.splitlines()]
+    assert nodes.count("Window") == 1
+    assert nodes.count("Sort") == 2  # once per exchange
+    assert not [n for n in nodes if "HashAggregate" in n]
+
+
 def test_no_readings_no_slots(spark):
     assert complete_load_curves(spark.createDataFrame([], READINGS_SCHEMA)).count() == 0
 

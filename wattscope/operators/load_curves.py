@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattscope.config import STEP_MINUTES
@@ -26,34 +26,48 @@ def complete_load_curves(
     measured slots if those start at most ``max_gap`` apart ('interpolated'), else it has
     no value ('missing').
 
-    Repeats are reduced before rows are dealt by meter, so what one meter sends to a task
-    depends on the time span alone; all later steps keep that partitioning.
+    Rows are dealt by meter and slot until each slot has its value, so a meter with many rows
+    per slot is spread. After that one sort per meter serves all: each observed slot knows its
+    neighbours and fills the unobserved part of its day up to the next one.
     """
     step = step_minutes * _US_PER_MINUTE
     at = F.unix_micros("ts")
-    lowest, highest = F.min("power_kw"), F.max("power_kw")
+    # The maximum of a struct is taken from sorted rows, and these are sorted by slot already;
+    # a hash table with an entry per slot would need several times the memory.
+    lowest, highest = F.min("power_kw"), F.max(F.struct("power_kw"))["power_kw"]
+    rows = readings.select(*READING_COLUMNS, (at - F.pmod(at, F.lit(step))).alias("slot"))
     slots = (
-        reduce_latest(readings.select(*READING_COLUMNS))
-        .repartition("meter_id")
-        .groupBy("meter_id", (at - F.pmod(at, F.lit(step))).alias("slot"))
+        reduce_latest(rows.repartition("meter_id", "slot"))
+        .groupBy("meter_id", "slot")
         .agg(F.when(lowest == highest, lowest).otherwise(exact_avg("power_kw")).alias("kw"))
+        .withColumn("own", F.when(F.col("kw").isNotNull(), F.struct("slot", "kw")))
     )
-    day_start = F.col("slot") - F.pmod("slot", F.lit(_US_PER_DAY))
-    days = slots.groupBy("meter_id", day_start.alias("day")).agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "kw"))).alias("by_slot")
-    )
-    every_slot = F.sequence(F.col("day"), F.col("day") + F.lit(_US_PER_DAY - step), F.lit(step))
-    grid = days.select("meter_id", "by_slot", F.explode(every_slot).alias("slot")).select(
-        "meter_id", "slot", F.element_at("by_slot", F.col("slot")).alias("kw")
-    )
 
-    # The later neighbour is the last one seen in descending order: a frame that only grows,
-    # where "first value of the following rows" would rescan the rest of the meter per slot.
-    measured = F.last(F.when(F.col("kw").isNotNull(), F.struct("slot", "kw")), ignorenulls=True)
-    upto = (Window.unboundedPreceding, Window.currentRow)
-    by_meter = Window.partitionBy("meter_id")
-    near = grid.withColumn("a", measured.over(by_meter.orderBy("slot").rowsBetween(*upto))).withColumn(
-        "b", measured.over(by_meter.orderBy(F.desc("slot")).rowsBetween(*upto))
+    def beside(function: str, column: str) -> Column:
+        return F.expr(f"{function}({column}) IGNORE NULLS OVER (PARTITION BY meter_id ORDER BY slot)")
+
+    observed = slots.select(
+        "meter_id",
+        F.col("slot").alias("seen"),
+        "own",
+        beside("lag", "slot").alias("slot_before"),
+        beside("lead", "slot").alias("slot_after"),
+        beside("lag", "own").alias("before"),
+        beside("lead", "own").alias("after"),
+    )
+    # Slots before a day's first observed one belong to that one, all others to the last observed before them.
+    day_start = F.col("seen") - F.pmod("seen", F.lit(_US_PER_DAY))
+    day_end = day_start + F.lit(_US_PER_DAY - step)
+    first = F.when(F.col("slot_before") >= day_start, F.col("seen")).otherwise(day_start)
+    last = F.least(F.col("slot_after") - F.lit(step), day_end)
+    grid = observed.select("*", F.explode(F.sequence(first, last, F.lit(step))).alias("slot"))
+    slot, seen, own = F.col("slot"), F.col("seen"), F.col("own")
+    near = grid.select(
+        "meter_id",
+        "slot",
+        F.when(slot == seen, F.col("own.kw")).alias("kw"),
+        F.when(slot > seen, F.coalesce(own, F.col("before"))).otherwise(F.col("before")).alias("a"),
+        F.when(slot < seen, F.coalesce(own, F.col("after"))).otherwise(F.col("after")).alias("b"),
     )
     span = F.col("b.slot") - F.col("a.slot")
     share = F.try_divide((F.col("slot") - F.col("a.slot")).cast("double"), span.cast("double"))

@@ -206,10 +206,11 @@ class ReadingStore(_PartitionedStore):
 def reduce_latest(rows: DataFrame) -> DataFrame:
     """Per (meter_id, ts): greatest received_at; among those, the largest non-NULL power_kw.
 
-    The max of (received_at, power_kw) structs does both, since NULL orders lowest.
+    The max of (received_at, power_kw) structs does both, since NULL orders lowest. Other columns
+    are part of the key, and rows leave sorted by meter and these.
     """
     keep = [c for c in rows.columns if c not in ("meter_id", "ts", "received_at", "power_kw")]
-    return rows.groupBy("meter_id", "ts", *keep).agg(
+    return rows.groupBy("meter_id", *keep, "ts").agg(
         F.max(F.struct("received_at", "power_kw")).alias("_w")
     ).select("meter_id", "ts", F.col("_w.power_kw").alias("power_kw"), F.col("_w.received_at").alias("received_at"), *keep)
 
