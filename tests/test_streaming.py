@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattscope.operators import daily as D
 from wattscope.operators import features as FE
 from wattscope.operators import quality as Q
+from wattscope.operators.store import DailyStore
 from wattscope.sources.tables import READINGS_SCHEMA, clean_readings, read_readings
 from wattscope.streaming import ingest as SI
 from wattscope.streaming import readings as SR
@@ -124,3 +125,20 @@ def test_repeats_across_batches(spark, feed):
 
 def _sorted_with_nulls(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_a_batch_is_read_once_for_the_daily_store(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for pdf in frames:
+            rows.add(len(pdf))
+            yield pdf
+
+    store = DailyStore(spark, tempfile.mkdtemp(prefix="daily-"))
+    for i in range(2):
+        at = dt.datetime(2024, 3, 1 + i, tzinfo=UTC)
+        feed = spark.createDataFrame([(m, at, 1.0, at) for m in range(50)], READINGS_SCHEMA)
+        store.apply(feed.mapInPandas(counted, READINGS_SCHEMA), f"batch-{i}")
+    assert rows.value == 100
+    assert store.read().count() == 100

@@ -269,8 +269,11 @@ class DailyStore(_PartitionedStore):
     min_buckets = 8
 
     def apply(self, batch: DataFrame, name: str) -> None:
+        # Several steps need the batch's sums, which are far fewer than its readings.
+        sums = daily_partials(clean_readings(batch)).persist()
+
         def build():
-            new = daily_partials(clean_readings(batch))
+            new = sums
             if self._exists():
                 new = new.withColumn("bucket", self._bucket())
                 current = self._current(self._touched(new))
@@ -298,7 +301,10 @@ class DailyStore(_PartitionedStore):
             out = days.select(*DAILY_COLUMNS, "sum_kw", "n_values", "bucket")
             return out if untouched is None else out.unionByName(untouched.select(*out.columns))
 
-        self._commit(name, build)
+        try:
+            self._commit(name, build)
+        finally:
+            sums.unpersist()
 
     def read(self) -> DataFrame:
         if not self._exists():
@@ -321,8 +327,10 @@ class FeatureStore(_PartitionedStore):
     min_buckets = 8
 
     def refresh(self, daily_rows: DataFrame, meters: DataFrame, name: str) -> None:
+        aggregates = per_meter_aggregates(daily_rows).persist()
+
         def build():
-            fresh = per_meter_aggregates(daily_rows)
+            fresh = aggregates
             if not self._exists() and fresh.isEmpty():
                 return None
             if self._buckets is None:
@@ -337,7 +345,10 @@ class FeatureStore(_PartitionedStore):
             kept = current.join(meters, "meter_id", "left_anti")
             return fresh.unionByName(kept.select(*fresh.columns))
 
-        self._commit(name, build)
+        try:
+            self._commit(name, build)
+        finally:
+            aggregates.unpersist()
 
     def read(self) -> DataFrame:
         if not self._exists():

@@ -112,8 +112,11 @@ def stream_meter_features(spark: SparkSession, source_dir: str, out_dir: str, fi
     def sink(batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id:08d}"
         daily.apply(batch, name)
-        meters = clean_readings(batch).select("meter_id").distinct()
-        features.refresh(daily.read_meters(meters), meters, name)
+        meters = clean_readings(batch).select("meter_id").distinct().persist()
+        try:
+            features.refresh(daily.read_meters(meters), meters, name)
+        finally:
+            meters.unpersist()
 
     run_available(
         reading_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(for_each_batch(sink)),
