@@ -127,6 +127,20 @@ def _sorted_with_nulls(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
+def test_repeats_leave_earlier_batches_as_written(spark):
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    written = set()
+    for i in range(3):
+        at = dt.datetime(2024, 3, 1 + i, tzinfo=UTC)
+        first = dt.datetime(2024, 3, 1, tzinfo=UTC)
+        _land(spark.createDataFrame([(1, at, 1.0, at), (1, first, float(i), at)], READINGS_SCHEMA), landing, i)
+        got = SR.stream_repeated_readings(spark, landing, out).collect()
+        assert [(r.ts.day, r.n_rows, r.n_values, r.last_power_kw) for r in got] == [(1, i + 2, max(i + 1, 2), max(float(i), 1.0))]
+        now = {os.path.join(d, f) for d, _, files in os.walk(out) for f in files if f.endswith(".parquet")}
+        assert written <= now
+        written = now
+
+
 def test_a_batch_is_read_once_for_the_daily_store(spark):
     rows = spark.sparkContext.accumulator(0)
 

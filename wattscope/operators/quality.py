@@ -7,12 +7,15 @@ collapsed inside each task before any exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattscope.functions.calendar import utc_day_number
+from wattscope.session import shared_dir
 
 _US_PER_DAY = 86_400_000_000
+# Meter-days of two longs each that every task may hold; more are joined by an exchange.
+BROADCAST_DAYS = 1_000_000
 
 
 def dataset_profile(readings: DataFrame) -> DataFrame:
@@ -93,6 +96,39 @@ def repeats(counts: DataFrame) -> DataFrame:
     )
 
 
+def newly_repeated(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``value_counts`` to add to those of all repeated pairs when ``new`` readings follow ``earlier`` ones.
+
+    These are the new readings of every pair that now is on more than one row, and the earlier one
+    of a pair that was on a single row. Only the new readings are exchanged as a whole: of the
+    earlier ones, those count whose meter has new readings for the same day.
+    """
+    at = F.unix_micros("ts")
+    span = new.agg(F.min(at).alias("first"), F.max(at).alias("last")).first()
+    if span is None or span["first"] is None:
+        return value_counts(new)
+    meter_day = ["meter_id", "day"]
+    lowest, highest = (F.timestamp_micros(F.lit(int(span[c]))) for c in ("first", "last"))
+    earlier = earlier.where(F.col("ts").between(lowest, highest)).withColumn("day", utc_day_number("ts"))
+    days = new.select("meter_id", utc_day_number("ts").alias("day")).distinct()
+    shared = days.join(earlier.select(*meter_day).distinct(), meter_day, "left_semi")
+    shared_dir(new.sparkSession)
+    shared = shared.checkpoint(eager=True)
+    if shared.count() <= BROADCAST_DAYS:
+        shared = F.broadcast(shared)
+    columns = ["meter_id", "ts", "power_kw", "received_at"]
+    old = earlier.join(shared, meter_day, "left_semi").select(*columns, F.lit(True).alias("old"))
+    pair = Window.partitionBy("meter_id", "ts")
+    rows = (
+        new.select(*columns, F.lit(False).alias("old"))
+        .unionByName(old)
+        .withColumn("n_rows", F.count(F.lit(1)).over(pair))
+        .withColumn("n_old", F.count_if("old").over(pair))
+    )
+    n_rows, n_old = F.col("n_rows"), F.col("n_old")
+    return value_counts(rows.where((n_rows > 1) & (n_rows > n_old) & (~F.col("old") | (n_old == 1))))
+
+
 def repeated_readings(readings: DataFrame) -> DataFrame:
     """(meter_id, ts) pairs delivered more than once, with how values and arrival times differ.
 

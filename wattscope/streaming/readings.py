@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from wattscope.operators import daily as D
 from wattscope.operators import profiles as PF
-from wattscope.operators.store import DailyStore, FeatureStore, RepeatStore
+from wattscope.operators import quality as Q
+from wattscope.operators.store import DailyStore, FeatureStore
 from wattscope.session import path_exists
 from wattscope.sources.tables import READINGS_SCHEMA, clean_readings
 from wattscope.streaming.runner import (
@@ -150,14 +151,20 @@ def stream_cluster_intraday(
 
 
 def stream_repeated_readings(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Readings delivered more than once, kept current however far apart their rows arrive."""
-    store = RepeatStore(spark, f"{out_dir}/repeats")
+    """Readings delivered more than once, kept current however far apart their rows arrive.
+
+    Batches are added and never rewritten: ``seen`` has every reading as it came, as any later one
+    may repeat it, and ``repeated`` the value counts of repeated pairs, which the result merges.
+    """
+    seen, repeated = f"{out_dir}/seen", f"{out_dir}/repeated"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.add(batch, f"batch-{batch_id:08d}")
+        write_batch(clean_readings(batch), seen, batch_id)
+        readings, at = read_batches(spark, seen), F.col("batch_id")
+        write_batch(Q.newly_repeated(readings.where(at == batch_id), readings.where(at < batch_id)), repeated, batch_id)
 
     run_available(
         reading_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(for_each_batch(sink)),
         f"{out_dir}/_checkpoint",
     )
-    return store.read()
+    return Q.repeats(Q.merge_value_counts(_written(spark, repeated, Q.value_counts)))
