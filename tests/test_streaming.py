@@ -141,6 +141,37 @@ def test_repeats_leave_earlier_batches_as_written(spark):
         written = now
 
 
+def test_only_batches_with_the_same_meter_and_day_are_looked_up(spark):
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    for i, day in enumerate((1, 5, 5)):
+        at = dt.datetime(2024, 3, day, tzinfo=UTC)
+        _land(spark.createDataFrame([(1, at, float(i), at)], READINGS_SCHEMA), landing, i)
+        got = SR.stream_repeated_readings(spark, landing, out).collect()
+        first = os.path.join(out, "seen", "batch_id=0")
+        for name in os.listdir(first):
+            with open(os.path.join(first, name), "w") as f:
+                f.write("made up for the test: a file that no later batch needs")
+    assert [(r.ts.day, r.n_rows, r.n_values, r.last_power_kw) for r in got] == [(5, 2, 2, 2.0)]
+
+
+def test_repeats_with_odd_rows_in_every_batch(spark):
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    t, nan = [dt.datetime(2024, 3, day, tzinfo=UTC) for day in range(1, 5)], float("nan")
+    batches = [
+        [(None, t[0], 1.0, t[0])],
+        [(1, t[0], nan, t[0]), (2, t[1], 1.0, t[1]), (None, t[0], 1.0, t[0])],
+        [(3, t[3], 1.0, t[3]), (3, t[3], 1.0, t[3])],
+        [(1, t[0], None, t[2]), (2, t[1], 1.0, t[1]), (2, t[1], 1.0, t[1]), (2, t[2], None, t[2])],
+        [(None, t[0], None, t[3]), (1, t[0], 4.0, t[3]), (3, t[3], nan, t[3])],
+    ]
+    seen = []
+    for i, rows in enumerate(batches):
+        _land(spark.createDataFrame(rows, READINGS_SCHEMA), landing, i)
+        seen += rows
+        want = Q.repeated_readings(clean_readings(spark.createDataFrame(seen, READINGS_SCHEMA)))
+        assert _sorted_with_nulls(SR.stream_repeated_readings(spark, landing, out)) == _sorted_with_nulls(want)
+
+
 def test_a_batch_is_read_once_for_the_daily_store(spark):
     rows = spark.sparkContext.accumulator(0)
 

stream_repeated_readings: look up earlier readings only in batches that share a meter's day

Symptom: Every new batch of stream_repeated_readings read all stored readings twice and its own readings three times, so rows read grew with the age of the stream.
Evidence: On 12.4 M readings in 8 arrivals the job read 172.5 M rows; about 95 M of them were stored readings of earlier batches, nearly all without a reading of the same meter and day. The filter on time did not keep their files from being read.
Fix: Each batch also stores its distinct meter-days, a small table. Joining it with those of earlier batches tells which batches to read, once. The lookup of meter-days is never broadcast, as its files look much smaller than its rows are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1250 -> 1092 s, shuffle 3.40 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 13.53 -> 7.91 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 281 -> 281 MB; at 6 GB of input CPU 4175 -> 4590 s, shuffle 19.62 -> 19.77 GB, spill 0.00 -> 0.00 GB, read 76.26 -> 41.66 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1203 -> 1380 s, shuffle 3.84 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 14.16 -> 8.35 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -96,28 +96,43 @@ def repeats(counts: DataFrame) -> DataFrame:
     )
 
 
-def newly_repeated(new: DataFrame, earlier: DataFrame) -> DataFrame:
+def meter_days(readings: DataFrame) -> DataFrame:
+    """The distinct (meter_id, day) of readings, day being the UTC day number."""
+    return readings.select("meter_id", utc_day_number("ts").alias("day")).distinct()
+
+
+def newly_repeated(new: DataFrame, earlier: DataFrame, new_days: DataFrame, earlier_days: DataFrame) -> DataFrame:
     """``value_counts`` to add to those of all repeated pairs when ``new`` readings follow ``earlier`` ones.
 
     These are the new readings of every pair that now is on more than one row, and the earlier one
-    of a pair that was on a single row. Only the new readings are exchanged as a whole: of the
-    earlier ones, those count whose meter has new readings for the same day.
+    of a pair that was on a single row. ``new_days`` and ``earlier_days`` are the ``meter_days`` of both,
+    the earlier ones per ``batch_id``. They tell which batches have a day of a meter again, so only
+    those are read, and only the new readings are exchanged as a whole.
     """
-    at = F.unix_micros("ts")
-    span = new.agg(F.min(at).alias("first"), F.max(at).alias("last")).first()
+    meter_day = ["meter_id", "day"]
+    span = new_days.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
     if span is None or span["first"] is None:
         return value_counts(new)
-    meter_day = ["meter_id", "day"]
-    lowest, highest = (F.timestamp_micros(F.lit(int(span[c]))) for c in ("first", "last"))
-    earlier = earlier.where(F.col("ts").between(lowest, highest)).withColumn("day", utc_day_number("ts"))
-    days = new.select("meter_id", utc_day_number("ts").alias("day")).distinct()
-    shared = days.join(earlier.select(*meter_day).distinct(), meter_day, "left_semi")
     shared_dir(new.sparkSession)
-    shared = shared.checkpoint(eager=True)
-    if shared.count() <= BROADCAST_DAYS:
+    # Stored meter-days compress so well that their files pass for small when their rows are not: no broadcast.
+    again = (
+        earlier_days.where(F.col("day").between(span["first"], span["last"]))
+        .join(new_days.select(*meter_day).hint("merge"), meter_day, "left_semi")
+        .checkpoint(eager=True)
+    )
+    found = again.agg(
+        F.count_distinct(*meter_day).alias("n_days"), F.collect_set("batch_id").alias("batches")
+    ).first()
+    shared = again.select(*meter_day).distinct()
+    if found["n_days"] <= BROADCAST_DAYS:
         shared = F.broadcast(shared)
     columns = ["meter_id", "ts", "power_kw", "received_at"]
-    old = earlier.join(shared, meter_day, "left_semi").select(*columns, F.lit(True).alias("old"))
+    old = (
+        earlier.where(F.col("batch_id").isin(found["batches"]))
+        .withColumn("day", utc_day_number("ts"))
+        .join(shared, meter_day, "left_semi")
+        .select(*columns, F.lit(True).alias("old"))
+    )
     pair = Window.partitionBy("meter_id", "ts")
     rows = (
         new.select(*columns, F.lit(False).alias("old"))

@@ -154,14 +154,19 @@ def stream_repeated_readings(spark: SparkSession, source_dir: str, out_dir: str,
     """Readings delivered more than once, kept current however far apart their rows arrive.
 
     Batches are added and never rewritten: ``seen`` has every reading as it came, as any later one
-    may repeat it, and ``repeated`` the value counts of repeated pairs, which the result merges.
+    may repeat it, ``meter_days`` the days of each meter in a batch, by which earlier readings are
+    looked up, and ``repeated`` the value counts of repeated pairs, which the result merges.
     """
-    seen, repeated = f"{out_dir}/seen", f"{out_dir}/repeated"
+    seen, days, repeated = f"{out_dir}/seen", f"{out_dir}/meter_days", f"{out_dir}/repeated"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(clean_readings(batch), seen, batch_id)
-        readings, at = read_batches(spark, seen), F.col("batch_id")
-        write_batch(Q.newly_repeated(readings.where(at == batch_id), readings.where(at < batch_id)), repeated, batch_id)
+        readings, at = read_batches(spark, seen, READINGS_SCHEMA), F.col("batch_id")
+        new, earlier = readings.where(at == batch_id), readings.where(at < batch_id)
+        write_batch(Q.meter_days(new), days, batch_id)
+        by_day = read_batches(spark, days, "meter_id long, day int")
+        counts = Q.newly_repeated(new, earlier, by_day.where(at == batch_id), by_day.where(at < batch_id))
+        write_batch(counts, repeated, batch_id)
 
     run_available(
         reading_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(for_each_batch(sink)),
