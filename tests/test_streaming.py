@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattscope.operators import daily as D
 from wattscope.operators import features as FE
 from wattscope.operators import quality as Q
+from wattscope.operators import store
 from wattscope.operators.store import DailyStore
 from wattscope.sources.tables import READINGS_SCHEMA, clean_readings, read_readings
 from wattscope.streaming import ingest as SI
@@ -187,3 +188,30 @@ def test_a_batch_is_read_once_for_the_daily_store(spark):
         store.apply(feed.mapInPandas(counted, READINGS_SCHEMA), f"batch-{i}")
     assert rows.value == 100
     assert store.read().count() == 100
+
+
+def test_a_batch_is_read_once_for_the_features(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for pdf in frames:
+            read.add(len(pdf))
+            yield pdf
+
+    def clean(rows):
+        return clean_readings(rows).mapInPandas(counted, READINGS_SCHEMA)
+
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    rows = []
+    for i in range(2):
+        at = dt.datetime(2024, 3, 1 + i, tzinfo=UTC)
+        new = [(m, at, 1.0 + m, at) for m in range(i, 20)] + [(3, at, None, at), (3, at, None, at), (None, at, 1.0, at)]
+        _land(spark.createDataFrame(new, READINGS_SCHEMA), landing, i)
+        rows += new
+    with monkeypatch.context() as patched:
+        patched.setattr(SR, "clean_readings", clean)
+        patched.setattr(store, "clean_readings", clean)
+        got = SR.stream_meter_features(spark, landing, out)
+    assert read.value == len([r for r in rows if r[0] is not None])
+    want = FE.build_features(D.build_daily(clean_readings(spark.createDataFrame(rows, READINGS_SCHEMA))))
+    assert _sorted_with_nulls(got) == _sorted_with_nulls(want)

@@ -224,9 +224,12 @@ class DailyStore(_PartitionedStore):
     partitions = ("bucket",)
     min_buckets = 8
 
-    def apply(self, batch: DataFrame, name: str) -> None:
+    def apply(self, batch: DataFrame, name: str, sums: DataFrame | None = None) -> None:
+        """Merge a batch of readings. ``sums`` are its ``daily_partials``, if the caller keeps them for other steps."""
         # Several steps need the batch's sums, which are far fewer than its readings.
-        sums = daily_partials(clean_readings(batch)).persist()
+        own = sums is None
+        if own:
+            sums = daily_partials(clean_readings(batch)).persist()
 
         def build():
             new = sums
@@ -260,7 +263,8 @@ class DailyStore(_PartitionedStore):
         try:
             self._commit(name, build)
         finally:
-            sums.unpersist()
+            if own:
+                sums.unpersist()
 
     def read(self) -> DataFrame:
         if not self._exists():

@@ -112,12 +112,15 @@ def stream_meter_features(spark: SparkSession, source_dir: str, out_dir: str, fi
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id:08d}"
-        daily.apply(batch, name)
-        meters = clean_readings(batch).select("meter_id").distinct().persist()
+        # The readings are read once: their sums per meter and day also tell the meters.
+        sums = D.daily_partials(clean_readings(batch)).persist()
+        meters = sums.select("meter_id").distinct().persist()
         try:
+            daily.apply(batch, name, sums)
             features.refresh(daily.read_meters(meters), meters, name)
         finally:
             meters.unpersist()
+            sums.unpersist()
 
     run_available(
         reading_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(for_each_batch(sink)),
