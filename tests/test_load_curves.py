@@ -108,6 +108,23 @@ def test_reconcile_statuses(spark):
     }
 
 
+def test_reconcile_exchanges_the_feed_once_and_keeps_odd_lines(spark):
+    t, schema = _at(1), "file_name string, line_no long, meter_id long, ts timestamp, power_kw double"
+    feed = spark.createDataFrame([(1, t, 0.0, t), (1, t, None, t), (None, t, 1.0, t)], READINGS_SCHEMA)
+    lines = spark.createDataFrame(
+        [("a", 2, 1, t, -0.0), ("a", 2, 1, t, -0.0), ("a", 3, None, t, 1.0), ("a", 4, 1, None, 0.0), ("a", 5, 1, t, None)],
+        schema,
+    )
+    checked = reconcile(lines, feed)
+    assert sorted((r.line_no, r.n_loaded, r.status) for r in checked.collect()) == [
+        (2, 2, "equal"), (2, 2, "equal"), (3, 0, "absent"), (4, 0, "absent"), (5, 2, "equal")
+    ]
+    plan = checked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert reconcile(lines.limit(0), feed).count() == 0
+    assert {r.status for r in reconcile(lines, feed.limit(0)).collect()} == {"absent"}
+
+
 def test_every_delivered_line_is_reconciled(spark, sf_small):
     got = ingest.reconcile_deliveries(spark, sf_small)
     assert got.count() == ingest.ingest_reading_files(spark, sf_small).count()

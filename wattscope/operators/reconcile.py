reconcile_deliveries: exchange feed and delivered lines once, by meter and time

Symptom: reconcile_deliveries shuffled several times as much as it read.
Evidence: On 1.26 M readings and 77,060 delivered lines it wrote 71.9 MB of shuffle. The feed was exchanged three times: grouped by value, grouped by time, and again for the join on the value.
Fix: Lines and feed rows are exchanged together by meter and time. Two window counts over the same sorted rows tell how many feed rows a line has and whether one has its value. Nothing is broadcast for it and the joins are gone.
Effect: at 1 GB of input CPU 1376 -> 629 s, shuffle 8.54 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.63 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 738 -> 772 MB; at 6 GB of input CPU 6680 -> 2771 s, shuffle 51.46 -> 14.77 GB, spill 0.31 -> 0.31 GB, read 6.53 -> 3.68 GB, longest task 48 -> 41 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 1461 -> 731 s, shuffle 8.10 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.64 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 671 -> 772 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -10,32 +10,29 @@ def reconcile(delivered: DataFrame, readings: DataFrame) -> DataFrame:
     """Per delivered line: how many feed rows share its meter and time, and whether one has its value.
 
     ``status`` is 'absent' (no such row), 'equal' (one has the delivered value; NULL equals
-    NULL) or 'different'. The feed is counted per value first, so both lookups meet unique
-    keys and a catch-all id with many rows per time multiplies no line.
+    NULL) or 'different'. Lines and feed rows are exchanged together, once, by meter and time, and
+    each line looks at the rows beside it, so a catch-all id with many rows per time multiplies no line.
     """
-    by_value = readings.groupBy("meter_id", "ts", "power_kw").agg(F.count(F.lit(1)).alias("n"))
-    loaded = by_value.groupBy("meter_id", "ts").agg(F.sum("n").alias("n_loaded"))
-    values = by_value.select(
-        F.col("meter_id").alias("_meter"), F.col("ts").alias("_ts"), F.col("power_kw").alias("_kw"), F.lit(True).alias("_equal")
-    )
-    lines = delivered.select("file_name", "line_no", "meter_id", "ts", F.col("power_kw").alias("delivered_kw"))
-    same = (
-        (F.col("meter_id") == F.col("_meter"))
-        & (F.col("ts") == F.col("_ts"))
-        & F.col("delivered_kw").eqNullSafe(F.col("_kw"))
+    lines = delivered.select("file_name", "line_no", "meter_id", "ts", "power_kw", F.lit(False).alias("loaded"))
+    feed = readings.where(F.col("meter_id").isNotNull() & F.col("ts").isNotNull()).select(
+        "meter_id", "ts", "power_kw", F.lit(True).alias("loaded")
     )
+    same_time = Window.partitionBy("meter_id", "ts")
+    same_value = Window.partitionBy("meter_id", "ts", "power_kw")
     return (
-        lines.join(loaded, ["meter_id", "ts"], "left")
-        .join(values, same, "left")
+        lines.unionByName(feed, allowMissingColumns=True)
+        .withColumn("equal", F.bool_or("loaded").over(same_value))
+        .withColumn("n_loaded", F.count_if("loaded").over(same_time))
+        .where(~F.col("loaded"))
         .select(
             "file_name",
             "line_no",
             "meter_id",
             "ts",
-            "delivered_kw",
-            F.coalesce("n_loaded", F.lit(0)).cast("long").alias("n_loaded"),
-            F.when(F.col("n_loaded").isNull(), F.lit("absent"))
-            .when(F.col("_equal"), F.lit("equal"))
+            F.col("power_kw").alias("delivered_kw"),
+            "n_loaded",
+            F.when(F.col("n_loaded") == 0, F.lit("absent"))
+            .when(F.col("equal"), F.lit("equal"))
             .otherwise(F.lit("different"))
             .alias("status"),
         )
